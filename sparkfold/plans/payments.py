@@ -394,3 +394,92 @@ def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return p.groupBy("currency").agg(F.count(F.lit(1)).alias("n_payments"), q.alias("_q")).select(
         "currency", "n_payments", F.col("_q")[0].cast("bigint").alias("p50"),
         F.col("_q")[1].cast("bigint").alias("p90"), F.col("_q")[2].cast("bigint").alias("p99"))
+
+
+# ---------------------------------------------------------------- quotes
+
+def fx_daily_close(spark: SparkSession, base: str) -> DataFrame:
+    """Daily closing rate per currency, carried forward over days without quotes.
+
+    One row per currency and calendar date from its first to its last quote
+    date.  The window runs per currency over days, so its size is bounded by
+    the quote span, not by data volume.
+    """
+    fx = read_table(spark, base, "fx_rates").dropDuplicates(["currency", "quoted_at"])
+    fx = fx.withColumn("quote_date", F.to_date("quoted_at"))
+    daily = fx.groupBy("currency", "quote_date").agg(
+        F.count(F.lit(1)).alias("n_quotes"),
+        F.max_by("usd_rate", F.col("quoted_at")).alias("_close"))
+    span = fx.groupBy("currency").agg(F.min("quote_date").alias("_lo"),
+                                      F.max("quote_date").alias("_hi"))
+    days = span.select("currency", F.explode(F.sequence("_lo", "_hi")).alias("quote_date"))
+    j = days.join(daily, on=["currency", "quote_date"], how="left")
+    w = (Window.partitionBy("currency").orderBy("quote_date")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return j.select("currency", "quote_date",
+                    F.last("_close", ignorenulls=True).over(w).alias("close_rate"),
+                    F.coalesce("n_quotes", F.lit(0).cast("bigint")).alias("n_quotes"))
+
+
+# ---------------------------------------------------------------- incremental
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
+def apply_arrival_batch(spark: SparkSession, base: str, batch: DataFrame, table: str,
+                        quarantine: str) -> None:
+    """Merge one arrival batch into the clean table and the quarantine by payment_id.
+
+    Rows whose payment_id is already present are skipped, so a redelivery or
+    a re-applied batch changes nothing.  New rows are appended into the
+    partition of their own event_date; the anti-join names event_date as well
+    so only the partitions the batch touches are read.
+    """
+    v = validated_payments(spark, base, batch)
+    v.persist()
+    clean = v.where(F.col("reason").isNull()).select(*CLEAN_COLS)
+    bad = v.where(F.col("reason").isNotNull()).select(
+        "payment_id", "received_at", "reason", "amount_minor",
+        F.col("raw_currency").alias("currency"), F.col("raw_status").alias("status"))
+    if _exists(spark, table):
+        seen = spark.read.parquet(table).select("payment_id", "event_date")
+        clean = clean.join(seen, on=["payment_id", "event_date"], how="left_anti")
+    if _exists(spark, quarantine):
+        bad = bad.join(spark.read.parquet(quarantine).select("payment_id"), "payment_id",
+                       "left_anti")
+    clean.write.mode("append").partitionBy("event_date").parquet(table)
+    bad.write.mode("append").parquet(quarantine)
+    v.unpersist()
+
+
+def payments_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Apply the payment feed day by day (by arrival date) to a clean table, resumably.
+
+    Applied arrival dates are recorded in a progress table after each merge;
+    a restarted run skips them and resumes at the first unapplied date.  A
+    batch interrupted before its progress record is re-applied safely because
+    the merge is idempotent.
+    """
+    table = table_dir(spark, base, "payments_merged")
+    quarantine = table_dir(spark, base, "payments_merged_rejects")
+    progress = table_dir(spark, base, "payments_merged_progress")
+    raw = read_table(spark, base, "payments")
+    dates = [r[0] for r in raw.select(F.to_date("received_at").alias("d")).distinct()
+             .orderBy("d").collect()]
+    done = set()
+    if _exists(spark, progress):
+        done = {r[0] for r in spark.read.parquet(progress).collect()}
+    for d in dates:
+        if d in done:
+            continue
+        lo = F.lit(d).cast("timestamp_ntz")
+        batch = raw.where((F.col("received_at") >= lo)
+                          & (F.col("received_at") < F.date_add(F.lit(d), 1).cast("timestamp_ntz")))
+        apply_arrival_batch(spark, base, batch, table, quarantine)
+        spark.createDataFrame([(d,)], "arrival_date date").write.mode("append").parquet(progress)
+    return spark.read.parquet(table).select(*CLEAN_COLS)
