@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def epoch_micros(col: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a timestamp_ntz value, independent of session zone."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", _EPOCH, c)
+    return F.timestamp_diff("MICROSECOND", _epoch(), c)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

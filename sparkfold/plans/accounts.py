@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from sparkfold.sources.tables import read_table
 from sparkfold.sources.warehouse import table_dir
@@ -92,7 +93,7 @@ def duplicate_email_accounts(spark: SparkSession, base: str) -> DataFrame:
     return g.where(F.col("n_accounts") >= 2)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """NFC, Unicode lower case, runs of white space to one space, trimmed."""
     def one(s):

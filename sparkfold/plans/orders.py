@@ -283,3 +283,153 @@ def order_years_except_all(spark: SparkSession, base: str) -> DataFrame:
 def order_years_intersect_all(spark: SparkSession, base: str) -> DataFrame:
     """Customer keys repeated min(1997 orders, 1998 orders) times (multiset intersection)."""
     return _year_customers(spark, base, 1997).intersectAll(_year_customers(spark, base, 1998))
+
+
+# DuckDB statements of the same results, used by the tests as an independent check.
+
+REVENUE_BY_REGION_SQL = """
+SELECT r_name, count(*) AS n_lines,
+       CAST(sum(CAST(l_extendedprice AS DECIMAL(12,2)) * (1 - CAST(l_discount AS DECIMAL(4,2))))
+            AS DOUBLE) AS revenue
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+JOIN customer ON o_custkey = c_custkey
+JOIN nation ON c_nationkey = n_nationkey
+JOIN region ON n_regionkey = r_regionkey
+WHERE o_orderdate >= TIMESTAMP '1997-01-01' AND o_orderdate < TIMESTAMP '1998-01-01'
+GROUP BY r_name
+"""
+
+RETURNFLAG_SUMMARY_SQL = """
+SELECT l_returnflag, count(*) AS n_lines, sum(l_quantity) AS sum_qty,
+       avg(l_extendedprice) AS avg_price, min(l_discount) AS min_discount,
+       max(l_discount) AS max_discount, count(DISTINCT l_orderkey) AS n_orders
+FROM lineitem GROUP BY l_returnflag
+"""
+
+ORDER_TOTALS_ROLLUP_SQL = """
+SELECT o_orderstatus, o_orderpriority,
+       CAST(GROUPING(o_orderstatus, o_orderpriority) AS INTEGER) AS level,
+       count(*) AS n_orders, sum(o_totalprice) AS total_price
+FROM orders GROUP BY ROLLUP (o_orderstatus, o_orderpriority)
+"""
+
+ORDER_TOTALS_CUBE_SQL = """
+SELECT o_orderstatus, o_orderpriority,
+       CAST(GROUPING(o_orderstatus, o_orderpriority) AS INTEGER) AS level,
+       count(*) AS n_orders, sum(o_totalprice) AS total_price
+FROM orders GROUP BY CUBE (o_orderstatus, o_orderpriority)
+"""
+
+PRICE_STATISTICS_SQL = """
+SELECT l_returnflag,
+       count(*) FILTER (WHERE l_quantity IS NOT NULL AND l_extendedprice IS NOT NULL) AS n_pairs,
+       stddev_samp(l_extendedprice) AS stddev_price, var_pop(l_extendedprice) AS var_pop_price,
+       CASE WHEN isnan(corr(l_quantity, l_extendedprice)) THEN NULL
+            ELSE corr(l_quantity, l_extendedprice) END AS corr_qty_price,
+       covar_samp(l_quantity, l_extendedprice) AS covar_samp_qty_price
+FROM lineitem GROUP BY l_returnflag
+"""
+
+PRICE_QUANTILES_SQL = """
+SELECT l_returnflag, count(l_extendedprice) AS n_values,
+       quantile_cont(l_extendedprice, 0.5) AS p50, quantile_cont(l_extendedprice, 0.9) AS p90,
+       quantile_cont(l_extendedprice, 0.99) AS p99
+FROM lineitem GROUP BY l_returnflag
+"""
+
+FILTER_PROJECT_SQL = """
+SELECT l_orderkey, l_linenumber, l_returnflag,
+       l_extendedprice * (1 - l_discount) AS net_price,
+       l_extendedprice * (1 - l_discount) * (1 + l_tax) AS gross_price,
+       CAST(date_trunc('month', l_shipdate) AS DATE) AS ship_month
+FROM lineitem
+WHERE l_shipdate >= TIMESTAMP '1996-01-01' AND l_shipdate < TIMESTAMP '1997-01-01'
+  AND l_discount BETWEEN 0.05 AND 0.07 AND l_quantity < 24 AND l_returnflag IN ('A', 'R')
+"""
+
+ORDERS_LEFT_LINES_SQL = """
+SELECT o_orderkey, o_custkey, o_orderdate, l_linenumber, l_partkey, l_extendedprice
+FROM orders LEFT JOIN lineitem ON l_orderkey = o_orderkey
+"""
+
+ORDERS_LINES_FULL_SQL = """
+SELECT o_orderkey, o_custkey, l_orderkey, l_linenumber, l_extendedprice
+FROM orders FULL OUTER JOIN lineitem ON l_orderkey = o_orderkey
+"""
+
+ORDERS_WITH_LINES_SQL = """
+SELECT * FROM orders WHERE EXISTS (SELECT 1 FROM lineitem WHERE l_orderkey = o_orderkey)
+"""
+
+ORDERS_WITHOUT_LINES_SQL = """
+SELECT * FROM orders WHERE NOT EXISTS (SELECT 1 FROM lineitem WHERE l_orderkey = o_orderkey)
+"""
+
+SHIPPING_DELAY_BUCKETS_SQL = """
+WITH j AS (
+  SELECT CAST(date_trunc('month', l_shipdate) AS DATE) AS ship_month,
+         date_diff('day', CAST(o_orderdate AS DATE), CAST(l_shipdate AS DATE)) AS d,
+         l_extendedprice
+  FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+  WHERE l_shipdate IS NOT NULL AND o_orderdate IS NOT NULL)
+SELECT ship_month,
+       CASE WHEN d < 0 THEN 'before_order' WHEN d <= 30 THEN 'd0_30'
+            WHEN d <= 90 THEN 'd31_90' ELSE 'over_90' END AS bucket,
+       count(*) AS n_lines, avg(l_extendedprice) AS avg_price
+FROM j GROUP BY ALL
+"""
+
+ORDERS_RANK_PER_CUSTOMER_SQL = """
+SELECT o_orderkey, o_custkey, o_totalprice,
+  CAST(row_number() OVER (PARTITION BY o_custkey ORDER BY o_totalprice DESC NULLS LAST, o_orderkey)
+       AS INTEGER) AS rn,
+  CAST(rank() OVER (PARTITION BY o_custkey ORDER BY o_totalprice DESC NULLS LAST) AS INTEGER) AS rnk,
+  CAST(dense_rank() OVER (PARTITION BY o_custkey ORDER BY o_totalprice DESC NULLS LAST)
+       AS INTEGER) AS dense_rnk,
+  CAST(ntile(4) OVER (PARTITION BY o_custkey ORDER BY o_totalprice DESC NULLS LAST, o_orderkey)
+       AS INTEGER) AS quartile
+FROM orders
+"""
+
+ORDERS_PREV_NEXT_SQL = """
+SELECT o_orderkey, o_custkey, o_orderdate,
+  lag(o_orderkey) OVER w AS prev_orderkey, lag(o_orderdate) OVER w AS prev_orderdate,
+  lead(o_orderkey) OVER w AS next_orderkey,
+  CAST(date_diff('day', CAST(lag(o_orderdate) OVER w AS DATE), CAST(o_orderdate AS DATE))
+       AS INTEGER) AS days_since_prev
+FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL
+WINDOW w AS (PARTITION BY o_custkey ORDER BY o_orderdate, o_orderkey)
+"""
+
+CUSTOMER_RUNNING_TOTAL_SQL = """
+SELECT o_orderkey, o_custkey,
+  CAST(row_number() OVER w AS INTEGER) AS order_seq,
+  sum(o_totalprice) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
+FROM orders WHERE o_custkey IS NOT NULL
+WINDOW w AS (PARTITION BY o_custkey ORDER BY o_orderdate ASC NULLS FIRST, o_orderkey)
+"""
+
+TOP_ORDERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY o_totalprice DESC, o_orderkey) AS INTEGER) AS rank,
+       o_orderkey, o_custkey, o_totalprice
+FROM orders WHERE o_totalprice IS NOT NULL
+ORDER BY o_totalprice DESC, o_orderkey LIMIT 10
+"""
+
+TOP_ORDERS_PER_CUSTOMER_SQL = """
+SELECT o_custkey, rank, o_orderkey, o_totalprice FROM (
+  SELECT o_custkey, o_orderkey, o_totalprice,
+    CAST(row_number() OVER (PARTITION BY o_custkey ORDER BY o_totalprice DESC, o_orderkey)
+         AS INTEGER) AS rank
+  FROM orders WHERE o_custkey IS NOT NULL AND o_totalprice IS NOT NULL) WHERE rank <= 3
+"""
+
+_Y97 = ("SELECT o_custkey FROM orders WHERE o_custkey IS NOT NULL AND "
+        "o_orderdate >= TIMESTAMP '1997-01-01' AND o_orderdate < TIMESTAMP '1998-01-01'")
+_Y98 = ("SELECT o_custkey FROM orders WHERE o_custkey IS NOT NULL AND "
+        "o_orderdate >= TIMESTAMP '1998-01-01' AND o_orderdate < TIMESTAMP '1999-01-01'")
+CUSTOMERS_EITHER_YEAR_SQL = f"{_Y97} UNION {_Y98}"
+CUSTOMERS_BOTH_YEARS_SQL = f"{_Y97} INTERSECT {_Y98}"
+CUSTOMERS_FIRST_YEAR_ONLY_SQL = f"{_Y97} EXCEPT {_Y98}"
+ORDER_YEARS_EXCEPT_ALL_SQL = f"{_Y97} EXCEPT ALL {_Y98}"
+ORDER_YEARS_INTERSECT_ALL_SQL = f"{_Y97} INTERSECT ALL {_Y98}"

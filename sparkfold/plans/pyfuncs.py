@@ -18,11 +18,12 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from sparkfold.sources.tables import read_table
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def discounted_price(price: pd.Series, discount: pd.Series) -> pd.Series:
     """price * (1 - discount), null when either is null."""
     return price * (1.0 - discount)
@@ -35,7 +36,8 @@ def _partial_user_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
         yield g.reset_index()
 
 
-@F.udtf(returnType="key string, value string")
+@F.udtf(returnType=StructType([StructField("key", StringType()),
+                               StructField("value", StringType())]))
 class JsonPairs:
     """One row per top-level member of a JSON object text (members as JSON text)."""
 
