@@ -157,3 +157,90 @@ def funnel_frame(ev: DataFrame) -> DataFrame:
              .when(F.col("first_view_at").isNotNull(), "view").otherwise("none"))
     return fp.select("user_id", "first_view_at", "first_click_at", "first_purchase_at",
                      stage.alias("stage"))
+
+
+# Reference SQL (DuckDB dialect) stating what each query above returns; the
+# tests run it over the same tables and compare.
+
+EVENT_COUNTS_PIVOT_SQL = """
+SELECT user_id,
+       count(*) FILTER (WHERE event_type = 'click') AS click,
+       count(*) FILTER (WHERE event_type = 'error') AS error,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchase,
+       count(*) FILTER (WHERE event_type = 'signup') AS signup,
+       count(*) FILTER (WHERE event_type = 'view') AS view,
+       count(*) AS n_total
+FROM events GROUP BY user_id
+"""
+
+EVENT_COUNTS_UNPIVOT_SQL = """
+WITH p AS (""" + EVENT_COUNTS_PIVOT_SQL + """)
+SELECT user_id, event_type, n_events
+FROM (UNPIVOT (SELECT user_id, click, error, purchase, signup, view FROM p)
+      ON click, error, purchase, signup, view INTO NAME event_type VALUE n_events)
+"""
+
+SIGNUP_FOLLOWUPS_SQL = """
+SELECT a.event_id AS signup_event_id, e.event_id, e.user_id, e.event_type,
+       (epoch_us(e.ts) - epoch_us(a.ts)) / 1e6 AS delay_seconds
+FROM events a JOIN events e
+  ON e.user_id = a.user_id AND e.ts > a.ts AND e.ts <= a.ts + INTERVAL 1 HOUR
+WHERE a.event_type = 'signup'
+"""
+
+LAST_CLICK_BEFORE_PURCHASE_SQL = """
+WITH p AS (SELECT row_number() OVER () AS rid, event_id, user_id, ts FROM events
+           WHERE event_type = 'purchase' AND user_id IS NOT NULL AND ts IS NOT NULL),
+c AS (SELECT event_id, user_id, ts FROM events
+      WHERE event_type = 'click' AND user_id IS NOT NULL AND ts IS NOT NULL),
+best AS (SELECT p.rid, arg_max(c.event_id, (c.ts, c.event_id)) AS click_event_id,
+                max(c.ts) AS click_ts
+         FROM p JOIN c ON c.user_id = p.user_id AND c.ts <= p.ts GROUP BY p.rid)
+SELECT p.event_id AS purchase_event_id, p.user_id, p.ts AS purchase_ts, best.click_event_id,
+       best.click_ts, (epoch_us(p.ts) - epoch_us(best.click_ts)) / 1e6 AS gap_seconds
+FROM p LEFT JOIN best USING (rid)
+"""
+
+TRAILING_HOUR_VALUE_SQL = """
+SELECT event_id, user_id, ts, count(*) OVER w AS trailing_count, sum(value) OVER w AS trailing_sum
+FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+WINDOW w AS (PARTITION BY user_id ORDER BY ts
+             RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW)
+"""
+
+EVENT_PROPS_SQL = """
+SELECT event_id,
+       CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT'
+                 AND json_type(props, '$.k') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(props, '$.k') AS BIGINT) END AS k,
+       CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT'
+            THEN CAST(len(json_keys(props)) AS INTEGER) END AS n_keys
+FROM events
+"""
+
+USER_SESSIONS_SQL = """
+WITH e AS (SELECT user_id, ts, event_type FROM events
+           WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+g AS (SELECT *, CASE WHEN ts < lag(ts) OVER (PARTITION BY user_id ORDER BY ts)
+                          + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS brk FROM e),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY ts
+                               ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT user_id, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS n_events, count(*) FILTER (WHERE event_type = 'purchase') AS n_purchases
+FROM s GROUP BY user_id, sid
+"""
+
+USER_FUNNEL_STATE_SQL = """
+WITH e AS (SELECT user_id, ts, event_type FROM events
+           WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+u AS (SELECT DISTINCT user_id FROM e),
+v AS (SELECT user_id, min(ts) AS fv FROM e WHERE event_type = 'view' GROUP BY user_id),
+c AS (SELECT e.user_id, min(e.ts) AS fc FROM e JOIN v USING (user_id)
+      WHERE e.event_type = 'click' AND e.ts >= v.fv GROUP BY e.user_id),
+p AS (SELECT e.user_id, min(e.ts) AS fp FROM e JOIN c USING (user_id)
+      WHERE e.event_type = 'purchase' AND e.ts >= c.fc GROUP BY e.user_id)
+SELECT u.user_id, fv AS first_view_at, fc AS first_click_at, fp AS first_purchase_at,
+       CASE WHEN fp IS NOT NULL THEN 'purchase' WHEN fc IS NOT NULL THEN 'click'
+            WHEN fv IS NOT NULL THEN 'view' ELSE 'none' END AS stage
+FROM u LEFT JOIN v USING (user_id) LEFT JOIN c USING (user_id) LEFT JOIN p USING (user_id)
+"""

@@ -104,12 +104,12 @@ def price_quantiles(spark: SparkSession, base: str) -> DataFrame:
     count, so the final per-group state is bounded by distinct prices, not rows.
     """
     li = read_table(spark, base, "lineitem").select("l_returnflag", "l_extendedprice")
-    n = li.groupBy("l_returnflag").agg(F.count("l_extendedprice").alias("n_values"))
-    freq = (li.where(F.col("l_extendedprice").isNotNull())
-            .groupBy("l_returnflag", "l_extendedprice").agg(F.count(F.lit(1)).alias("_w")))
+    freq = li.groupBy("l_returnflag", "l_extendedprice").agg(F.count(F.lit(1)).alias("_w"))
     q = freq.groupBy("l_returnflag").agg(
+        F.coalesce(F.sum(F.when(F.col("l_extendedprice").isNotNull(), F.col("_w"))),
+                   F.lit(0)).alias("n_values"),
         F.percentile("l_extendedprice", [0.5, 0.9, 0.99], F.col("_w")).alias("_q"))
-    return n.join(q, on="l_returnflag", how="left").select(
+    return q.select(
         "l_returnflag", "n_values",
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 

@@ -16,7 +16,7 @@ from sparkfold.functions.json import json_array_size, json_number, json_string,
 from sparkfold.functions.time import epoch_micros
 from sparkfold.operators.joins import broadcast_if_small
 from sparkfold.sources.tables import read_table
-from sparkfold.sources.warehouse import table_dir
+from sparkfold.sources.warehouse import table_dir, write_date_partitioned
 
 VALID_STATUSES = ["approved", "declined", "error"]
 SETTLEMENT_KINDS = ["capture", "refund", "chargeback"]
@@ -103,9 +103,8 @@ def ingest_payments(spark: SparkSession, base: str) -> tuple[str, str]:
     staged_path = table_dir(spark, base, "_payments_validated")
     validated_payments(spark, base).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    (staged.where(F.col("reason").isNull()).select(*CLEAN_COLS)
-     .repartition("event_date").write.mode("overwrite").partitionBy("event_date")
-     .parquet(clean_path))
+    write_date_partitioned(staged.where(F.col("reason").isNull()).select(*CLEAN_COLS),
+                           clean_path, "event_date", "payment_id")
     (staged.where(F.col("reason").isNotNull())
      .select("payment_id", "received_at", "reason", "amount_minor",
              F.col("raw_currency").alias("currency"), F.col("raw_status").alias("status"))
@@ -145,8 +144,8 @@ def settlements_clean(spark: SparkSession, base: str) -> DataFrame:
     key, so loading a batch file again adds no rows.
     """
     path = table_dir(spark, base, "settlements_clean")
-    (settlements_clean_frame(spark, base).repartition("settle_date").write.mode("overwrite")
-     .partitionBy("settle_date").parquet(path))
+    write_date_partitioned(settlements_clean_frame(spark, base), path, "settle_date",
+                           "settlement_id")
     return spark.read.parquet(path).select(
         "settlement_id", "payment_id", "kind", "amount_minor", "currency", "settled_at",
         "settle_date", "batch_file", "has_payment")
@@ -283,8 +282,8 @@ def merchant_daily_net(spark: SparkSession, base: str) -> DataFrame:
     only those dates' partitions.
     """
     path = table_dir(spark, base, "merchant_daily_net")
-    (merchant_daily_net_frame(spark, base).repartition("settle_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("settle_date").parquet(path))
+    write_date_partitioned(merchant_daily_net_frame(spark, base), path, "settle_date",
+                           "merchant_id", dynamic=True)
     return spark.read.parquet(path).select(
         "merchant_id", "settle_date", "n_lines", "captured_usd", "refunded_usd",
         "chargeback_usd", "net_usd")
@@ -433,12 +432,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def apply_arrival_batch(spark: SparkSession, base: str, batch: DataFrame, table: str,
                         quarantine: str) -> None:
-    """Merge one arrival batch into the clean table and the quarantine by payment_id.
-
-    Rows whose payment_id is already present are skipped, so a redelivery or
-    a re-applied batch changes nothing.  New rows are appended into the
-    partition of their own event_date; the anti-join names event_date as well
-    so only the partitions the batch touches are read.
+    """Merge arrival rows into the clean table and the quarantine by payment_id.
+
+    An unseen payment_id is inserted (clean or quarantine, after validation);
+    one already present keeps its row, so a redelivery or a re-applied batch
+    changes nothing.  New clean rows are appended into the partition of their
+    own event_date, late rows included.  The anti-join on (payment_id,
+    event_date) lets dynamic partition pruning read only the date partitions
+    the batch touches.
     """
     v = validated_payments(spark, base, batch)
     v.persist()
@@ -452,34 +453,51 @@ def apply_arrival_batch(spark: SparkSession, base: str, batch: DataFrame, table:
     if _exists(spark, quarantine):
         bad = bad.join(spark.read.parquet(quarantine).select("payment_id"), "payment_id",
                        "left_anti")
-    clean.write.mode("append").partitionBy("event_date").parquet(table)
+    write_date_partitioned(clean, table, "event_date", "payment_id", mode="append")
     bad.write.mode("append").parquet(quarantine)
     v.unpersist()
 
 
-def payments_incremental_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Apply the payment feed day by day (by arrival date) to a clean table, resumably.
+def arrival_dates(raw: DataFrame) -> list:
+    """Distinct calendar dates of received_at, in order (one per arrival batch)."""
+    return [r[0] for r in raw.select(F.to_date("received_at").alias("d")).distinct()
+            .orderBy("d").collect()]
+
+
+def payments_incremental_merge(spark: SparkSession, base: str,
+                               batches_per_merge: int | None = None) -> DataFrame:
+    """Apply the payment feed by arrival date to a clean table, resumably.
+
+    The feed is cut into arrival batches by the calendar date of received_at
+    and applied in date order.  Each applied date is recorded in a progress
+    table after its merge commits; a restarted run skips recorded dates and
+    resumes at the first unapplied one.  A merge interrupted before its
+    progress record is re-applied safely because the merge is idempotent.
 
-    Applied arrival dates are recorded in a progress table after each merge;
-    a restarted run skips them and resumes at the first unapplied date.  A
-    batch interrupted before its progress record is re-applied safely because
-    the merge is idempotent.
+    Inserting only unseen payment_ids composes: applying consecutive batches
+    one at a time gives the same table as applying their union at once (the
+    earliest delivery of a payment always lands first, and deliveries agree
+    on every column but received_at).  So when several dates are pending -- a
+    first load or a catch-up after downtime -- up to ``batches_per_merge``
+    consecutive dates (default: all pending) are merged in one pass instead
+    of one Spark job per day.  A scheduled daily run has one pending date.
+    The list of arrival dates is one small row per day.
     """
     table = table_dir(spark, base, "payments_merged")
     quarantine = table_dir(spark, base, "payments_merged_rejects")
     progress = table_dir(spark, base, "payments_merged_progress")
     raw = read_table(spark, base, "payments")
-    dates = [r[0] for r in raw.select(F.to_date("received_at").alias("d")).distinct()
-             .orderBy("d").collect()]
     done = set()
     if _exists(spark, progress):
         done = {r[0] for r in spark.read.parquet(progress).collect()}
-    for d in dates:
-        if d in done:
-            continue
-        lo = F.lit(d).cast("timestamp_ntz")
-        batch = raw.where((F.col("received_at") >= lo)
-                          & (F.col("received_at") < F.date_add(F.lit(d), 1).cast("timestamp_ntz")))
+    pending = [d for d in arrival_dates(raw) if d not in done]
+    step = batches_per_merge or max(1, len(pending))
+    for i in range(0, len(pending), step):
+        group = pending[i:i + step]
+        lo = F.lit(group[0]).cast("timestamp_ntz")
+        hi = F.date_add(F.lit(group[-1]), 1).cast("timestamp_ntz")
+        batch = raw.where((F.col("received_at") >= lo) & (F.col("received_at") < hi))
         apply_arrival_batch(spark, base, batch, table, quarantine)
-        spark.createDataFrame([(d,)], "arrival_date date").write.mode("append").parquet(progress)
+        spark.createDataFrame([(d,) for d in group], "arrival_date date").write.mode(
+            "append").parquet(progress)
     return spark.read.parquet(table).select(*CLEAN_COLS)

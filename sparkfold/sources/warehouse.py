@@ -11,7 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkfold.session import shared_dir
 
@@ -20,3 +21,20 @@ def table_dir(spark: SparkSession, base: str, name: str) -> str:
     """Folder of published table ``name`` derived from input folder ``base``."""
     tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "sparkfold-tables", tag, name)
+
+
+def write_date_partitioned(df: DataFrame, path: str, date_col: str, key_col: str,
+                           mode: str = "overwrite", dynamic: bool = False) -> None:
+    """Write ``df`` partitioned by ``date_col`` without one task per date.
+
+    Range partitioning on (date, key) samples the data and cuts it into
+    balanced, contiguous slices: a busy date is split over several tasks, each
+    task writes to one or two date folders, and the number of files stays
+    close to the number of shuffle partitions.  Hash-repartitioning on the
+    date alone would put a whole date into a single task.  With ``dynamic``
+    an overwrite replaces only the date folders present in ``df``.
+    """
+    writer = df.repartitionByRange(F.col(date_col), F.col(key_col)).write.mode(mode)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(date_col).parquet(path)

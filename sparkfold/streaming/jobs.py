@@ -419,3 +419,32 @@ def stream_late_counts(spark: SparkSession, base: str, delay: str = "1 hour") ->
                        out, ck)
     return read_output(spark, out, "window_start timestamp_ntz, window_end timestamp_ntz, "
                        "n_rows long")
+
+
+# Reference SQL (DuckDB dialect) stating what the windowed and joined
+# streams return once all input is processed; the tests compare.
+
+EVENT_TYPE_TUMBLING_SQL = """
+SELECT date_trunc('hour', ts) AS window_start,
+       date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
+       event_type, count(*) AS n_events, sum(value) AS value_sum
+FROM events WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+EVENT_TYPE_SLIDING_SQL = """
+WITH e AS (SELECT time_bucket(INTERVAL 15 MINUTE, ts) AS q, event_type, value
+           FROM events WHERE ts IS NOT NULL),
+w AS (SELECT q - k * INTERVAL 15 MINUTE AS window_start, event_type, value
+      FROM e CROSS JOIN (VALUES (0), (1), (2), (3)) t(k))
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, event_type,
+       count(*) AS n_events, sum(value) AS value_sum
+FROM w GROUP BY ALL
+"""
+
+CLICKS_TO_PURCHASES_SQL = """
+SELECT c.event_id AS click_event_id, p.event_id AS purchase_event_id, c.user_id,
+       c.ts AS click_ts, p.ts AS purchase_ts
+FROM events c JOIN events p
+  ON p.user_id = c.user_id AND p.ts >= c.ts AND p.ts <= c.ts + INTERVAL 1 HOUR
+WHERE c.event_type = 'click' AND p.event_type = 'purchase'
+"""
