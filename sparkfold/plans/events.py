@@ -209,13 +209,13 @@ WINDOW w AS (PARTITION BY user_id ORDER BY ts
 """
 
 EVENT_PROPS_SQL = """
+WITH v AS (SELECT event_id, CASE WHEN json_valid(props) THEN props END AS j FROM events),
+p AS (SELECT event_id, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS j FROM v)
 SELECT event_id,
-       CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT'
-                 AND json_type(props, '$.k') IN ('BIGINT', 'UBIGINT')
-            THEN TRY_CAST(json_extract(props, '$.k') AS BIGINT) END AS k,
-       CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT'
-            THEN CAST(len(json_keys(props)) AS INTEGER) END AS n_keys
-FROM events
+       CASE WHEN json_type(j, '$.k') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(j, '$.k') AS BIGINT) END AS k,
+       CAST(len(json_keys(j)) AS INTEGER) AS n_keys
+FROM p
 """
 
 USER_SESSIONS_SQL = """

@@ -35,17 +35,19 @@ def _clean_code(col: str) -> Column:
 
 
 def first_deliveries(payments: DataFrame) -> DataFrame:
-    """One row per payment_id: its delivery with the earliest received_at.
+    """One row per payment_id: the whole delivery with the earliest received_at.
 
-    Deliveries of a payment agree on every column except received_at, so the
-    earliest received_at identifies the kept delivery.  A payment has only a
+    ``min_by`` over a struct of the row keeps every column of that one
+    delivery together, even if copies were to disagree.  Copies sharing
+    (payment_id, received_at) are identical, so the choice is deterministic.
+    The aggregate is partial on the map side, and a payment has only a
     handful of deliveries, so the shuffle on payment_id is not skewed.
     """
-    rest = [c for c in payments.columns if c not in ("payment_id", "received_at")]
-    return payments.groupBy("payment_id").agg(
-        F.min("received_at").alias("received_at"),
-        *[F.first(c, ignorenulls=False).alias(c) for c in rest],
-    ).select(*payments.columns)
+    rest = [c for c in payments.columns if c != "payment_id"]
+    return (payments.groupBy("payment_id")
+            .agg(F.min_by(F.struct(*rest), F.col("received_at")).alias("_d"))
+            .select("payment_id", *[F.col(f"_d.{c}").alias(c) for c in rest])
+            .select(*payments.columns))
 
 
 def known_currencies(spark: SparkSession, base: str) -> DataFrame:
@@ -501,3 +503,169 @@ def payments_incremental_merge(spark: SparkSession, base: str,
         spark.createDataFrame([(d,) for d in group], "arrival_date date").write.mode(
             "append").parquet(progress)
     return spark.read.parquet(table).select(*CLEAN_COLS)
+
+
+# Reference SQL (DuckDB dialect) stating what each query above returns; the
+# tests run it over the same tables and compare.
+
+_VALIDATED_CTE = """
+first AS (SELECT * FROM payments
+          QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY received_at) = 1),
+norm AS (SELECT payment_id, event_time, received_at, CAST(event_time AS DATE) AS event_date,
+                account_id, merchant_id, amount_minor,
+                nullif(upper(trim(currency, ' ' || chr(9))), '') AS currency,
+                nullif(lower(trim(status, ' ' || chr(9))), '') AS status,
+                nullif(lower(trim(channel, ' ' || chr(9))), '') AS channel,
+                billing, tags, payload, currency AS raw_currency, status AS raw_status
+         FROM first),
+validated AS (SELECT *, CASE
+                WHEN amount_minor IS NULL THEN 'missing_amount'
+                WHEN amount_minor <= 0 THEN 'bad_amount'
+                WHEN currency IS NULL OR currency NOT IN (SELECT currency FROM fx_rates)
+                  THEN 'bad_currency'
+                WHEN status IS NULL OR status NOT IN ('approved', 'declined', 'error')
+                  THEN 'bad_status' END AS reason
+              FROM norm),
+clean AS (SELECT payment_id, event_time, received_at, event_date, account_id, merchant_id,
+                 amount_minor, currency, status, channel, billing, tags, payload
+          FROM validated WHERE reason IS NULL),
+quotes AS (SELECT DISTINCT currency, quoted_at, usd_rate FROM fx_rates),
+usd AS (SELECT c.payment_id, c.event_time, c.currency, c.amount_minor, q.quoted_at, q.usd_rate,
+               c.amount_minor / 100 * q.usd_rate AS amount_usd
+        FROM clean c ASOF LEFT JOIN quotes q
+          ON c.currency = q.currency AND c.event_time >= q.quoted_at),
+lines AS (SELECT * FROM settlements
+          QUALIFY row_number() OVER (PARTITION BY settlement_id ORDER BY batch_file) = 1)
+"""
+
+PAYMENTS_CLEAN_SQL = "WITH " + _VALIDATED_CTE + "SELECT * FROM clean"
+
+PAYMENTS_REJECTS_SQL = "WITH " + _VALIDATED_CTE + """
+SELECT payment_id, received_at, reason, amount_minor, raw_currency AS currency,
+       raw_status AS status
+FROM validated WHERE reason IS NOT NULL
+"""
+
+SETTLEMENTS_CLEAN_SQL = "WITH " + _VALIDATED_CTE + """
+SELECT settlement_id, payment_id, kind, amount_minor, currency, settled_at,
+       CAST(settled_at AS DATE) AS settle_date, batch_file,
+       payment_id IN (SELECT payment_id FROM payments) AS has_payment
+FROM lines
+"""
+
+PAYMENTS_USD_SQL = "WITH " + _VALIDATED_CTE + "SELECT * FROM usd"
+
+PAYMENT_FEES_SQL = "WITH " + _VALIDATED_CTE + """
+SELECT u.payment_id, c.channel, u.amount_usd, b.band_id,
+       u.amount_usd * b.pct_fee + b.fixed_fee_usd AS fee_usd
+FROM usd u JOIN clean c USING (payment_id)
+LEFT JOIN fee_bands b ON b.channel = c.channel AND u.amount_usd >= b.min_usd
+                     AND (b.max_usd IS NULL OR u.amount_usd < b.max_usd)
+"""
+
+TOP_MERCHANTS_BY_VOLUME_SQL = "WITH " + _VALIDATED_CTE + """,
+vol AS (SELECT c.merchant_id, count(*) AS n_payments, sum(u.amount_usd) AS volume_usd
+        FROM usd u JOIN clean c USING (payment_id) WHERE c.status = 'approved'
+        GROUP BY c.merchant_id)
+SELECT CAST(row_number() OVER (ORDER BY volume_usd DESC NULLS LAST, merchant_id) AS INTEGER)
+         AS rank, merchant_id, m.name, n_payments, volume_usd
+FROM vol LEFT JOIN merchants m USING (merchant_id)
+QUALIFY rank <= 10
+"""
+
+_SETTLED_USD_CTE = """,
+pm AS (SELECT DISTINCT payment_id, merchant_id FROM payments),
+settled AS (SELECT pm.merchant_id, l.kind, CAST(l.settled_at AS DATE) AS settle_date,
+                   l.amount_minor / 100 * q.usd_rate AS usd
+            FROM lines l JOIN pm USING (payment_id)
+            ASOF JOIN quotes q ON l.currency = q.currency AND l.settled_at >= q.quoted_at)
+"""
+
+MERCHANT_DAILY_NET_SQL = "WITH " + _VALIDATED_CTE + _SETTLED_USD_CTE + """
+SELECT merchant_id, settle_date, count(*) AS n_lines,
+       coalesce(sum(usd) FILTER (WHERE kind = 'capture'), 0) AS captured_usd,
+       coalesce(sum(usd) FILTER (WHERE kind = 'refund'), 0) AS refunded_usd,
+       coalesce(sum(usd) FILTER (WHERE kind = 'chargeback'), 0) AS chargeback_usd,
+       captured_usd - refunded_usd - chargeback_usd AS net_usd
+FROM settled GROUP BY merchant_id, settle_date
+"""
+
+MERCHANT_CHARGEBACK_RATES_SQL = "WITH " + _VALIDATED_CTE + """,
+pm AS (SELECT DISTINCT payment_id, merchant_id FROM payments)
+SELECT merchant_id, count(*) FILTER (WHERE kind = 'capture') AS n_captures,
+       count(*) FILTER (WHERE kind = 'chargeback') AS n_chargebacks,
+       n_chargebacks / n_captures AS chargeback_rate
+FROM lines JOIN pm USING (payment_id)
+GROUP BY merchant_id HAVING n_captures > 0
+"""
+
+SETTLEMENT_RECONCILIATION_SQL = "WITH " + _VALIDATED_CTE + """,
+auth AS (SELECT payment_id, amount_minor FROM clean WHERE status = 'approved'),
+sums AS (SELECT payment_id,
+                coalesce(sum(amount_minor) FILTER (WHERE kind = 'capture'), 0) AS cap,
+                coalesce(sum(amount_minor) FILTER (WHERE kind = 'refund'), 0) AS ref,
+                coalesce(sum(amount_minor) FILTER (WHERE kind = 'chargeback'), 0) AS cb
+         FROM lines GROUP BY payment_id),
+pop AS (SELECT payment_id FROM auth UNION SELECT payment_id FROM settlements)
+SELECT pop.payment_id, auth.amount_minor AS authorized_minor,
+       CAST(coalesce(cap, 0) AS BIGINT) AS captured_minor,
+       CAST(coalesce(ref, 0) AS BIGINT) AS refunded_minor,
+       CAST(coalesce(cb, 0) AS BIGINT) AS chargeback_minor,
+       CASE WHEN pop.payment_id NOT IN (SELECT payment_id FROM payments) THEN 'orphan'
+            WHEN auth.payment_id IS NULL THEN 'not_approved'
+            WHEN coalesce(cap, 0) = 0 THEN 'uncaptured'
+            WHEN cap < auth.amount_minor THEN 'partial'
+            WHEN cap = auth.amount_minor THEN 'captured'
+            ELSE 'over_captured' END AS state
+FROM pop LEFT JOIN auth USING (payment_id) LEFT JOIN sums USING (payment_id)
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH p AS (SELECT payment_id, min(event_time) AS event_time,
+                  epoch_us(min(received_at)) - epoch_us(min(event_time)) AS lag_us,
+                  count(DISTINCT received_at) AS n_rx
+           FROM payments GROUP BY payment_id)
+SELECT CAST(event_time AS DATE) AS event_date,
+       CASE WHEN lag_us < 0 THEN 'early' WHEN lag_us < 60000000 THEN 'under_1m'
+            WHEN lag_us < 3600000000 THEN 'under_1h' WHEN lag_us < 86400000000 THEN 'under_1d'
+            ELSE 'later' END AS bucket,
+       count(*) AS n_payments, count(*) FILTER (WHERE n_rx >= 2) AS n_redelivered
+FROM p GROUP BY ALL
+"""
+
+TAG_COUNTS_SQL = "WITH " + _VALIDATED_CTE + """,
+t AS (SELECT DISTINCT payment_id, merchant_id, trim(tag) AS tag
+      FROM (SELECT payment_id, merchant_id, unnest(tags) AS tag FROM clean)
+      WHERE tag IS NOT NULL AND trim(tag) <> '')
+SELECT tag, count(*) AS n_payments, count(DISTINCT merchant_id) AS n_merchants
+FROM t GROUP BY tag
+"""
+
+PAYLOAD_FIELDS_SQL = "WITH " + _VALIDATED_CTE + """,
+v AS (SELECT payment_id, CASE WHEN json_valid(payload) THEN payload END AS j FROM clean),
+p AS (SELECT payment_id, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS j FROM v)
+SELECT payment_id, j IS NOT NULL AS payload_ok,
+       CASE WHEN json_type(j, '$.device.os') = 'VARCHAR' THEN j ->> '$.device.os' END AS os,
+       CASE WHEN json_type(j, '$.device.fp') = 'VARCHAR' THEN j ->> '$.device.fp' END AS fp,
+       CASE WHEN json_type(j, '$.risk.score') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(json_extract(j, '$.risk.score') AS DOUBLE) END AS risk_score,
+       CASE WHEN json_type(j, '$.risk.rules') = 'ARRAY'
+            THEN CAST(json_array_length(j, '$.risk.rules') AS INTEGER) END AS n_rules,
+       CASE WHEN json_type(j, '$.three_ds.result') = 'VARCHAR'
+            THEN j ->> '$.three_ds.result' END AS three_ds_result
+FROM p
+"""
+
+FX_DAILY_CLOSE_SQL = """
+WITH q AS (SELECT DISTINCT currency, quoted_at, usd_rate FROM fx_rates),
+r AS (SELECT currency, CAST(min(quoted_at) AS DATE) AS lo, CAST(max(quoted_at) AS DATE) AS hi
+      FROM q GROUP BY currency),
+d AS (SELECT currency, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS quote_date
+      FROM r),
+n AS (SELECT currency, CAST(quoted_at AS DATE) AS quote_date, count(*) AS n_quotes
+      FROM q GROUP BY ALL)
+SELECT d.currency, d.quote_date, q.usd_rate AS close_rate, coalesce(n.n_quotes, 0) AS n_quotes
+FROM d ASOF JOIN q ON d.currency = q.currency
+                  AND CAST(d.quote_date + INTERVAL 1 DAY AS TIMESTAMP) > q.quoted_at
+LEFT JOIN n ON n.currency = d.currency AND n.quote_date = d.quote_date
+"""
