@@ -110,3 +110,66 @@ def merchant_name_keys(spark: SparkSession, base: str) -> DataFrame:
     counts = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("n_same_key"))
     return keyed.join(counts, on="name_key").select(
         "merchant_id", "name_key", F.char_length("name_key").alias("n_chars"), "n_same_key")
+
+
+# Reference SQL (DuckDB dialect) stating what each query above returns; the
+# tests run it over the same tables and compare.
+
+_CHANGES_CTE = """
+ch AS (SELECT * FROM account_changes WHERE op IN ('I', 'U', 'D')
+       QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY changed_at) = 1)
+"""
+
+ACCOUNT_MERGE_SQL = "WITH " + _CHANGES_CTE + """,
+last AS (SELECT * FROM ch
+         QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY change_id DESC) = 1),
+firstc AS (SELECT account_id, arg_min(changed_at, change_id) AS first_at FROM ch
+           GROUP BY account_id)
+SELECT coalesce(a.account_id, l.account_id) AS account_id,
+       CASE WHEN l.account_id IS NOT NULL THEN l.email ELSE a.email END AS email,
+       CASE WHEN l.account_id IS NOT NULL THEN l.display_name ELSE a.display_name END
+         AS display_name,
+       CASE WHEN l.account_id IS NOT NULL THEN l.country ELSE a.country END AS country,
+       CASE WHEN l.account_id IS NOT NULL THEN l.risk_tier ELSE a.risk_tier END AS risk_tier,
+       coalesce(a.created_at, f.first_at) AS created_at,
+       CASE WHEN l.account_id IS NOT NULL THEN l.changed_at ELSE a.updated_at END AS updated_at
+FROM accounts a FULL JOIN last l ON a.account_id = l.account_id
+LEFT JOIN firstc f ON f.account_id = coalesce(a.account_id, l.account_id)
+WHERE l.op IS DISTINCT FROM 'D'
+"""
+
+ACCOUNT_HISTORY_SQL = "WITH " + _CHANGES_CTE + """,
+v AS (SELECT account_id, 0 AS src, NULL::BIGINT AS cid, email, display_name, country,
+             risk_tier, updated_at AS valid_from FROM accounts
+      UNION ALL
+      SELECT account_id, 1, change_id, email, display_name, country, risk_tier, changed_at
+      FROM ch WHERE op IN ('I', 'U'))
+SELECT *, valid_to IS NULL AS is_current
+FROM (SELECT account_id,
+             CAST(row_number() OVER (PARTITION BY account_id ORDER BY src, cid) AS INTEGER)
+               AS version,
+             email, display_name, country, risk_tier, valid_from,
+             (SELECT arg_min(c2.changed_at, c2.change_id) FROM ch c2
+              WHERE c2.account_id = v.account_id AND (v.cid IS NULL OR c2.change_id > v.cid))
+               AS valid_to
+      FROM v)
+"""
+
+DUPLICATE_EMAIL_ACCOUNTS_SQL = """
+WITH k AS (SELECT account_id,
+                  lower(trim(email, ' ' || chr(9) || chr(10) || chr(13))) AS email_key
+           FROM accounts)
+SELECT email_key, count(*) AS n_accounts, list_sort(list(account_id)) AS account_ids
+FROM k WHERE email_key IS NOT NULL AND email_key <> ''
+GROUP BY email_key HAVING count(*) >= 2
+"""
+
+MERCHANT_NAME_KEYS_SQL = """
+WITH k AS (SELECT merchant_id,
+                  trim(regexp_replace(lower(nfc_normalize(name)), '[\\s\\p{Z}]+', ' ', 'g'))
+                    AS name_key
+           FROM merchants)
+SELECT merchant_id, name_key, CAST(length(name_key) AS INTEGER) AS n_chars,
+       count(*) OVER (PARTITION BY name_key) AS n_same_key
+FROM k
+"""

@@ -17,8 +17,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sparkfold.operators.joins import broadcast_if_small
 from sparkfold.plans.events import EVENT_TYPES, gap_sessions
-from sparkfold.plans.payments import (RAW_COLS, SMALL_TABLE_ROWS, VALID_STATUSES, _clean_code,
-                                      known_currencies)
+from sparkfold.plans.payments import (_VALIDATED_CTE, SMALL_TABLE_ROWS, VALID_STATUSES,
+                                      _clean_code, known_currencies)
 from sparkfold.streaming.runner import (as_event_time, job_paths, latest_by_key, read_output,
                                         read_stream, run_append, run_changelog)
 
@@ -192,20 +192,40 @@ def user_funnel_stream(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- payments
 
-def _validated_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Payment stream normalised and validated as in batch ingestion (no collapse)."""
-    p = read_stream(spark, base, "payments")
+RAW_DDL = ("payment_id long, event_time timestamp_ntz, received_at timestamp_ntz, "
+           "account_id long, merchant_id long, amount_minor long, currency string, "
+           "status string, channel string")
+
+
+def _normalised(p: DataFrame, spark: SparkSession, base: str) -> DataFrame:
+    """Codes normalised as in batch ingestion, with ``_ok``: the row passes validation."""
     cur = broadcast_if_small(known_currencies(spark, base), SMALL_TABLE_ROWS).withColumn(
         "_known", F.lit(True))
     norm = p.select(
-        *[c for c in RAW_COLS if c not in ("currency", "status", "channel")],
+        *[c for c in p.columns if c not in ("currency", "status", "channel")],
         F.upper(_clean_code("currency")).alias("currency"),
         F.lower(_clean_code("status")).alias("status"),
         F.lower(_clean_code("channel")).alias("channel"))
     j = norm.join(cur, on="currency", how="left")
     ok = (F.col("amount_minor").isNotNull() & (F.col("amount_minor") > 0)
           & F.col("_known").isNotNull() & F.col("status").isin(*VALID_STATUSES))
-    return j.where(ok).drop("_known")
+    return j.withColumn("_ok", F.coalesce(ok, F.lit(False))).drop("_known")
+
+
+def _validated_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Payment stream collapsed to first deliveries, then normalised and validated.
+
+    As in batch ingestion, a payment is judged by its earliest delivery only:
+    the first time a payment_id is seen its earliest delivery in that
+    micro-batch passes on (files arrive in delivery order) and later
+    redeliveries are dropped by the keyed state.
+    """
+    p = read_stream(spark, base, "payments").select(*[c.split()[0] for c in
+                                                      RAW_DDL.split(", ")])
+    first = p.groupBy("payment_id").applyInPandasWithState(
+        _first_delivery, RAW_DDL, "seen boolean", "Append", GroupStateTimeout.NoTimeout)
+    v = _normalised(first, spark, base)
+    return v.where(F.col("_ok")).drop("_ok")
 
 
 DEDUP_OUT = ("payment_id long, event_time timestamp_ntz, received_at timestamp_ntz, "
@@ -246,13 +266,12 @@ def stream_payment_dedup(spark: SparkSession, base: str) -> DataFrame:
 def stream_merchant_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Approved volume per merchant, currency and event-time hour, kept current as rows arrive.
 
-    Deliveries of a payment agree on every aggregated column, so dropping
-    repeated payment ids (state: one entry per payment) is exact.  No
-    watermark: every late row is counted in its hour.
+    Each payment counts once, from its earliest delivery (keyed state holds
+    one flag per payment).  No watermark: every late row is counted in its
+    hour.
     """
     out, ck = job_paths(spark, base, "merchant_hourly")
-    p = _validated_stream(spark, base).where(F.col("status") == "approved").dropDuplicates(
-        ["payment_id"])
+    p = _validated_stream(spark, base).where(F.col("status") == "approved")
     agg = p.groupBy("merchant_id", "currency", F.window("event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_payments"), F.sum("amount_minor").alias("amount_minor_sum"))
     rows = agg.select("merchant_id", "currency",
@@ -276,7 +295,6 @@ def stream_capture_join(spark: SparkSession, base: str, lateness: str = "8 days"
     """
     out, ck = job_paths(spark, base, "capture_join")
     pay = (_validated_stream(spark, base).where(F.col("status") == "approved")
-           .dropDuplicates(["payment_id"])
            .select(F.col("payment_id").alias("p_id"), "event_time", "amount_minor",
                    as_event_time("event_time").alias("p_time"))
            .withWatermark("p_time", lateness))
@@ -315,38 +333,49 @@ def account_payment_sessions(spark: SparkSession, base: str) -> DataFrame:
     return s.select("account_id", "session_start", "session_end", "n_payments", "n_merchants")
 
 
-LIFECYCLE_STATE = ("approved boolean, event_time long, ids array<long>, kinds array<string>, "
-                   "amounts array<long>, times array<long>")
+LIFECYCLE_STATE = ("rx long, approved boolean, event_time long, emitted boolean, "
+                   "ids array<long>, kinds array<string>, amounts array<long>, "
+                   "times array<long>")
 LIFECYCLE_OUT = ("payment_id long, state string, n_lines long, captured_minor long, "
-                 "refunded_minor long, last_event_at timestamp_ntz")
+                 "refunded_minor long, last_event_at timestamp_ntz, live boolean")
 
 
 def _lifecycle_update(key, batches: Iterator[pd.DataFrame], state: GroupState
                       ) -> Iterator[pd.DataFrame]:
-    """Fold authorisations and settlement lines of one payment into its lifecycle state.
-
-    Lines are kept once per settlement_id and sums are recomputed from them,
-    so redeliveries and arrival order do not change the result.  A payment
-    is reported only once its approved authorisation has been seen.
+    """Fold deliveries and settlement lines of one payment into its lifecycle state.
+
+    The payment is judged by its earliest delivery (smallest received_at),
+    whatever order deliveries arrive in: it is reported only when that
+    delivery is valid and approved.  Lines are kept once per settlement_id
+    and sums are recomputed from them, so redeliveries and arrival order do
+    not change the result.  If an earlier, failing delivery turns up after
+    the payment was reported, a row with ``live`` false withdraws it.
     """
     if state.exists:
-        approved, et, ids, kinds, amounts, times = state.get
+        rx, approved, et, emitted, ids, kinds, amounts, times = state.get
         lines = {i: (k, a, t) for i, k, a, t in zip(ids or [], kinds or [], amounts or [],
                                                     times or [])}
     else:
-        approved, et, lines = False, None, {}
+        rx, approved, et, emitted, lines = None, False, None, False, {}
     for pdf in batches:
         pay = pdf[pdf["is_payment"]]
         if len(pay):
-            approved = True
-            m = int(pay["t"].min())
-            et = m if et is None else min(et, m)
+            first = pay.sort_values("rx", kind="stable").iloc[0]
+            if rx is None or int(first["rx"]) < rx:
+                rx, et = int(first["rx"]), int(first["t"])
+                approved = bool(first["approved"])
         for r in pdf[~pdf["is_payment"]].itertuples(index=False):
             lines.setdefault(int(r.settlement_id), (r.kind, int(r.amount_minor), int(r.t)))
     ids = sorted(lines)
-    state.update((approved, et, ids, [lines[i][0] for i in ids], [lines[i][1] for i in ids],
-                  [lines[i][2] for i in ids]))
+    was_emitted = emitted
+    emitted = emitted or approved
+    state.update((rx, approved, et, emitted, ids, [lines[i][0] for i in ids],
+                  [lines[i][1] for i in ids], [lines[i][2] for i in ids]))
     if not approved:
+        if was_emitted:
+            yield pd.DataFrame({"payment_id": [key[0]], "state": [None], "n_lines": [0],
+                                "captured_minor": [0], "refunded_minor": [0],
+                                "last_event_at": [pd.NaT], "live": [False]})
         return
     captured = sum(a for k, a, _ in lines.values() if k == "capture")
     refunded = sum(a for k, a, _ in lines.values() if k == "refund")
@@ -364,30 +393,37 @@ def _lifecycle_update(key, batches: Iterator[pd.DataFrame], state: GroupState
     last = max([et] + [t for _, _, t in lines.values()])
     yield pd.DataFrame({"payment_id": [key[0]], "state": [st], "n_lines": [len(lines)],
                         "captured_minor": [captured], "refunded_minor": [refunded],
-                        "last_event_at": [pd.Timestamp(last, unit="us")]})
+                        "last_event_at": [pd.Timestamp(last, unit="us")], "live": [True]})
 
 
 def payment_lifecycle_state(spark: SparkSession, base: str) -> DataFrame:
     """Each approved payment's lifecycle state from the payment and settlement streams.
 
     Both feeds are unioned into one keyed stream; per-payment state in the
-    checkpoint holds the authorisation time and its settlement lines, and
-    every change of state is written to the change log.
+    checkpoint holds the earliest delivery's verdict, the authorisation time
+    and the settlement lines, and every change of state is written to the
+    change log.
     """
     from sparkfold.functions.time import epoch_micros
     out, ck = job_paths(spark, base, "payment_lifecycle")
-    pay = _validated_stream(spark, base).where(F.col("status") == "approved").select(
+    raw = read_stream(spark, base, "payments").select(
+        *[c.split()[0] for c in RAW_DDL.split(", ")])
+    pay = _normalised(raw, spark, base).select(
         "payment_id", F.lit(True).alias("is_payment"), epoch_micros("event_time").alias("t"),
+        epoch_micros("received_at").alias("rx"),
+        (F.col("_ok") & (F.col("status") == "approved")).alias("approved"),
         F.lit(None).cast("bigint").alias("settlement_id"), F.lit(None).cast("string").alias(
             "kind"), F.lit(None).cast("bigint").alias("amount_minor"))
     lines = read_stream(spark, base, "settlements").select(
         "payment_id", F.lit(False).alias("is_payment"), epoch_micros("settled_at").alias("t"),
+        F.lit(None).cast("bigint").alias("rx"), F.lit(None).cast("boolean").alias("approved"),
         "settlement_id", "kind", "amount_minor")
     states = pay.unionByName(lines).groupBy("payment_id").applyInPandasWithState(
         _lifecycle_update, LIFECYCLE_OUT, LIFECYCLE_STATE, "Update",
         GroupStateTimeout.NoTimeout)
     run_changelog(states, out, ck)
-    return latest_by_key(spark, out, ["payment_id"], LIFECYCLE_OUT).select(
+    return latest_by_key(spark, out, ["payment_id"], LIFECYCLE_OUT).where(
+        F.col("live")).select(
         "payment_id", "state", "n_lines", "captured_minor", "refunded_minor", "last_event_at")
 
 
@@ -448,3 +484,58 @@ FROM events c JOIN events p
   ON p.user_id = c.user_id AND p.ts >= c.ts AND p.ts <= c.ts + INTERVAL 1 HOUR
 WHERE c.event_type = 'click' AND p.event_type = 'purchase'
 """
+
+STREAM_PAYMENT_DEDUP_SQL = """
+SELECT payment_id, event_time, received_at, account_id, merchant_id, amount_minor, currency,
+       status
+FROM payments
+QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY received_at) = 1
+"""
+
+STREAM_MERCHANT_HOURLY_SQL = "WITH " + _VALIDATED_CTE + """
+SELECT merchant_id, currency, date_trunc('hour', event_time) AS window_start,
+       date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS n_payments, sum(amount_minor) AS amount_minor_sum
+FROM clean WHERE status = 'approved' GROUP BY ALL
+"""
+
+STREAM_CAPTURE_JOIN_SQL = "WITH " + _VALIDATED_CTE + """
+SELECT c.payment_id, l.settlement_id, c.event_time, l.settled_at, c.amount_minor,
+       l.amount_minor AS captured_minor
+FROM clean c JOIN lines l USING (payment_id)
+WHERE c.status = 'approved' AND l.kind = 'capture'
+  AND l.settled_at >= c.event_time AND l.settled_at <= c.event_time + INTERVAL 7 DAY
+"""
+
+PAYMENT_LIFECYCLE_STATE_SQL = "WITH " + _VALIDATED_CTE + """,
+agg AS (SELECT payment_id, count(*) AS n_lines,
+               coalesce(sum(amount_minor) FILTER (WHERE kind = 'capture'), 0) AS cap,
+               coalesce(sum(amount_minor) FILTER (WHERE kind = 'refund'), 0) AS ref,
+               bool_or(kind = 'chargeback') AS cb, max(settled_at) AS last_settled
+        FROM lines GROUP BY payment_id)
+SELECT c.payment_id,
+       CASE WHEN coalesce(cb, false) THEN 'charged_back'
+            WHEN cap > 0 AND ref >= cap THEN 'refunded'
+            WHEN ref > 0 THEN 'partially_refunded'
+            WHEN cap > 0 THEN 'captured' ELSE 'authorized' END AS state,
+       coalesce(n_lines, 0) AS n_lines, CAST(coalesce(cap, 0) AS BIGINT) AS captured_minor,
+       CAST(coalesce(ref, 0) AS BIGINT) AS refunded_minor,
+       greatest(c.event_time, coalesce(last_settled, c.event_time)) AS last_event_at
+FROM clean c LEFT JOIN agg USING (payment_id)
+WHERE c.status = 'approved'
+"""
+
+ACCOUNT_PAYMENT_SESSIONS_SQL = """
+WITH f AS (SELECT account_id, merchant_id, event_time FROM payments
+           QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY received_at) = 1),
+e AS (SELECT * FROM f WHERE account_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN event_time < lag(event_time) OVER (PARTITION BY account_id
+                                                             ORDER BY event_time)
+                          + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS brk FROM e),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY account_id ORDER BY event_time
+                               ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT account_id, min(event_time) AS session_start,
+       max(event_time) + INTERVAL 30 MINUTE AS session_end, count(*) AS n_payments,
+       count(DISTINCT merchant_id) AS n_merchants
+FROM s GROUP BY account_id, sid
+"""
