@@ -19,8 +19,9 @@ from sparkfold.operators.joins import broadcast_if_small
 from sparkfold.plans.events import EVENT_TYPES, gap_sessions
 from sparkfold.plans.payments import (_VALIDATED_CTE, SMALL_TABLE_ROWS, VALID_STATUSES,
                                       _clean_code, known_currencies)
-from sparkfold.streaming.runner import (as_event_time, job_paths, latest_by_key, read_output,
-                                        read_stream, run_append, run_changelog)
+from sparkfold.streaming.runner import (as_event_time, job_paths, latest_by_key, read_log,
+                                        read_output, read_stream, run_append, run_batches,
+                                        run_changelog)
 
 _ = EVENT_TYPES
 
@@ -212,13 +213,33 @@ def _normalised(p: DataFrame, spark: SparkSession, base: str) -> DataFrame:
     return j.withColumn("_ok", F.coalesce(ok, F.lit(False))).drop("_known")
 
 
+def first_delivery_stream(p: DataFrame) -> DataFrame:
+    """Payments first seen in the current micro-batch, each from its earliest delivery.
+
+    A streaming aggregation keyed by payment_id keeps, in the JVM state
+    store, the earliest delivery (``min_by`` on received_at) and the
+    timestamp of the micro-batch that first saw the payment
+    (``current_timestamp`` is fixed per micro-batch and recorded in the
+    offset log, so a replayed batch sees the same value).  Only payments
+    whose first-seen time is the current batch pass, so each payment leaves
+    exactly once, however late its redeliveries come.  Files arrive in
+    delivery order, so the earliest delivery is in the first batch that
+    sees the payment.  Run in update mode.
+    """
+    rest = [c for c in p.columns if c != "payment_id"]
+    agg = p.withColumn("_now", F.current_timestamp()).groupBy("payment_id").agg(
+        F.min_by(F.struct(*rest), F.col("received_at")).alias("_d"),
+        F.min("_now").alias("_seen"))
+    return agg.where(F.col("_seen") == F.current_timestamp()).select(
+        "payment_id", *[F.col(f"_d.{c}").alias(c) for c in rest])
+
+
 def _validated_stream(spark: SparkSession, base: str) -> DataFrame:
     """Payment stream collapsed to first deliveries, then normalised and validated.
 
-    As in batch ingestion, a payment is judged by its earliest delivery only:
-    the first time a payment_id is seen its earliest delivery in that
-    micro-batch passes on (files arrive in delivery order) and later
-    redeliveries are dropped by the keyed state.
+    As in batch ingestion, a payment is judged by its earliest delivery only.
+    The collapse keeps one flag per payment in keyed state (append mode), so
+    a join can follow it.
     """
     p = read_stream(spark, base, "payments").select(*[c.split()[0] for c in
                                                       RAW_DDL.split(", ")])
@@ -249,41 +270,56 @@ def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState
 def stream_payment_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Emit each payment once, from its earliest delivery, however late redeliveries come.
 
-    Seen payment ids are kept as streaming state in the checkpoint (one flag
-    per payment), so a redelivery days later is still suppressed, and a
-    restart neither re-emits nor loses rows.
+    Seen payments are kept as streaming state in the checkpoint, so a
+    redelivery days later is still suppressed; each micro-batch's new
+    payments land under its batch id, so a restart neither re-emits nor
+    loses rows.
     """
     out, ck = job_paths(spark, base, "payment_dedup")
     p = read_stream(spark, base, "payments").select(
         "payment_id", "event_time", "received_at", "account_id", "merchant_id",
         "amount_minor", "currency", "status")
-    first = p.groupBy("payment_id").applyInPandasWithState(
-        _first_delivery, DEDUP_OUT, "seen boolean", "Append", GroupStateTimeout.NoTimeout)
-    run_append(first, out, ck)
-    return read_output(spark, out, DEDUP_OUT)
+    run_changelog(first_delivery_stream(p), out, ck)
+    return read_log(spark, out, DEDUP_OUT).select(*[c.split()[0] for c in
+                                                    DEDUP_OUT.split(", ")])
+
+
+HOURLY_KEYS = ["merchant_id", "currency", "window_start"]
+HOURLY_OUT = ("merchant_id long, currency string, window_start timestamp_ntz, "
+              "window_end timestamp_ntz, n_payments long, amount_minor_sum long")
 
 
 def stream_merchant_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Approved volume per merchant, currency and event-time hour, kept current as rows arrive.
 
-    Each payment counts once, from its earliest delivery (keyed state holds
-    one flag per payment).  No watermark: every late row is counted in its
+    Each payment enters once, from its earliest delivery, in the micro-batch
+    that first sees it.  Every micro-batch validates its new payments and
+    lands their hourly counts and sums as a delta under its batch id
+    (replacing it if the batch is replayed); the table is the sum of the
+    deltas per hour.  No watermark: a payment days late still counts in its
     hour.
     """
     out, ck = job_paths(spark, base, "merchant_hourly")
-    p = _validated_stream(spark, base).where(F.col("status") == "approved")
-    agg = p.groupBy("merchant_id", "currency", F.window("event_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_payments"), F.sum("amount_minor").alias("amount_minor_sum"))
-    rows = agg.select("merchant_id", "currency",
-                      F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                      F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-                      "n_payments", "amount_minor_sum")
-    run_changelog(rows, out, ck)
-    ddl = ("merchant_id long, currency string, window_start timestamp_ntz, "
-           "window_end timestamp_ntz, n_payments long, amount_minor_sum long")
-    return latest_by_key(spark, out, ["merchant_id", "currency", "window_start"], ddl).select(
-        "merchant_id", "currency", "window_start", "window_end", "n_payments",
-        "amount_minor_sum")
+    raw = read_stream(spark, base, "payments").select(
+        *[c.split()[0] for c in RAW_DDL.split(", ")])
+
+    def hourly(batch: DataFrame) -> DataFrame:
+        v = _normalised(batch, spark, base)
+        ok = v.where(F.col("_ok") & (F.col("status") == "approved"))
+        hour = F.date_trunc("hour", F.col("event_time"))
+        return ok.groupBy("merchant_id", "currency", hour.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("n_payments"),
+            F.sum("amount_minor").alias("amount_minor_sum"))
+
+    run_batches(first_delivery_stream(raw), out, ck, hourly)
+    deltas = read_log(spark, out, "merchant_id long, currency string, "
+                      "window_start timestamp_ntz, n_payments long, amount_minor_sum long")
+    return deltas.groupBy(*HOURLY_KEYS).agg(
+        F.sum("n_payments").alias("n_payments"),
+        F.sum("amount_minor_sum").alias("amount_minor_sum")).select(
+        "merchant_id", "currency", "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "n_payments", "amount_minor_sum")
 
 
 def stream_capture_join(spark: SparkSession, base: str, lateness: str = "8 days"
@@ -333,94 +369,66 @@ def account_payment_sessions(spark: SparkSession, base: str) -> DataFrame:
     return s.select("account_id", "session_start", "session_end", "n_payments", "n_merchants")
 
 
-LIFECYCLE_STATE = ("rx long, approved boolean, event_time long, emitted boolean, "
-                   "ids array<long>, kinds array<string>, amounts array<long>, "
-                   "times array<long>")
 LIFECYCLE_OUT = ("payment_id long, state string, n_lines long, captured_minor long, "
                  "refunded_minor long, last_event_at timestamp_ntz, live boolean")
 
 
-def _lifecycle_update(key, batches: Iterator[pd.DataFrame], state: GroupState
-                      ) -> Iterator[pd.DataFrame]:
-    """Fold deliveries and settlement lines of one payment into its lifecycle state.
-
-    The payment is judged by its earliest delivery (smallest received_at),
-    whatever order deliveries arrive in: it is reported only when that
-    delivery is valid and approved.  Lines are kept once per settlement_id
-    and sums are recomputed from them, so redeliveries and arrival order do
-    not change the result.  If an earlier, failing delivery turns up after
-    the payment was reported, a row with ``live`` false withdraws it.
-    """
-    if state.exists:
-        rx, approved, et, emitted, ids, kinds, amounts, times = state.get
-        lines = {i: (k, a, t) for i, k, a, t in zip(ids or [], kinds or [], amounts or [],
-                                                    times or [])}
-    else:
-        rx, approved, et, emitted, lines = None, False, None, False, {}
-    for pdf in batches:
-        pay = pdf[pdf["is_payment"]]
-        if len(pay):
-            first = pay.sort_values("rx", kind="stable").iloc[0]
-            if rx is None or int(first["rx"]) < rx:
-                rx, et = int(first["rx"]), int(first["t"])
-                approved = bool(first["approved"])
-        for r in pdf[~pdf["is_payment"]].itertuples(index=False):
-            lines.setdefault(int(r.settlement_id), (r.kind, int(r.amount_minor), int(r.t)))
-    ids = sorted(lines)
-    was_emitted = emitted
-    emitted = emitted or approved
-    state.update((rx, approved, et, emitted, ids, [lines[i][0] for i in ids],
-                  [lines[i][1] for i in ids], [lines[i][2] for i in ids]))
-    if not approved:
-        if was_emitted:
-            yield pd.DataFrame({"payment_id": [key[0]], "state": [None], "n_lines": [0],
-                                "captured_minor": [0], "refunded_minor": [0],
-                                "last_event_at": [pd.NaT], "live": [False]})
-        return
-    captured = sum(a for k, a, _ in lines.values() if k == "capture")
-    refunded = sum(a for k, a, _ in lines.values() if k == "refund")
-    charged = any(k == "chargeback" for k, _, _ in lines.values())
-    if charged:
-        st = "charged_back"
-    elif captured > 0 and refunded >= captured:
-        st = "refunded"
-    elif refunded > 0:
-        st = "partially_refunded"
-    elif captured > 0:
-        st = "captured"
-    else:
-        st = "authorized"
-    last = max([et] + [t for _, _, t in lines.values()])
-    yield pd.DataFrame({"payment_id": [key[0]], "state": [st], "n_lines": [len(lines)],
-                        "captured_minor": [captured], "refunded_minor": [refunded],
-                        "last_event_at": [pd.Timestamp(last, unit="us")], "live": [True]})
+def lifecycle_state(captured: F.Column, refunded: F.Column, charged: F.Column) -> F.Column:
+    """Lifecycle state from line totals: the first rule that holds wins."""
+    return (F.when(charged, "charged_back")
+            .when((captured > 0) & (refunded >= captured), "refunded")
+            .when(refunded > 0, "partially_refunded")
+            .when(captured > 0, "captured")
+            .otherwise("authorized"))
 
 
 def payment_lifecycle_state(spark: SparkSession, base: str) -> DataFrame:
     """Each approved payment's lifecycle state from the payment and settlement streams.
 
-    Both feeds are unioned into one keyed stream; per-payment state in the
-    checkpoint holds the earliest delivery's verdict, the authorisation time
-    and the settlement lines, and every change of state is written to the
-    change log.
+    Deliveries and settlement lines (repeated lines dropped by settlement_id
+    in keyed state) are unioned into one stream and aggregated per
+    payment_id in the JVM state store.  The payment is judged by its
+    earliest delivery (``min_by`` on received_at), and line totals are
+    sums, so arrival order does not matter.  Every micro-batch writes the
+    payments whose state changed to the change log; ``live`` is false while
+    no approved earliest delivery is known, which also withdraws a payment
+    if an earlier, failing delivery turns up late.
     """
-    from sparkfold.functions.time import epoch_micros
     out, ck = job_paths(spark, base, "payment_lifecycle")
     raw = read_stream(spark, base, "payments").select(
         *[c.split()[0] for c in RAW_DDL.split(", ")])
+    nul = F.lit(None)
     pay = _normalised(raw, spark, base).select(
-        "payment_id", F.lit(True).alias("is_payment"), epoch_micros("event_time").alias("t"),
-        epoch_micros("received_at").alias("rx"),
-        (F.col("_ok") & (F.col("status") == "approved")).alias("approved"),
-        F.lit(None).cast("bigint").alias("settlement_id"), F.lit(None).cast("string").alias(
-            "kind"), F.lit(None).cast("bigint").alias("amount_minor"))
-    lines = read_stream(spark, base, "settlements").select(
-        "payment_id", F.lit(False).alias("is_payment"), epoch_micros("settled_at").alias("t"),
-        F.lit(None).cast("bigint").alias("rx"), F.lit(None).cast("boolean").alias("approved"),
-        "settlement_id", "kind", "amount_minor")
-    states = pay.unionByName(lines).groupBy("payment_id").applyInPandasWithState(
-        _lifecycle_update, LIFECYCLE_OUT, LIFECYCLE_STATE, "Update",
-        GroupStateTimeout.NoTimeout)
+        "payment_id", "received_at",
+        F.struct((F.col("_ok") & (F.col("status") == "approved")).alias("approved"),
+                 F.col("event_time").alias("event_time")).alias("verdict"),
+        nul.cast("string").alias("kind"), nul.cast("bigint").alias("amount_minor"),
+        nul.cast("timestamp_ntz").alias("settled_at"))
+    lines = (read_stream(spark, base, "settlements").dropDuplicates(["settlement_id"])
+             .select("payment_id", nul.cast("timestamp_ntz").alias("received_at"),
+                     nul.cast("struct<approved:boolean,event_time:timestamp_ntz>").alias(
+                         "verdict"),
+                     "kind", "amount_minor", "settled_at"))
+
+    def kind_sum(kind: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("amount_minor"))),
+                          F.lit(0)).cast("bigint")
+
+    agg = pay.unionByName(lines).groupBy("payment_id").agg(
+        F.min_by("verdict", F.col("received_at")).alias("v"),
+        F.count("kind").alias("n_lines"),
+        kind_sum("capture").alias("captured_minor"),
+        kind_sum("refund").alias("refunded_minor"),
+        F.max(F.col("kind") == "chargeback").alias("_cb"),
+        F.max("settled_at").alias("_last_line"))
+    live = F.coalesce(F.col("v.approved"), F.lit(False))
+    states = agg.select(
+        "payment_id",
+        lifecycle_state(F.col("captured_minor"), F.col("refunded_minor"),
+                        F.coalesce(F.col("_cb"), F.lit(False))).alias("state"),
+        "n_lines", "captured_minor", "refunded_minor",
+        F.greatest(F.col("v.event_time"), F.col("_last_line")).alias("last_event_at"),
+        live.alias("live"))
     run_changelog(states, out, ck)
     return latest_by_key(spark, out, ["payment_id"], LIFECYCLE_OUT).where(
         F.col("live")).select(

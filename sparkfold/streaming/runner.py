@@ -86,3 +86,26 @@ def read_output(spark: SparkSession, out: str, schema_ddl: str) -> DataFrame:
 def as_event_time(col: str) -> F.Column:
     """timestamp_ntz to TIMESTAMP for watermarking (the session zone is UTC)."""
     return F.col(col).cast("timestamp")
+
+
+def run_batches(df: DataFrame, out: str, checkpoint: str, transform, mode: str = "update"
+                ) -> None:
+    """Run a stream whose micro-batches are reshaped by ``transform`` before landing.
+
+    ``transform(batch)`` is an ordinary batch plan over one micro-batch (it
+    may aggregate, join or validate it); its result is written under the
+    batch id, replacing that folder if the batch is replayed.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        transform(batch).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+    q = (df.writeStream.outputMode(mode).foreachBatch(write)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def read_log(spark: SparkSession, out: str, schema_ddl: str) -> DataFrame:
+    """All rows written by :func:`run_batches` or :func:`run_changelog`, with ``batch``."""
+    try:
+        return spark.read.option("basePath", out).parquet(os.path.join(out, "batch=*"))
+    except Exception:
+        return spark.createDataFrame([], schema_ddl + ", batch int")
