@@ -8,6 +8,7 @@ already processed is not read again, so nothing is counted twice.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -202,11 +203,12 @@ def _normalised(p: DataFrame, spark: SparkSession, base: str) -> DataFrame:
     """Codes normalised as in batch ingestion, with ``_ok``: the row passes validation."""
     cur = broadcast_if_small(known_currencies(spark, base), SMALL_TABLE_ROWS).withColumn(
         "_known", F.lit(True))
-    norm = p.select(
-        *[c for c in p.columns if c not in ("currency", "status", "channel")],
-        F.upper(_clean_code("currency")).alias("currency"),
-        F.lower(_clean_code("status")).alias("status"),
-        F.lower(_clean_code("channel")).alias("channel"))
+    codes = [F.upper(_clean_code("currency")).alias("currency"),
+             F.lower(_clean_code("status")).alias("status")]
+    if "channel" in p.columns:
+        codes.append(F.lower(_clean_code("channel")).alias("channel"))
+    norm = p.select(*[c for c in p.columns if c not in ("currency", "status", "channel")],
+                    *codes)
     j = norm.join(cur, on="currency", how="left")
     ok = (F.col("amount_minor").isNotNull() & (F.col("amount_minor") > 0)
           & F.col("_known").isNotNull() & F.col("status").isin(*VALID_STATUSES))
@@ -234,37 +236,19 @@ def first_delivery_stream(p: DataFrame) -> DataFrame:
         "payment_id", *[F.col(f"_d.{c}").alias(c) for c in rest])
 
 
-def _validated_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Payment stream collapsed to first deliveries, then normalised and validated.
-
-    As in batch ingestion, a payment is judged by its earliest delivery only.
-    The collapse keeps one flag per payment in keyed state (append mode), so
-    a join can follow it.
-    """
-    p = read_stream(spark, base, "payments").select(*[c.split()[0] for c in
-                                                      RAW_DDL.split(", ")])
-    first = p.groupBy("payment_id").applyInPandasWithState(
-        _first_delivery, RAW_DDL, "seen boolean", "Append", GroupStateTimeout.NoTimeout)
-    v = _normalised(first, spark, base)
-    return v.where(F.col("_ok")).drop("_ok")
-
-
 DEDUP_OUT = ("payment_id long, event_time timestamp_ntz, received_at timestamp_ntz, "
              "account_id long, merchant_id long, amount_minor long, currency string, "
              "status string")
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState
-                    ) -> Iterator[pd.DataFrame]:
-    """Emit a payment's earliest delivery the first time the payment is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    row = pdf.sort_values("received_at", kind="stable").head(1)
-    state.update((True,))
-    yield row
+def _run_payment_dedup(spark: SparkSession, base: str) -> str:
+    """Run the payment dedup stream to the end of its input; return its output folder."""
+    out, ck = job_paths(spark, base, "payment_dedup")
+    p = read_stream(spark, base, "payments").select(
+        "payment_id", "event_time", "received_at", "account_id", "merchant_id",
+        "amount_minor", "currency", "status")
+    run_changelog(first_delivery_stream(p), out, ck)
+    return out
 
 
 def stream_payment_dedup(spark: SparkSession, base: str) -> DataFrame:
@@ -275,15 +259,23 @@ def stream_payment_dedup(spark: SparkSession, base: str) -> DataFrame:
     payments land under its batch id, so a restart neither re-emits nor
     loses rows.
     """
-    out, ck = job_paths(spark, base, "payment_dedup")
-    p = read_stream(spark, base, "payments").select(
-        "payment_id", "event_time", "received_at", "account_id", "merchant_id",
-        "amount_minor", "currency", "status")
-    run_changelog(first_delivery_stream(p), out, ck)
+    out = _run_payment_dedup(spark, base)
     return read_log(spark, out, DEDUP_OUT).select(*[c.split()[0] for c in
                                                     DEDUP_OUT.split(", ")])
 
 
+def first_payments_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The deduplicated payments (one row per payment) as a stream for downstream jobs.
+
+    Brings the dedup job up to date, then reads its append-only output
+    folders as a file stream, so a downstream join sees each payment once,
+    judged by its earliest delivery.
+    """
+    out = _run_payment_dedup(spark, base)
+    return (spark.readStream.schema(DEDUP_OUT).option("maxFilesPerTrigger", 64)
+            .parquet(os.path.join(out, "batch=*")))
+
+
 HOURLY_KEYS = ["merchant_id", "currency", "window_start"]
 HOURLY_OUT = ("merchant_id long, currency string, window_start timestamp_ntz, "
               "window_end timestamp_ntz, n_payments long, amount_minor_sum long")
@@ -330,7 +322,8 @@ def stream_capture_join(spark: SparkSession, base: str, lateness: str = "8 days"
     the seven-day window plus the allowed lateness.
     """
     out, ck = job_paths(spark, base, "capture_join")
-    pay = (_validated_stream(spark, base).where(F.col("status") == "approved")
+    first = _normalised(first_payments_stream(spark, base), spark, base)
+    pay = (first.where(F.col("_ok") & (F.col("status") == "approved"))
            .select(F.col("payment_id").alias("p_id"), "event_time", "amount_minor",
                    as_event_time("event_time").alias("p_time"))
            .withWatermark("p_time", lateness))
