@@ -64,3 +64,19 @@ def partitioned_scan(spark: SparkSession, base: str, year: int = 1997) -> DataFr
      .write.mode("overwrite").partitionBy("o_year").parquet(path))
     back = spark.read.schema(SCHEMAS["orders"] + ", o_year int").parquet(path)
     return back.where(F.col("o_year") == year)
+
+
+# Reference SQL (DuckDB dialect) stating what each query above returns; the
+# tests run it over the same tables and compare.
+
+FILE_ROUNDTRIP_SQL = """
+SELECT f.format, o.o_orderkey, o.o_custkey, o.o_orderstatus, o.o_totalprice, o.o_orderdate,
+       o.o_orderpriority
+FROM orders o CROSS JOIN (VALUES ('parquet'), ('orc'), ('csv'), ('json')) f(format)
+"""
+
+PARTITIONED_SCAN_SQL = """
+SELECT o_orderkey, o_custkey, o_orderstatus, o_totalprice, o_orderdate, o_orderpriority,
+       CAST(year(o_orderdate) AS INTEGER) AS o_year
+FROM orders WHERE year(o_orderdate) = 1997
+"""
