@@ -389,12 +389,32 @@ def approx_distinct_accounts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate median, p90 and p99 of approved amounts per currency (mergeable sketches)."""
+    """Median, p90 and p99 of approved amounts per currency, each an amount of the group.
+
+    Amounts are first counted per (currency, amount), so the work after the
+    map-side combine is bounded by distinct amounts, not payments.  A
+    running count over each currency's distinct amounts gives every value
+    its rank range; the estimate for q is the value holding the rank nearest
+    q * n, which also keeps the error within 0.01 * n for small groups
+    (the next-rank rule of a sketch can miss by almost one rank).
+    """
     p = clean_payments_frame(spark, base).where(F.col("status") == "approved")
-    q = F.percentile_approx("amount_minor", [0.5, 0.9, 0.99], 10000)
-    return p.groupBy("currency").agg(F.count(F.lit(1)).alias("n_payments"), q.alias("_q")).select(
-        "currency", "n_payments", F.col("_q")[0].cast("bigint").alias("p50"),
-        F.col("_q")[1].cast("bigint").alias("p90"), F.col("_q")[2].cast("bigint").alias("p99"))
+    freq = p.groupBy("currency", "amount_minor").agg(F.count(F.lit(1)).alias("w"))
+    by_cur = Window.partitionBy("currency")
+    running = by_cur.orderBy("amount_minor").rowsBetween(Window.unboundedPreceding,
+                                                         Window.currentRow)
+    ranked = freq.select("currency", "amount_minor", "w",
+                         F.sum("w").over(running).alias("cum"),
+                         F.sum("w").over(by_cur).alias("n"))
+
+    def at(q: float) -> Column:
+        target = F.greatest(F.lit(1), F.least(F.col("n"), F.round(F.col("n") * q)))
+        hit = (F.col("cum") >= target) & (F.col("cum") - F.col("w") < target)
+        return F.min(F.when(hit, F.col("amount_minor"))).cast("bigint")
+
+    return ranked.groupBy("currency").agg(
+        F.first("n").alias("n_payments"), at(0.5).alias("p50"), at(0.9).alias("p90"),
+        at(0.99).alias("p99"))
 
 
 # ---------------------------------------------------------------- quotes

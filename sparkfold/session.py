@@ -35,13 +35,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that materialise intermediate tables, cut lineage or keep streaming
     state write under this folder so that work survives the loss of an
-    executor.  It must be set by whoever runs the session.
+    executor.  It must be set by whoever runs the session (a session whose
+    checkpoint folder was set with ``SparkContext.setCheckpointDir`` is
+    accepted too).
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
+        if not path:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        return path
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
 
 

@@ -30,7 +30,7 @@ def spark():
     # Tests run without a cluster: give them a scratch checkpoint folder
     # only when the session names none.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ck-", dir="/tmp"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ck-", dir="/tmp"))
     yield session
     session.stop()
 
