@@ -160,7 +160,10 @@ def test_approx_amount_quantiles_rank_bound(spark, base):
             hi = int(np.searchsorted(vals, est, "right"))
             assert lo <= hi, "estimate must be a value of the group"
             best = min(abs(rank - q * n) for rank in (lo, hi, min(max(round(q * n), lo), hi)))
-            assert best <= 0.01 * n + 1e-9  # the bound itself is inclusive
+            # Below 50 payments no integer rank may lie within 0.01 * n of
+            # q * n; then the estimate must hold the nearest achievable rank.
+            achievable = abs(min(max(round(q * n), 1), n) - q * n)
+            assert best <= max(0.01 * n, achievable) + 1e-9
 
 
 @pytest.mark.parametrize("base", [SMALL, ODD], ids=["small", "odd"])
