@@ -55,23 +55,33 @@ def known_currencies(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "fx_rates").select("currency").distinct()
 
 
-def validated_payments(spark: SparkSession, base: str, payments: DataFrame | None = None
-                       ) -> DataFrame:
+# Columns the collapse and validation need, whatever a caller keeps.
+VALIDATION_COLS = ["payment_id", "event_time", "received_at", "amount_minor", "currency",
+                   "status"]
+
+
+def validated_payments(spark: SparkSession, base: str, payments: DataFrame | None = None,
+                       columns: list[str] | None = None) -> DataFrame:
     """Collapsed, normalised payments with ``reason``: the first validation rule broken, or null.
 
     Raw amount, currency and status are kept as ``raw_*`` for the quarantine.
+    ``columns`` names the other payment columns a caller needs; the feed is
+    projected to those before the collapse, so the scan never reads wide
+    columns (the JSON payload) that the caller drops.  By default all are kept.
     """
     raw = payments if payments is not None else read_table(spark, base, "payments")
+    if columns is not None:
+        raw = raw.select(*[c for c in RAW_COLS if c in {*VALIDATION_COLS, *columns}])
     p = first_deliveries(raw)
     cur = broadcast_if_small(known_currencies(spark, base), SMALL_TABLE_ROWS).withColumn(
         "_known", F.lit(True))
+    codes = [F.upper(_clean_code("currency")).alias("currency"),
+             F.lower(_clean_code("status")).alias("status")]
+    if "channel" in p.columns:
+        codes.append(F.lower(_clean_code("channel")).alias("channel"))
     norm = p.select(
-        *[c for c in RAW_COLS if c not in ("currency", "status", "channel")],
-        F.col("currency").alias("raw_currency"), F.col("status").alias("raw_status"),
-        F.upper(_clean_code("currency")).alias("currency"),
-        F.lower(_clean_code("status")).alias("status"),
-        F.lower(_clean_code("channel")).alias("channel"),
-    )
+        *[c for c in p.columns if c not in ("currency", "status", "channel")],
+        F.col("currency").alias("raw_currency"), F.col("status").alias("raw_status"), *codes)
     j = norm.join(cur, on="currency", how="left")
     reason = (F.when(F.col("amount_minor").isNull(), "missing_amount")
               .when(F.col("amount_minor") <= 0, "bad_amount")
@@ -81,9 +91,15 @@ def validated_payments(spark: SparkSession, base: str, payments: DataFrame | Non
         "_known")
 
 
-def clean_payments_frame(spark: SparkSession, base: str) -> DataFrame:
-    """Lazy clean payments (one valid row per payment_id), for downstream queries."""
-    return validated_payments(spark, base).where(F.col("reason").isNull()).select(*CLEAN_COLS)
+def clean_payments_frame(spark: SparkSession, base: str, columns: list[str] | None = None
+                         ) -> DataFrame:
+    """Lazy clean payments (one valid row per payment_id), for downstream queries.
+
+    With ``columns``, only those payment columns (plus the key, times, amount,
+    currency, status and event_date) are read and returned.
+    """
+    v = validated_payments(spark, base, columns=columns).where(F.col("reason").isNull())
+    return v.select(*[c for c in CLEAN_COLS if c in v.columns])
 
 
 def rejected_payments_frame(spark: SparkSession, base: str) -> DataFrame:
@@ -215,7 +231,8 @@ def with_rate_at(spark: SparkSession, base: str, df: DataFrame, currency: str, t
 
 def payments_usd_frame(spark: SparkSession, base: str, clean: DataFrame | None = None
                        ) -> DataFrame:
-    clean = clean if clean is not None else clean_payments_frame(spark, base)
+    clean = clean if clean is not None else clean_payments_frame(
+        spark, base, columns=["channel", "merchant_id"])
     p = clean.select("payment_id", "event_time", "currency", "amount_minor", "status", "channel",
                      "merchant_id")
     j = with_rate_at(spark, base, p, "currency", "event_time")
@@ -303,7 +320,8 @@ def merchant_chargeback_rates(spark: SparkSession, base: str) -> DataFrame:
 
 def settlement_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Classify each approved payment and each settled payment_id by how it settled."""
-    approved = clean_payments_frame(spark, base).where(F.col("status") == "approved").select(
+    approved = clean_payments_frame(spark, base, columns=[]).where(
+        F.col("status") == "approved").select(
         "payment_id", F.col("amount_minor").alias("authorized_minor"))
     s = settlements_clean_frame(spark, base)
 
@@ -352,7 +370,7 @@ def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def payload_fields(spark: SparkSession, base: str) -> DataFrame:
     """Typed device and risk fields from each clean payment's JSON payload."""
-    p = clean_payments_frame(spark, base).select("payment_id", "payload")
+    p = clean_payments_frame(spark, base, columns=["payload"]).select("payment_id", "payload")
     v = parse_object("payload")
     return p.withColumn("_v", v).select(
         "payment_id",
@@ -367,7 +385,8 @@ def payload_fields(spark: SparkSession, base: str) -> DataFrame:
 
 def tag_counts(spark: SparkSession, base: str) -> DataFrame:
     """Payments and distinct merchants per trimmed, non-empty tag of clean payments."""
-    p = clean_payments_frame(spark, base).select("payment_id", "merchant_id", "tags")
+    p = clean_payments_frame(spark, base, columns=["merchant_id", "tags"]).select(
+        "payment_id", "merchant_id", "tags")
     tags = p.select("payment_id", "merchant_id",
                     F.explode(F.array_distinct(F.filter(
                         F.transform("tags", lambda t: F.trim(t, F.lit(" \t\n\r"))),
@@ -398,7 +417,7 @@ def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
     q * n, which also keeps the error within 0.01 * n for small groups
     (the next-rank rule of a sketch can miss by almost one rank).
     """
-    p = clean_payments_frame(spark, base).where(F.col("status") == "approved")
+    p = clean_payments_frame(spark, base, columns=[]).where(F.col("status") == "approved")
     freq = p.groupBy("currency", "amount_minor").agg(F.count(F.lit(1)).alias("w"))
     by_cur = Window.partitionBy("currency")
     running = by_cur.orderBy("amount_minor").rowsBetween(Window.unboundedPreceding,
