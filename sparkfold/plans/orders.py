@@ -8,7 +8,7 @@ query needs are selected before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfold.functions.time import year_range
@@ -194,34 +194,81 @@ def orders_rank_per_customer(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _day_block(col: str) -> Column:
+    """Day number of a timestamp, null dates as the lowest block (they sort first)."""
+    return F.coalesce(F.unix_date(F.to_date(col)), F.lit(-(2 ** 31)))
+
+
 def orders_prev_next(spark: SparkSession, base: str) -> DataFrame:
-    """Previous and next order of the same customer and days since the previous one."""
+    """Previous and next order of the same customer and days since the previous one.
+
+    Two-level, so a customer with a very large share of the orders is still
+    spread over many tasks: lag and lead run inside (customer, order day)
+    partitions; each day's first and last order are then linked to the
+    neighbouring days by a window over one row per customer and day, and
+    fill in where the order is the first or last of its day.
+    """
     o = (read_table(spark, base, "orders")
          .where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
-         .select("o_orderkey", "o_custkey", "o_orderdate"))
-    w = Window.partitionBy("o_custkey").orderBy("o_orderdate", "o_orderkey")
-    prev_date = F.lag("o_orderdate").over(w)
-    return o.select(
+         .select("o_orderkey", "o_custkey", "o_orderdate")
+         .withColumn("_blk", _day_block("o_orderdate")))
+    w = Window.partitionBy("o_custkey", "_blk").orderBy("o_orderdate", "o_orderkey")
+    local = o.select(
+        "o_orderkey", "o_custkey", "o_orderdate", "_blk",
+        F.lag(F.struct("o_orderkey", "o_orderdate")).over(w).alias("_prev"),
+        F.lead("o_orderkey").over(w).alias("_next"))
+    order_pos = F.struct("o_orderdate", "o_orderkey")
+    ends = o.groupBy("o_custkey", "_blk").agg(
+        F.min_by("o_orderkey", order_pos).alias("_first"),
+        F.max_by(F.struct("o_orderkey", "o_orderdate"), order_pos).alias("_last"))
+    wb = Window.partitionBy("o_custkey").orderBy("_blk")
+    links = ends.select("o_custkey", "_blk", F.lag("_last").over(wb).alias("_prev_day"),
+                        F.lead("_first").over(wb).alias("_next_day"))
+    j = local.join(links, ["o_custkey", "_blk"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_day"))
+    return j.select(
         "o_orderkey", "o_custkey", "o_orderdate",
-        F.lag("o_orderkey").over(w).alias("prev_orderkey"),
-        prev_date.alias("prev_orderdate"),
-        F.lead("o_orderkey").over(w).alias("next_orderkey"),
-        F.datediff(F.to_date("o_orderdate"), F.to_date(prev_date)).alias("days_since_prev"),
+        prev["o_orderkey"].alias("prev_orderkey"),
+        prev["o_orderdate"].alias("prev_orderdate"),
+        F.coalesce(F.col("_next"), F.col("_next_day")).alias("next_orderkey"),
+        F.datediff(F.to_date("o_orderdate"), F.to_date(prev["o_orderdate"])).alias(
+            "days_since_prev"),
     )
 
 
 def customer_running_total(spark: SparkSession, base: str) -> DataFrame:
-    """Running total of each customer's order value in order-date order, row by row."""
+    """Running total of each customer's order value in order-date order, row by row.
+
+    Two-level prefix sum, so a customer with a very large share of the
+    orders is spread over many tasks: running sums and row numbers inside
+    (customer, order day) partitions, plus per-day offsets (orders and value
+    of all earlier days) from a window over one row per customer and day.
+    Null prices are skipped as in a plain running sum; the total is null
+    until the first non-null price.
+    """
     o = (read_table(spark, base, "orders").where(F.col("o_custkey").isNotNull())
-         .select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice"))
-    w = Window.partitionBy("o_custkey").orderBy(F.col("o_orderdate").asc_nulls_first(),
-                                                F.col("o_orderkey").asc())
+         .select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
+         .withColumn("_blk", _day_block("o_orderdate")))
+    w = Window.partitionBy("o_custkey", "_blk").orderBy(F.col("o_orderdate").asc_nulls_first(),
+                                                        F.col("o_orderkey").asc())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return o.select(
-        "o_orderkey", "o_custkey",
-        F.row_number().over(w).alias("order_seq"),
-        F.sum("o_totalprice").over(running).alias("running_total"),
-    )
+    local = o.select("o_orderkey", "o_custkey", "_blk",
+                     F.row_number().over(w).alias("_rn"),
+                     F.sum("o_totalprice").over(running).alias("_sum"))
+    days = o.groupBy("o_custkey", "_blk").agg(F.count(F.lit(1)).alias("_n"),
+                                              F.sum("o_totalprice").alias("_s"))
+    before = Window.partitionBy("o_custkey").orderBy("_blk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = days.select("o_custkey", "_blk",
+                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+                          F.sum("_s").over(before).alias("_off_s"))
+    j = local.join(offsets, ["o_custkey", "_blk"])
+    total = (F.when(F.col("_off_s").isNull(), F.col("_sum"))
+             .when(F.col("_sum").isNull(), F.col("_off_s"))
+             .otherwise(F.col("_off_s") + F.col("_sum")))
+    return j.select("o_orderkey", "o_custkey",
+                    (F.col("_off_n") + F.col("_rn")).cast("int").alias("order_seq"),
+                    total.alias("running_total"))
 
 
 def top_orders(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
