@@ -111,16 +111,44 @@ def event_props(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gap_sessions(df: DataFrame, key: str, time_col: str, gap_minutes: int, *aggs) -> DataFrame:
-    """Group rows of each key into inactivity-gap sessions with Spark's ``session_window``.
+    """Group rows of each key into inactivity-gap sessions.
 
     A row joins the open session when it comes less than ``gap_minutes``
-    after the previous row; the session ends ``gap_minutes`` after its last
-    row.  Returns key, session_start, session_end and the given aggregates.
+    after the previous row of its key; the session ends ``gap_minutes``
+    after its last row.  Returns key, session_start, session_end and the
+    given aggregates (any aggregate expressions over the session's rows).
+
+    Two-level, so a key holding a large share of the rows is spread over
+    many tasks: previous-row gaps are found inside (key, hour) partitions,
+    the first row of each hour looking back to the previous active hour
+    through a window over one row per key and hour; session numbers are a
+    running count of session starts, again per (key, hour) plus per-hour
+    offsets.  The final grouping by (key, session) is an ordinary,
+    map-side combined aggregation.
     """
-    sw = F.session_window(F.col(time_col), f"{gap_minutes} minutes")
-    out = df.groupBy(key, sw.alias("_sw")).agg(*aggs)
-    return (out.withColumn("session_start", F.col("_sw.start").cast("timestamp_ntz"))
-            .withColumn("session_end", F.col("_sw.end").cast("timestamp_ntz")).drop("_sw"))
+    t = F.col(time_col)
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    d = df.withColumn("_blk", F.floor(epoch_micros(time_col) / F.lit(3_600_000_000)))
+    w = Window.partitionBy(key, "_blk").orderBy(time_col)
+    by_key = Window.partitionBy(key).orderBy("_blk")
+    last_before = d.groupBy(key, "_blk").agg(F.max(time_col).alias("_last")).select(
+        key, "_blk", F.lag("_last").over(by_key).alias("_prev_blk"))
+    prev = F.coalesce(F.lag(time_col).over(w), F.col("_prev_blk"))
+    flagged = d.join(last_before, [key, "_blk"]).withColumn(
+        "_start", F.when(prev.isNull() | (t >= prev + gap), 1).otherwise(0))
+    # A range frame counts rows sharing a timestamp together, so tied rows
+    # get one session number whichever of them carries the start flag.
+    flagged = flagged.withColumn(
+        "_local", F.sum("_start").over(w.rangeBetween(Window.unboundedPreceding,
+                                                      Window.currentRow)))
+    starts = flagged.groupBy(key, "_blk").agg(F.sum("_start").alias("_n")).select(
+        key, "_blk", F.coalesce(F.sum("_n").over(by_key.rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    numbered = flagged.join(starts, [key, "_blk"]).withColumn(
+        "_sid", F.col("_offset") + F.col("_local"))
+    out = numbered.groupBy(key, "_sid").agg(
+        F.min(time_col).alias("session_start"), F.max(time_col).alias("_end"), *aggs)
+    return out.withColumn("session_end", F.col("_end") + gap).drop("_sid", "_end")
 
 
 def user_sessions(spark: SparkSession, base: str) -> DataFrame:
