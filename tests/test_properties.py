@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sparkfold.plans import accounts, events, graph, payments, pyfuncs, vectors
 from sparkfold.streaming import jobs
@@ -228,3 +229,48 @@ def test_events_dedup_keeps_earliest_ts(spark, base):
     assert_same_rows([(r.event_id, r.ts) for r in rows], expected)
     batch = events.events_dedup(spark, base).select("event_id", "ts").collect()
     assert_same_rows(batch, expected)
+
+
+def _brute_sessions(rows, gap):
+    out = []
+    by_user: dict = {}
+    for u, t, kind in rows:
+        by_user.setdefault(u, []).append((t, kind))
+    for u, evs in by_user.items():
+        evs.sort()
+        cur = None
+        for t, kind in evs:
+            if cur is None or t >= cur[2] + gap:
+                if cur:
+                    out.append(cur)
+                cur = [u, t, t, 0, 0]
+            cur[2] = t
+            cur[3] += 1
+            cur[4] += kind == "purchase"
+        out.append(cur)
+    return [(u, s, e + gap, n, p) for u, s, e, n, p in out]
+
+
+def test_gap_sessions_equal_brute_force_with_ties_and_hot_key(spark):
+    import datetime as dt
+    rng = np.random.default_rng(11)
+    t0 = dt.datetime(2026, 3, 1, 23, 40)
+    gap = dt.timedelta(minutes=30)
+    # Made-up events: user 1 holds most rows and spans several days.
+    rows = []
+    for i in range(3000):
+        step = dt.timedelta(seconds=int(rng.integers(1, 3000)))
+        t0 = t0 + step
+        rows.append((1, t0, "purchase" if i % 7 == 0 else "view"))
+    base = dt.datetime(2026, 3, 2, 0, 0)
+    rows += [(2, base, "view"), (2, base, "purchase"), (2, base + gap, "view"),   # exact gap
+             (2, base + gap, "view"), (2, base + 2 * gap - dt.timedelta(microseconds=1), "x"),
+             (3, base - dt.timedelta(minutes=10), "view"), (3, base + dt.timedelta(minutes=5),
+                                                             "purchase")]
+    df = spark.createDataFrame(rows, "user_id long, ts timestamp_ntz, event_type string")
+    got = events.gap_sessions(
+        df, "user_id", "ts", 30, F.count(F.lit(1)).alias("n_events"),
+        F.count_if(F.col("event_type") == "purchase").alias("n_purchases")).select(
+        "user_id", "session_start", "session_end", "n_events", "n_purchases").collect()
+    assert_same_rows(got, _brute_sessions(rows, gap))
+
