@@ -179,18 +179,66 @@ def shipping_delay_buckets(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_lines"), F.avg("l_extendedprice").alias("avg_price")))
 
 
+def _price_band(col: str) -> Column:
+    """Monotone band of a price (higher price, higher band; 64 bands per decade).
+
+    NaN sorts above every number and null below, as in a descending order
+    with nulls last; prices at or below zero share the band under the
+    positive ones.
+    """
+    c = F.col(col)
+    return (F.when(c.isNull(), F.lit(-(2 ** 31)))
+            .when(F.isnan(c), F.lit(2 ** 30))
+            .when(c <= 0, F.lit(-(2 ** 30)))
+            .otherwise(F.floor(F.log10(c) * 64).cast("int")))
+
+
+def _ntile(rn: Column, n: Column, buckets: int) -> Column:
+    """``ntile(buckets)`` from a row number and the partition size, as Spark numbers them."""
+    size = F.floor(n / buckets)
+    padded = n % buckets
+    head = (size + 1) * padded
+    return F.when(rn <= head, F.floor((rn - 1) / (size + 1)) + 1).otherwise(
+        padded + F.floor((rn - 1 - head) / size) + 1).cast("int")
+
+
 def orders_rank_per_customer(spark: SparkSession, base: str) -> DataFrame:
-    """Row number, rank, dense rank and quartile of each order within its customer by price."""
-    o = read_table(spark, base, "orders").select("o_orderkey", "o_custkey", "o_totalprice")
-    w = Window.partitionBy("o_custkey").orderBy(F.col("o_totalprice").desc_nulls_last(),
-                                                F.col("o_orderkey").asc())
-    wr = Window.partitionBy("o_custkey").orderBy(F.col("o_totalprice").desc_nulls_last())
-    return o.select(
+    """Row number, rank, dense rank and quartile of each order within its customer by price.
+
+    Two-level, so a customer with a very large share of the orders is spread
+    over many tasks: ranks are computed inside (customer, price band)
+    partitions, bands being disjoint price ranges, and shifted by the rows
+    and distinct prices of the higher bands, taken from a window over one
+    row per customer and band.
+    """
+    o = (read_table(spark, base, "orders").select("o_orderkey", "o_custkey", "o_totalprice")
+         .withColumn("_band", _price_band("o_totalprice")))
+    price = F.col("o_totalprice").desc_nulls_last()
+    w = Window.partitionBy("o_custkey", "_band").orderBy(price, F.col("o_orderkey").asc())
+    wr = Window.partitionBy("o_custkey", "_band").orderBy(price)
+    local = o.select("o_orderkey", "o_custkey", "o_totalprice", "_band",
+                     F.row_number().over(w).alias("_rn"), F.rank().over(wr).alias("_rk"),
+                     F.dense_rank().over(wr).alias("_dr"))
+    bands = local.groupBy("o_custkey", "_band").agg(F.count(F.lit(1)).alias("_n"),
+                                                    F.max("_dr").alias("_d"))
+    higher = Window.partitionBy("o_custkey").orderBy(F.col("_band").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("o_custkey")
+    offsets = bands.select(
+        F.col("o_custkey").alias("_ck"), F.col("_band").alias("_bk"),
+        F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_off_n"),
+        F.coalesce(F.sum("_d").over(higher), F.lit(0)).alias("_off_d"),
+        F.sum("_n").over(whole).alias("_total"))
+    # Null customers form one group of their own, so the keys match null-safely.
+    j = local.join(offsets, F.col("o_custkey").eqNullSafe(F.col("_ck"))
+                   & (F.col("_band") == F.col("_bk")))
+    rn = F.col("_off_n") + F.col("_rn")
+    return j.select(
         "o_orderkey", "o_custkey", "o_totalprice",
-        F.row_number().over(w).alias("rn"),
-        F.rank().over(wr).alias("rnk"),
-        F.dense_rank().over(wr).alias("dense_rnk"),
-        F.ntile(4).over(w).alias("quartile"),
+        rn.cast("int").alias("rn"),
+        (F.col("_off_n") + F.col("_rk")).cast("int").alias("rnk"),
+        (F.col("_off_d") + F.col("_dr")).cast("int").alias("dense_rnk"),
+        _ntile(rn, F.col("_total"), 4).alias("quartile"),
     )
 
 

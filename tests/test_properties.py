@@ -274,3 +274,28 @@ def test_gap_sessions_equal_brute_force_with_ties_and_hot_key(spark):
         "user_id", "session_start", "session_end", "n_events", "n_purchases").collect()
     assert_same_rows(got, _brute_sessions(rows, gap))
 
+
+
+def test_customer_ranking_with_hot_customer_ties_and_odd_prices(spark):
+    from sparkfold.plans import orders
+    rng = np.random.default_rng(5)
+    # Made-up orders: customer 7 holds most rows; prices repeat and include
+    # NaN, null, zero and negative values.
+    prices = list(np.round(rng.lognormal(10, 2, 2000), 2))
+    prices[:40] = [123.45] * 40
+    prices[40:45] = [float("nan"), None, 0.0, -5.0, None]
+    rows = [(i, 7 if i % 10 else int(rng.integers(1, 30)), p) for i, p in enumerate(prices)]
+    rows += [(5000, None, 10.0), (5001, None, 10.0)]
+    base = _fresh_dir()
+    table = pa.table({
+        "o_orderkey": pa.array([r[0] for r in rows], pa.int64()),
+        "o_custkey": pa.array([r[1] for r in rows], pa.int64()),
+        "o_orderstatus": pa.array(["O"] * len(rows)),
+        "o_totalprice": pa.array([r[2] for r in rows], pa.float64()),
+        "o_orderdate": pa.array([None] * len(rows), pa.timestamp("us")),
+        "o_orderpriority": pa.array(["1-URGENT"] * len(rows)),
+    })
+    pq.write_table(table, os.path.join(base, "orders.parquet"))
+    got = orders.orders_rank_per_customer(spark, base).collect()
+    expected = duck(base).execute(orders.ORDERS_RANK_PER_CUSTOMER_SQL).fetchall()
+    assert_same_rows(got, expected)
