@@ -21,17 +21,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.sources.tables import SCHEMAS
+from sparkfold.sources.tables import SCHEMAS, table_path
 from sparkfold.sources.warehouse import table_dir
 
 
 def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1
                 ) -> DataFrame:
-    """Table ``name`` under ``base`` as a file stream with its declared schema."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(base))
+    """Table ``name`` under ``base`` as a file stream with its declared schema.
+
+    A table stored as a folder of Parquet files (a feed that grows by
+    files) is streamed file by file in arrival order, ``files_per_batch``
+    files per micro-batch; a table stored as one file is one micro-batch.
+    """
+    path = table_path(base, name)
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("maxFilesPerTrigger", files_per_batch))
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def job_paths(spark: SparkSession, base: str, job: str) -> tuple[str, str]:

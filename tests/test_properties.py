@@ -15,6 +15,7 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -299,3 +300,40 @@ def test_customer_ranking_with_hot_customer_ties_and_odd_prices(spark):
     got = orders.orders_rank_per_customer(spark, base).collect()
     expected = duck(base).execute(orders.ORDERS_RANK_PER_CUSTOMER_SQL).fetchall()
     assert_same_rows(got, expected)
+
+
+def test_stream_dedup_suppresses_redeliveries_in_later_batches(spark):
+    # Made-up feed in three files (one micro-batch each): the second file
+    # redelivers payments of the first, the third redelivers both.
+    base = _fresh_dir()
+    feed = os.path.join(base, "payments.parquet")
+    os.makedirs(feed)
+    pay = duck(SMALL).execute(
+        "SELECT * FROM payments QUALIFY row_number() OVER (PARTITION BY payment_id "
+        "ORDER BY received_at) = 1 ORDER BY payment_id LIMIT 320").to_arrow_table()
+    first, second, fresh = pay.slice(0, 150), pay.slice(150, 150), pay.slice(300, 20)
+
+    def later(t, minutes):
+        shifted = pc.add(t.column("received_at"),
+                                 pa.scalar(minutes * 60_000_000, pa.duration("us")))
+        return t.set_column(t.schema.get_field_index("received_at"), "received_at",
+                            shifted.cast(pa.timestamp("us")))
+
+    parts = [first, pa.concat_tables([later(first, 5), second]),
+             pa.concat_tables([later(first, 60), later(second, 60)])]
+    for i, part in enumerate(parts):
+        pq.write_table(part, os.path.join(feed, f"part-{i}.parquet"))
+        os.utime(os.path.join(feed, f"part-{i}.parquet"), (1_700_000_000 + i,) * 2)
+    got = jobs.stream_payment_dedup(spark, base).collect()
+    out, _ = jobs.job_paths(spark, base, "payment_dedup")
+    assert len([d for d in os.listdir(out) if d.startswith("batch=")]) == 3
+    cols = ("payment_id", "event_time", "received_at", "account_id", "merchant_id",
+            "amount_minor", "currency", "status")
+    expected = [tuple(r[c] for c in cols) for r in pay.slice(0, 300).to_pylist()]
+    assert_same_rows(got, expected)
+    # A restart after more input: only the new payments are added.
+    pq.write_table(pa.concat_tables([later(first, 90), fresh]),
+                   os.path.join(feed, "part-3.parquet"))
+    os.utime(os.path.join(feed, "part-3.parquet"), (1_700_000_003,) * 2)
+    again = jobs.stream_payment_dedup(spark, base).collect()
+    assert_same_rows(again, [tuple(r[c] for c in cols) for r in pay.to_pylist()])
