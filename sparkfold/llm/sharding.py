@@ -2,33 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfold.llm.ranks import SPREAD, hash_piece, ranked
 from sparkfold.sources import read_table
 
-#: Pieces that a ranking is cut into, so that no task ranks a whole source.
-SPREAD = 4096
-
-
-def _ranked(rows: DataFrame, group: list[str], piece: Column, order: list[str], name: str) -> DataFrame:
-    """Add ``name``, the position from 0 within ``group``, and ``<name>_of``, the group's size.
-
-    ``piece`` (0 to SPREAD - 1) must rise with ``order``.  Rows are counted per
-    piece, the counts are summed up over the pieces, and only the rows of one
-    piece are sorted together.
-    """
-    rows = rows.withColumn("_piece", piece)
-    counts = rows.groupBy(*group, "_piece").agg(F.count("*").alias("_n"))
-    upto = Window.partitionBy(*group).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(*group, "_piece", F.coalesce(F.sum("_n").over(upto), F.lit(0)).alias("_before"),
-                           F.sum("_n").over(Window.partitionBy(*group)).alias(f"{name}_of"))
-    within = Window.partitionBy(*group, "_piece").orderBy(*order)
-    return (rows.join(counts, [*group, "_piece"])
-            .withColumn(name, F.col("_before") + F.row_number().over(within) - 1)
-            .drop("_piece", "_before"))
-
-
 def interleave(docs: DataFrame, shards: int = 8, seed: int = 0, id_col: str = "doc_id",
                source_col: str = "source", text_col: str = "text") -> DataFrame:
     """Give every document a shard and a slot in it.
@@ -49,21 +28,14 @@ def interleave(docs: DataFrame, shards: int = 8, seed: int = 0, id_col: str = "d
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.when(F.col(source_col).isNull(), "").otherwise(F.concat(F.lit("="), F.col(source_col))).alias("_source"),
         F.xxhash64(F.lit(seed), F.col(id_col)).alias("_draw"))
-    # the hash's upper bits rise with the hash
-    piece = F.shiftright("_draw", 52) + F.lit(SPREAD // 2)
-    rows = _ranked(rows, ["_source"], piece, ["_draw", id_col, "text_crc32"], "_rank")
+    rows = ranked(rows, ["_source"], hash_piece(F.col("_draw")), ["_draw", id_col, "text_crc32"], "_rank")
     # (rank + 1/2) / size, in whole numbers as far as the piece goes
     place = F.expr(f"((2 * _rank + 1) * {SPREAD // 2}) div _rank_of")
     rows = rows.withColumn("_place", (F.col("_rank") + 0.5) / F.col("_rank_of")).withColumn("_all", F.lit(0))
-    rows = _ranked(rows, ["_all"], place, ["_place", "_source", "_rank"], "_at")
+    rows = ranked(rows, ["_all"], place, ["_place", "_source", "_rank"], "_at")
     shard = F.expr(f"(_at * {shards}) div _at_of")
-    return rows.select(id_col, "size", "text_crc32", shard.cast("int").alias("shard"),
-                       (F.col("_at") - F.expr(f"(({shard_start(shards)}))")).cast("long").alias("slot"))
-
-
-def shard_start(shards: int) -> str:
-    """SQL for the first position of a row's shard."""
-    return f"(((_at * {shards}) div _at_of) * _at_of + {shards - 1}) div {shards}"
+    start = F.expr(f"(((_at * {shards}) div _at_of) * _at_of + {shards - 1}) div {shards}")
+    return rows.select(id_col, "size", "text_crc32", shard.cast("int").alias("shard"), (F.col("_at") - start).cast("long").alias("slot"))
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:

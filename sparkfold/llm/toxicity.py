@@ -131,7 +131,10 @@ def train(labelled: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
 
     held = sample.where("curve").select("text", "toxic").mapInArrow(means, "mean double, toxic long").toPandas()
     curve = _logistic(held["mean"].to_numpy(), held["toxic"].to_numpy(float)) if held["toxic"].nunique() == 2 else (1.0, 0.0)
-    return ToxicityModel(*table, *curve)
+    # the sample has the classes in equal parts, the corpus has not
+    sizes = {row["toxic"]: row["count"] for row in rows.groupBy(F.col("toxic").cast("int").alias("toxic")).count().collect()}
+    prior = np.log(sizes.get(1, 1) / sizes.get(0, 1))
+    return ToxicityModel(*table, curve[0], curve[1] + prior)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
