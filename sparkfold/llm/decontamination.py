@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.llm.text import Words, mix, slices, words_of
+from sparkfold.llm.text import Words, mix, over_slices, slices, words_of
 from sparkfold.sources import read_table
 
 FEATURES = 1 << 17
@@ -183,49 +183,57 @@ def _candidates(index: LatentIndex, words: Words, cosine: float) -> Iterator[tup
             yield int(doc[some[i]]), int(some[i] - begin[doc[some[i]]]), int(item), float(likeness[i, item])
 
 
-def find_passages(docs: DataFrame, index: LatentIndex, cosine: float = COSINE) -> DataFrame:
-    """(doc_id, item_id, cosine, copied, answered, start, end) for every passage found in a document.
+FOUND = "array<struct<item_id: long, cosine: double, copied: double, answered: double, start: long, end: long>>"
 
-    Windows over each whole text are placed in the latent space.  Where one has
-    a cosine of ``cosine`` or more with a passage, the words around it are
+
+def _compare(index: LatentIndex, words: Words, cosine: float) -> dict[tuple[int, int], tuple]:
+    """Best match of each document and passage that are near enough and agree in order."""
+    h = words.hashes()
+    best: dict[tuple[int, int], tuple] = {}
+    for doc, cell, item, likeness in _candidates(index, words, cosine):
+        passage = index.words[item].tolist()
+        low = max(0, cell * CELL - len(passage) // 2)
+        high = min(int(words.count[doc]), (cell + 3) * CELL + len(passage) // 2)
+        part = h[words.first[doc] + low:words.first[doc] + high].tolist()
+        copied = common_order(passage, part) / len(passage)
+        answer = passage[len(passage) - index.answer[item]:]
+        answered = common_order(answer, part) / max(len(answer), 1)
+        if copied >= COPY or (copied >= REWORDED and answered >= ANSWER):
+            best[doc, item] = max(best.get((doc, item), (0.0,)), (copied, answered, likeness, low, high))
+    return best
+
+
+def passages_in(text: Column, index: LatentIndex, cosine: float = COSINE) -> Column:
+    """The indexed passages that each whole text contains, as an array of FOUND.
+
+    Windows over the text are placed in the latent space.  Where one has a
+    cosine of ``cosine`` or more with a passage, the words around it are
     compared with the passage in order: ``copied`` is the longest common
     subsequence's share of the passage, ``answered`` that of its last sentence.
-    A document counts if ``copied`` is COPY, or REWORDED with ``answered``
+    A passage counts if ``copied`` is COPY, or REWORDED with ``answered``
     ANSWER.  ``start`` and ``end`` bound the best window's surroundings in words.
 
-    Case and ASCII punctuation make no difference.  Null and empty texts have no
-    passages; repeated rows are found each; other columns are not read.
+    Case and ASCII punctuation make no difference.  Null and empty texts
+    contain nothing.
     """
-    held = docs.sparkSession.sparkContext.broadcast(index)
+    held = SparkSession.active().sparkContext.broadcast(index)
+    kind = pa.list_(pa.struct([("item_id", pa.int64()), *((n, pa.float64()) for n in ("cosine", "copied", "answered")), ("start", pa.int64()), ("end", pa.int64())]))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ix = held.value
-        for batch in slices(batches):
-            words = words_of(batch["text"], letters=True)
-            h = words.hashes()
-            best: dict[tuple[int, int], tuple] = {}
-            for doc, cell, item, likeness in _candidates(ix, words, cosine):
-                passage = ix.words[item]
-                low = max(0, cell * CELL - len(passage) // 2)
-                high = min(int(words.count[doc]), (cell + 3) * CELL + len(passage) // 2)
-                part = h[words.first[doc] + low:words.first[doc] + high].tolist()
-                copied = common_order(passage.tolist(), part) / len(passage)
-                answer = passage[len(passage) - ix.answer[item]:].tolist()
-                answered = common_order(answer, part) / max(len(answer), 1)
-                if copied >= COPY or (copied >= REWORDED and answered >= ANSWER):
-                    best[doc, item] = max(best.get((doc, item), (0,)), (copied, answered, likeness, low, high))
-            if best:
-                ids = batch["doc_id"].take(pa.array([d for d, _ in best]))
-                copied, answered, likeness, low, high = zip(*best.values())
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array([ix.items[i] for _, i in best], pa.int64()), *(pa.array(x, pa.float64()) for x in (likeness, copied, answered)),
-                     pa.array(low, pa.int64()), pa.array(high, pa.int64())], ["doc_id", "item_id", "cosine", "copied", "answered", "start", "end"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, item_id long, cosine double, copied double, answered double, start long, end long")
+    def search(texts: pa.Array) -> pa.Array:
+        found: list[list[dict]] = [[] for _ in range(len(texts))]
+        for (doc, item), (copied, answered, likeness, low, high) in _compare(held.value, words_of(texts, letters=True), cosine).items():
+            found[doc].append({"item_id": held.value.items[item], "cosine": likeness, "copied": copied, "answered": answered, "start": low, "end": high})
+        return pa.array(found, kind)
+
+    @F.arrow_udf(FOUND)
+    def passages(texts: pa.Array) -> pa.Array:
+        return over_slices(search, texts)
+
+    return passages(text.cast("string"))
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Documents that contain a passage of the benchmark, with the passage."""
     docs = read_table(spark, base, "documents")
-    return find_passages(docs, build_index(read_table(spark, base, "benchmark"), docs))
+    index = build_index(read_table(spark, base, "benchmark"), docs)
+    return docs.select("doc_id", F.inline(passages_in(F.col("text"), index)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.llm.fmindex import RepeatIndex
-from sparkfold.llm.text import Words, mix, powers, slices, words_of
+from sparkfold.llm.text import Words, mix, over_slices, powers, slices, words_of
 from sparkfold.session import shared_dir
 from sparkfold.sources import read_table
 
@@ -115,20 +115,18 @@ def _search(width: int):
     return run
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        words = words_of(batch["text"])
-        spans = batch["spans"]
-        part = spans.flatten()
-        size = np.asarray(spans.value_lengths().fill_null(0))
-        doc = np.repeat(np.arange(batch.num_rows), size)
+def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Texts without the words in their spans."""
+    def part(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        words, found = words_of(texts), spans.flatten()
+        doc = np.repeat(np.arange(len(texts)), np.asarray(spans.value_lengths().fill_null(0)))
         edge = np.zeros(len(words.start) + 1, np.int64)
-        np.add.at(edge, np.asarray(part.field("low")) + words.first[doc], 1)
-        np.add.at(edge, np.asarray(part.field("high")) + words.first[doc], -1)
+        np.add.at(edge, np.asarray(found.field("low")) + words.first[doc], 1)
+        np.add.at(edge, np.asarray(found.field("high")) + words.first[doc], -1)
         gone = np.cumsum(edge)[:-1] > 0
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["row"], pa.array(words.count), pa.array(np.bincount(words.doc[gone], minlength=batch.num_rows)), joined(words, ~gone)],
-            ["doc_id", "row", "n_words", "n_removed", "kept_text"])
+        return pa.StructArray.from_arrays([pa.array(words.count), pa.array(np.bincount(words.doc[gone], minlength=len(texts))), joined(words, ~gone)],
+                                          ["n_words", "n_removed", "kept_text"])
+    return over_slices(part, texts, spans)
 
 
 def joined(words: Words, keep: np.ndarray) -> pa.Array:
@@ -148,7 +146,7 @@ def joined(words: Words, keep: np.ndarray) -> pa.Array:
 def remove_repeats(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> DataFrame:
     """Remove every word in a window of ``width`` words that a document with a smaller doc_id also has.
 
-    Returns doc_id, row (a hash of id and text), n_words, n_removed and
+    Adds the column ``repeats`` to ``docs``: n_words, n_removed and
     ``kept_text``, the other words joined by one space.
 
     1. In each window the anchor is the ``anchor``-word run with the smallest
@@ -162,7 +160,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) ->
 
     Windows are judged on the texts as given.  A null text has no words.  Rows
     without doc_id are kept whole and remove nothing; rows that share a doc_id
-    don't remove each other's words.  Other columns are not read.
+    don't remove each other's words.
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -180,10 +178,13 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) ->
         _search(width), "anchor long, content long, low int, high int, least long")
     spans = (passages.join(least, ["anchor", "content"]).where("least < doc_id")
              .groupBy("row").agg(F.collect_set(F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("spans")))
-    return texts.join(spans, "row", "left").select("doc_id", "row", "text", "spans").mapInArrow(
-        _remove, "doc_id long, row long, n_words long, n_removed long, kept_text string")
+    rows = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    rows = rows.join(spans.withColumnsRenamed({"row": "_row", "spans": "_spans"}), "_row", "left")
+    without = F.arrow_udf(_without, "struct<n_words: long, n_removed: long, kept_text: string>")
+    return rows.withColumn("repeats", without(F.col("text").cast("string"), F.col("_spans"))).drop("_row", "_spans")
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document repeat earlier documents, and a checksum of the rest."""
-    return remove_repeats(read_table(spark, base, "documents")).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return remove_repeats(read_table(spark, base, "documents").select("doc_id", "text")).select(
+        "doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.kept_text", 256).alias("kept_sha256"))

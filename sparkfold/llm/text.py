@@ -130,6 +130,13 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             at = to
 
 
+def over_slices(fn, *columns: pa.Array) -> pa.Array:
+    """Apply ``fn`` to slices of about SLICE_BYTES of the first column's text; put its arrays together."""
+    batch = pa.RecordBatch.from_arrays(list(columns), ["text", *(f"c{i}" for i in range(1, len(columns)))])
+    out = [fn(*part.columns) for part in slices([batch])]
+    return pa.concat_arrays(out) if out else fn(*columns)
+
+
 def per_document(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of ``values`` (one per word, any number of columns) for each document."""
     kind = np.float64 if values.dtype.kind == "f" else np.int64

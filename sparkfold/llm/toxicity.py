@@ -8,11 +8,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.llm.samples import bounded_sample, fold
-from sparkfold.llm.text import per_document, slices, words_of
+from sparkfold.llm.text import over_slices, per_document, slices, words_of
 from sparkfold.sources import read_table
 
 #: Labelled documents of each class that the models are fitted on.
@@ -110,20 +110,22 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0] / scale), float(w[1])
 
 
-def train(labelled: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
-    """Fit on ``labelled`` (doc_id, text, toxic 0 or 1; nulls are ignored).
+def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
+    """Fit on the texts of ``docs`` that ``labels`` marks with ``toxic`` 0 or 1; nulls are ignored.
 
-    Both classes get equally many documents, ``per_class`` at most.  Three
-    quarters of them are counted; on the rest the logistic curve is fitted.
+    Both classes get equally many documents, ``per_class`` at most, so the
+    sample's ids can be sent to where the texts are.  Three quarters of the
+    sample are counted; on the rest the logistic curve is fitted.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)")
-    sample = bounded_sample(rows, "toxic", per_class, even=True).select(
-        "text", F.col("toxic").cast("long").alias("toxic"), (F.pmod(F.xxhash64(F.lit("curve"), "doc_id"), F.lit(4)) == 0).alias("curve"))
+    rows = labels.select("doc_id", F.col("toxic").cast("long").alias("toxic")).where("toxic in (0, 1)")
+    sample = F.broadcast(bounded_sample(rows, "toxic", per_class, even=True))
+    sample = docs.select("doc_id", "text").where("text is not null").join(sample, "doc_id").select(
+        "text", "toxic", (F.pmod(F.xxhash64(F.lit("curve"), "doc_id"), F.lit(4)) == 0).alias("curve"))
     schema = ", ".join(f"{name} long" for name in [*LEVELS, "toxic", "n"])
     words = sample.where("not curve").select("text", "toxic").mapInArrow(_word_counts, schema)
     counts = words.groupBy(*LEVELS, "toxic").agg(F.sum("n").alias("n")).toPandas()
     table = word_ratios(counts) if len(counts) else (np.zeros(0, np.int64), np.zeros(0))
-    shared = labelled.sparkSession.sparkContext.broadcast(table)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -132,36 +134,31 @@ def train(labelled: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
     held = sample.where("curve").select("text", "toxic").mapInArrow(means, "mean double, toxic long").toPandas()
     curve = _logistic(held["mean"].to_numpy(), held["toxic"].to_numpy(float)) if held["toxic"].nunique() == 2 else (1.0, 0.0)
     # the sample has the classes in equal parts, the corpus has not
-    sizes = {row["toxic"]: row["count"] for row in rows.groupBy(F.col("toxic").cast("int").alias("toxic")).count().collect()}
+    sizes = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
     prior = np.log(sizes.get(1, 1) / sizes.get(0, 1))
     return ToxicityModel(*table, curve[0], curve[1] + prior)
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(doc_id, score): how likely each whole text is toxic, from 0 to 1.
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """How likely each whole text is toxic, from 0 to 1.
 
-    The score rises with the difference of the two models' log-likelihoods per
-    word.  A null text counts as empty; texts without words get the score of no
-    difference.  Other columns are not read.
+    The value rises with the difference of the two models' log-likelihoods per
+    word.  A null text counts as empty; texts without words get the value of no
+    difference.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         m = shared.value
-        for batch in slices(batches):
-            means = _means(m.keys, m.ratios, batch["text"])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(1 / (1 + np.exp(-(m.slope * means + m.shift))))], ["doc_id", "score"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, "doc_id long, score double")
-
+        return over_slices(lambda part: pa.array(1 / (1 + np.exp(-(m.slope * _means(m.keys, m.ratios, part) + m.shift)))), texts)
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts of documents with a toxic label, without the held-out fold."""
-    return docs.select("doc_id", "text").where(fold() != 0).join(labels.select("doc_id", "toxic"), "doc_id")
+    return score(text.cast("string"))
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of all documents, learned from labels of four folds of five."""
     docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
-    found = score(docs, train(labelled_texts(docs, labels)))
-    return found.select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    model = train(docs.where(fold() != 0), labels)
+    return docs.select("doc_id", (fold() == 0).alias("held_out"), toxicity(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
