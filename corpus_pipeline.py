@@ -31,14 +31,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     groups = simhash.near_duplicates(docs)
     others = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages that an earlier document has; those with nothing left go."""
     found = substrings.remove_repeats(docs).where("repeats.n_removed = 0 or repeats.n_removed < repeats.n_words")
-    text = F.when(F.col("repeats.n_removed") > 0, F.col("repeats.kept_text")).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    text = F.when(F.col("repeats.n_removed") > 0, F.col("repeats.kept_text")).otherwise(F.col("document.text"))
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return found.select(*(new.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -118,10 +118,12 @@ def fit_patterns(counts: np.ndarray, rounds: int = 12, steps: int = 150) -> tupl
 
     ``counts[n]`` is the number of pieces of length n; the last index is the
     capacity.  Repeats are the non-negative least-squares fit of the patterns'
-    lengths to ``counts``.  Each round enumerates all patterns, takes in those
-    that reduce the misfit most, and fits again by projected gradient steps.
+    lengths to ``counts``; a long piece left over wastes more than a short one,
+    so lengths weigh by their size.  Each round enumerates all patterns, takes in
+    those that reduce the misfit most, and fits again by projected gradient steps.
     """
     full = len(counts) - 1
+    weight = (np.arange(full + 1) / full) ** 2
     target = counts.astype(float)
     target[[0, full]] = 0
     i, j = np.arange(1, full)[:, None], np.arange(1, full)[None, :]
@@ -129,7 +131,7 @@ def fit_patterns(counts: np.ndarray, rounds: int = 12, steps: int = 150) -> tupl
     valid = (k >= 0) & (k <= j) & (j <= i)
     used = np.zeros((0, 3), np.int64)
     repeats = np.zeros(0)
-    misfit = target
+    misfit = weight * target
     for _ in range(rounds):
         gain = np.where(valid, misfit[i] + misfit[j] + misfit[np.maximum(k, 0)], -1.0)
         best = gain.argmax(axis=1)
@@ -145,13 +147,11 @@ def fit_patterns(counts: np.ndarray, rounds: int = 12, steps: int = 150) -> tupl
         step = 1 / (3 * np.bincount(used.ravel(), minlength=full + 1)[used].max(axis=1))
         ahead, before, t = repeats, repeats, 1.0
         for _ in range(steps):
-            misfit = target - np.bincount(used.ravel(), np.repeat(ahead, 3), full + 1)
-            misfit[0] = 0
+            misfit = weight * (target - np.bincount(used.ravel(), np.repeat(ahead, 3), full + 1))
             repeats = np.maximum(0, ahead + step * misfit[used].sum(axis=1))
             t_next = (1 + np.sqrt(1 + 4 * t * t)) / 2
             ahead, before, t = np.maximum(0, repeats + (t - 1) / t_next * (repeats - before)), repeats, t_next
-        misfit = target - np.bincount(used.ravel(), np.repeat(repeats, 3), full + 1)
-        misfit[0] = 0
+        misfit = weight * (target - np.bincount(used.ravel(), np.repeat(repeats, 3), full + 1))
     return used, repeats
 
 

@@ -146,8 +146,9 @@ def joined(words: Words, keep: np.ndarray) -> pa.Array:
 def remove_repeats(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> DataFrame:
     """Remove every word in a window of ``width`` words that a document with a smaller doc_id also has.
 
-    Adds the column ``repeats`` to ``docs``: n_words, n_removed and
-    ``kept_text``, the other words joined by one space.
+    Returns for every row of ``docs`` the row itself as ``document`` and
+    ``repeats``: n_words, n_removed and ``kept_text``, the other words joined by
+    one space.
 
     1. In each window the anchor is the ``anchor``-word run with the smallest
        hash, so equal windows have equal anchors.  Windows in a row with the
@@ -178,13 +179,12 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) ->
         _search(width), "anchor long, content long, low int, high int, least long")
     spans = (passages.join(least, ["anchor", "content"]).where("least < doc_id")
              .groupBy("row").agg(F.collect_set(F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("spans")))
-    rows = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
-    rows = rows.join(spans.withColumnsRenamed({"row": "_row", "spans": "_spans"}), "_row", "left")
+    rows = docs.select(F.struct("*").alias("document"), F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("row"))
     without = F.arrow_udf(_without, "struct<n_words: long, n_removed: long, kept_text: string>")
-    return rows.withColumn("repeats", without(F.col("text").cast("string"), F.col("_spans"))).drop("_row", "_spans")
+    return rows.join(spans, "row", "left").select("document", without(F.col("document.text").cast("string"), F.col("spans")).alias("repeats"))
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document repeat earlier documents, and a checksum of the rest."""
     return remove_repeats(read_table(spark, base, "documents").select("doc_id", "text")).select(
-        "doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.kept_text", 256).alias("kept_sha256"))
+        "document.doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.kept_text", 256).alias("kept_sha256"))
