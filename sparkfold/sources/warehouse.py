@@ -9,7 +9,6 @@ output and jobs on different inputs never collide.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +17,12 @@ from sparkfold.session import shared_dir
 
 
 def table_dir(spark: SparkSession, base: str, name: str) -> str:
-    """Folder of published table ``name`` derived from input folder ``base``."""
-    tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "sparkfold-tables", tag, name)
+    """Folder of published table ``name`` derived from input folder ``base`` as it is given.
+
+    ``base`` may be on any storage; it is never resolved against a local folder.
+    """
+    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/sparkfold-tables/{tag}/{name}"
 
 
 def write_date_partitioned(df: DataFrame, path: str, date_col: str, key_col: str,
@@ -32,9 +34,9 @@ def write_date_partitioned(df: DataFrame, path: str, date_col: str, key_col: str
     task writes to one or two date folders, and the number of files stays
     close to the number of shuffle partitions.  Hash-repartitioning on the
     date alone would put a whole date into a single task.  With ``dynamic``
-    an overwrite replaces only the date folders present in ``df``.
+    an overwrite replaces only the date folders present in ``df``; without it,
+    the whole table, whatever the session's setting.
     """
     writer = df.repartitionByRange(F.col(date_col), F.col(key_col)).write.mode(mode)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.partitionBy(date_col).parquet(path)

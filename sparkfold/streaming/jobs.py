@@ -8,7 +8,6 @@ already processed is not read again, so nothing is counted twice.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,15 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sparkfold.operators.joins import broadcast_if_small
-from sparkfold.plans.events import EVENT_TYPES, gap_sessions
-from sparkfold.plans.payments import (_VALIDATED_CTE, SMALL_TABLE_ROWS, VALID_STATUSES,
-                                      _clean_code, known_currencies)
-from sparkfold.streaming.runner import (as_event_time, job_paths, latest_by_key, read_log,
-                                        read_output, read_stream, run_append, run_batches,
-                                        run_changelog)
-
-_ = EVENT_TYPES
+from sparkfold.functions.time import epoch_micros
+from sparkfold.operators.joins import band_join
+from sparkfold.plans.events import gap_sessions
+from sparkfold.plans.payments import (_VALIDATED_CTE, VALID_STATUSES, _clean_code, first_deliveries,
+                                      known_currencies)
+from sparkfold.sources.tables import SCHEMAS
+from sparkfold.streaming.runner import (job_paths, latest_by_key, read_log, read_stream, run_batches,
+                                        run_pairs)
 
 
 # ---------------------------------------------------------------- events
@@ -40,7 +38,7 @@ def events_dedup_stream(spark: SparkSession, base: str) -> DataFrame:
         F.first(F.struct(*cols)).alias("_any"))
     rows = agg.select("event_id", "ts", *[
         F.coalesce(F.col("_r"), F.col("_any"))[c].alias(c) for c in cols])
-    run_changelog(rows, out, ck)
+    run_batches(rows, out, ck)
     ddl = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
     return latest_by_key(spark, out, ["event_id"], ddl).select(
         "event_id", "ts", "user_id", "event_type", "value", "props")
@@ -55,7 +53,7 @@ def _window_counts(spark: SparkSession, base: str, job: str, slide: str | None)
     rows = agg.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                       F.col("w.end").cast("timestamp_ntz").alias("window_end"),
                       "event_type", "n_events", "value_sum")
-    run_changelog(rows, out, ck)
+    run_batches(rows, out, ck)
     ddl = ("window_start timestamp_ntz, event_type string, window_end timestamp_ntz, "
            "n_events bigint, value_sum double")
     return latest_by_key(spark, out, ["window_start", "event_type"], ddl).select(
@@ -76,40 +74,41 @@ def event_type_sliding(spark: SparkSession, base: str) -> DataFrame:
     return _window_counts(spark, base, "event_type_sliding", "15 minutes")
 
 
-def clicks_to_purchases(spark: SparkSession, base: str, lateness: str = "2 hours"
-                        ) -> DataFrame:
-    """Stream-stream join of each click to the same user's purchases in the next hour.
+CLICK_OUT = ("click_event_id long, purchase_event_id long, user_id long, click_ts timestamp_ntz, "
+             "purchase_ts timestamp_ntz")
+
 
-    Both sides carry a watermark; with the time-range condition Spark can
-    drop join state once the watermark passes a click's hour.
+def clicks_to_purchases(spark: SparkSession, base: str) -> DataFrame:
+    """Each click with the same user's purchases in the next hour, kept current as events arrive.
+
+    No event is too late to be paired, in whatever order the feed comes.
     """
     out, ck = job_paths(spark, base, "clicks_to_purchases")
-    ev = read_stream(spark, base, "events").where(
-        F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    clicks = ev.where(F.col("event_type") == "click").select(
-        F.col("event_id").alias("click_event_id"), F.col("user_id").alias("c_user"),
-        F.col("ts").alias("click_ts"), as_event_time("ts").alias("c_time")
-    ).withWatermark("c_time", lateness)
-    buys = ev.where(F.col("event_type") == "purchase").select(
-        F.col("event_id").alias("purchase_event_id"), F.col("user_id").alias("p_user"),
-        F.col("ts").alias("purchase_ts"), as_event_time("ts").alias("p_time")
-    ).withWatermark("p_time", lateness)
-    cond = ((F.col("c_user") == F.col("p_user")) & (F.col("p_time") >= F.col("c_time"))
-            & (F.col("p_time") <= F.col("c_time") + F.expr("INTERVAL 1 HOUR")))
-    pairs = clicks.join(buys, cond, "inner").select(
-        "click_event_id", "purchase_event_id", F.col("c_user").alias("user_id"),
-        "click_ts", "purchase_ts")
-    run_append(pairs, out, ck)
-    return read_output(spark, out, "click_event_id bigint, purchase_event_id bigint, "
-                       "user_id bigint, click_ts timestamp_ntz, purchase_ts timestamp_ntz")
-
-
-def _land(spark: SparkSession, base: str, name: str, job: str) -> DataFrame:
-    """Land a table's stream into an exactly-once Parquet table and return that table."""
+    rows = read_stream(spark, base, "events").where(
+        F.col("user_id").isNotNull() & F.col("ts").isNotNull()
+        & F.col("event_type").isin("click", "purchase")).select(
+        "event_id", "user_id", "event_type", "ts", F.to_date("ts").alias("day"))
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        clicks = left.where(F.col("event_type") == "click").select(
+            F.col("event_id").alias("click_event_id"), "user_id", F.col("ts").alias("click_ts"))
+        buys = right.where(F.col("event_type") == "purchase").select(
+            F.col("event_id").alias("purchase_event_id"), "user_id",
+            F.col("ts").alias("purchase_ts"))
+        return band_join(clicks, buys, ["user_id"], "click_ts", "purchase_ts", 0, 3600).select(
+            "click_event_id", "purchase_event_id", "user_id", "click_ts", "purchase_ts")
+
+    run_pairs(rows, out, ck, 1, pairs)
+    return read_log(spark, out, CLICK_OUT).drop("batch")
+
+
+def _land(spark: SparkSession, base: str, name: str, job: str, columns: list[str]) -> DataFrame:
+    """Land ``columns`` of a table's stream exactly once and return what has landed."""
     out, ck = job_paths(spark, base, job)
-    run_append(read_stream(spark, base, name), out, ck)
-    from sparkfold.sources.tables import SCHEMAS
-    return read_output(spark, out, SCHEMAS[name])
+    rows = read_stream(spark, base, name).select(*columns)
+    run_batches(rows, out, ck, "append")
+    kinds = dict(c.split() for c in SCHEMAS[name].split(", ") if c.count(" ") == 1)
+    return read_log(spark, out, ", ".join(f"{c} {kinds[c]}" for c in columns)).drop("batch")
 
 
 def user_sessions_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -119,7 +118,7 @@ def user_sessions_stream(spark: SparkSession, base: str) -> DataFrame:
     computed from the landed table, which gives the same final result
     whatever the arrival order.
     """
-    ev = _land(spark, base, "events", "events_landed").where(
+    ev = _land(spark, base, "events", "events_landed", ["user_id", "ts", "event_type"]).where(
         F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     s = gap_sessions(ev, "user_id", "ts", 30, F.count(F.lit(1)).alias("n_events"),
                      F.count_if(F.col("event_type") == "purchase").alias("n_purchases"))
@@ -183,11 +182,10 @@ def user_funnel_stream(spark: SparkSession, base: str) -> DataFrame:
     out, ck = job_paths(spark, base, "user_funnel")
     ev = read_stream(spark, base, "events").where(
         F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    from sparkfold.functions.time import epoch_micros
     rows = ev.select("user_id", "event_type", epoch_micros("ts").alias("t"))
     funnel = rows.groupBy("user_id").applyInPandasWithState(
         _funnel_update, FUNNEL_OUT, FUNNEL_STATE, "Update", GroupStateTimeout.NoTimeout)
-    run_changelog(funnel, out, ck)
+    run_batches(funnel, out, ck)
     return latest_by_key(spark, out, ["user_id"], FUNNEL_OUT).select(
         "user_id", "first_view_at", "first_click_at", "first_purchase_at", "stage")
 
@@ -201,8 +199,7 @@ RAW_DDL = ("payment_id long, event_time timestamp_ntz, received_at timestamp_ntz
 
 def _normalised(p: DataFrame, spark: SparkSession, base: str) -> DataFrame:
     """Codes normalised as in batch ingestion, with ``_ok``: the row passes validation."""
-    cur = broadcast_if_small(known_currencies(spark, base), SMALL_TABLE_ROWS).withColumn(
-        "_known", F.lit(True))
+    cur = known_currencies(spark, base).withColumn("_known", F.lit(True))
     codes = [F.upper(_clean_code("currency")).alias("currency"),
              F.lower(_clean_code("status")).alias("status")]
     if "channel" in p.columns:
@@ -219,20 +216,20 @@ def first_delivery_stream(p: DataFrame) -> DataFrame:
     """Payments first seen in the current micro-batch, each from its earliest delivery.
 
     A streaming aggregation keyed by payment_id keeps, in the JVM state
-    store, the earliest delivery (``min_by`` on received_at) and the
-    timestamp of the micro-batch that first saw the payment
+    store, the earliest delivery (``min_by`` on received_at) and the first and
+    last time of the micro-batches that had the payment
     (``current_timestamp`` is fixed per micro-batch and recorded in the
-    offset log, so a replayed batch sees the same value).  Only payments
-    whose first-seen time is the current batch pass, so each payment leaves
-    exactly once, however late its redeliveries come.  Files arrive in
+    offset log, so a replayed batch sees the same value).  A payment passes
+    only while both are the same, so it leaves exactly once, however late its
+    redeliveries come and even if the clock is set back.  Files arrive in
     delivery order, so the earliest delivery is in the first batch that
     sees the payment.  Run in update mode.
     """
     rest = [c for c in p.columns if c != "payment_id"]
     agg = p.withColumn("_now", F.current_timestamp()).groupBy("payment_id").agg(
         F.min_by(F.struct(*rest), F.col("received_at")).alias("_d"),
-        F.min("_now").alias("_seen"))
-    return agg.where(F.col("_seen") == F.current_timestamp()).select(
+        F.min("_now").alias("_first"), F.max("_now").alias("_last"))
+    return agg.where(F.col("_first") == F.col("_last")).select(
         "payment_id", *[F.col(f"_d.{c}").alias(c) for c in rest])
 
 
@@ -241,16 +238,6 @@ DEDUP_OUT = ("payment_id long, event_time timestamp_ntz, received_at timestamp_n
              "status string")
 
 
-def _run_payment_dedup(spark: SparkSession, base: str) -> str:
-    """Run the payment dedup stream to the end of its input; return its output folder."""
-    out, ck = job_paths(spark, base, "payment_dedup")
-    p = read_stream(spark, base, "payments").select(
-        "payment_id", "event_time", "received_at", "account_id", "merchant_id",
-        "amount_minor", "currency", "status")
-    run_changelog(first_delivery_stream(p), out, ck)
-    return out
-
-
 def stream_payment_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Emit each payment once, from its earliest delivery, however late redeliveries come.
 
@@ -259,21 +246,12 @@ def stream_payment_dedup(spark: SparkSession, base: str) -> DataFrame:
     payments land under its batch id, so a restart neither re-emits nor
     loses rows.
     """
-    out = _run_payment_dedup(spark, base)
-    return read_log(spark, out, DEDUP_OUT).select(*[c.split()[0] for c in
-                                                    DEDUP_OUT.split(", ")])
-
-
-def first_payments_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The deduplicated payments (one row per payment) as a stream for downstream jobs.
-
-    Brings the dedup job up to date, then reads its append-only output
-    folders as a file stream, so a downstream join sees each payment once,
-    judged by its earliest delivery.
-    """
-    out = _run_payment_dedup(spark, base)
-    return (spark.readStream.schema(DEDUP_OUT).option("maxFilesPerTrigger", 64)
-            .parquet(os.path.join(out, "batch=*")))
+    out, ck = job_paths(spark, base, "payment_dedup")
+    p = read_stream(spark, base, "payments").select(
+        "payment_id", "event_time", "received_at", "account_id", "merchant_id",
+        "amount_minor", "currency", "status")
+    run_batches(first_delivery_stream(p), out, ck)
+    return read_log(spark, out, DEDUP_OUT).drop("batch")
 
 
 HOURLY_KEYS = ["merchant_id", "currency", "window_start"]
@@ -295,7 +273,7 @@ def stream_merchant_hourly(spark: SparkSession, base: str) -> DataFrame:
     raw = read_stream(spark, base, "payments").select(
         *[c.split()[0] for c in RAW_DDL.split(", ")])
 
-    def hourly(batch: DataFrame) -> DataFrame:
+    def hourly(batch: DataFrame, _: int) -> DataFrame:
         v = _normalised(batch, spark, base)
         ok = v.where(F.col("_ok") & (F.col("status") == "approved"))
         hour = F.date_trunc("hour", F.col("event_time"))
@@ -303,7 +281,7 @@ def stream_merchant_hourly(spark: SparkSession, base: str) -> DataFrame:
             F.count(F.lit(1)).alias("n_payments"),
             F.sum("amount_minor").alias("amount_minor_sum"))
 
-    run_batches(first_delivery_stream(raw), out, ck, hourly)
+    run_batches(first_delivery_stream(raw), out, ck, transform=hourly)
     deltas = read_log(spark, out, "merchant_id long, currency string, "
                       "window_start timestamp_ntz, n_payments long, amount_minor_sum long")
     return deltas.groupBy(*HOURLY_KEYS).agg(
@@ -314,34 +292,48 @@ def stream_merchant_hourly(spark: SparkSession, base: str) -> DataFrame:
         "n_payments", "amount_minor_sum")
 
 
-def stream_capture_join(spark: SparkSession, base: str, lateness: str = "8 days"
-                        ) -> DataFrame:
+CAPTURE_OUT = ("payment_id long, settlement_id long, event_time timestamp_ntz, "
+               "settled_at timestamp_ntz, amount_minor long, captured_minor long")
+
+
+def stream_capture_join(spark: SparkSession, base: str) -> DataFrame:
     """Approved payments joined to their capture lines settled within seven days.
 
-    Watermarks on authorisation and settlement time bound the join state to
-    the seven-day window plus the allowed lateness.
+    Both feeds are read as one stream of rows whose sides pair up in whatever
+    order they arrive.  Every delivery of a payment is paired; the result takes
+    each pair from the payment's earliest delivery, if that one is valid and
+    approved.
     """
     out, ck = job_paths(spark, base, "capture_join")
-    first = _normalised(first_payments_stream(spark, base), spark, base)
-    pay = (first.where(F.col("_ok") & (F.col("status") == "approved"))
-           .select(F.col("payment_id").alias("p_id"), "event_time", "amount_minor",
-                   as_event_time("event_time").alias("p_time"))
-           .withWatermark("p_time", lateness))
-    cap = (read_stream(spark, base, "settlements").where(F.col("kind") == "capture")
-           .dropDuplicates(["settlement_id"])
-           .select("settlement_id", F.col("payment_id").alias("s_pid"), "settled_at",
-                   F.col("amount_minor").alias("captured_minor"),
-                   as_event_time("settled_at").alias("s_time"))
-           .withWatermark("s_time", lateness))
-    cond = ((F.col("p_id") == F.col("s_pid")) & (F.col("s_time") >= F.col("p_time"))
-            & (F.col("s_time") <= F.col("p_time") + F.expr("INTERVAL 7 DAYS")))
-    pairs = pay.join(cap, cond, "inner").select(
-        F.col("p_id").alias("payment_id"), "settlement_id", "event_time", "settled_at",
-        "amount_minor", "captured_minor")
-    run_append(pairs, out, ck)
-    return read_output(spark, out, "payment_id long, settlement_id long, "
-                       "event_time timestamp_ntz, settled_at timestamp_ntz, "
-                       "amount_minor long, captured_minor long")
+    raw = read_stream(spark, base, "payments").select(
+        "payment_id", "event_time", "received_at", "amount_minor", "currency", "status")
+    payments = _normalised(raw, spark, base).select(
+        "payment_id", F.lit(None).cast("bigint").alias("settlement_id"), "amount_minor",
+        F.col("event_time").alias("at"), "received_at",
+        (F.col("_ok") & (F.col("status") == "approved")).alias("approved"),
+        F.to_date("event_time").alias("day"))
+    lines = read_stream(spark, base, "settlements").where(F.col("kind") == "capture").select(
+        "payment_id", "settlement_id", "amount_minor", F.col("settled_at").alias("at"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
+        F.lit(None).cast("boolean").alias("approved"), F.to_date("settled_at").alias("day"))
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        pay = left.where(F.col("settlement_id").isNull()).select(
+            "payment_id", F.col("at").alias("event_time"), "received_at", "approved", "amount_minor")
+        cap = right.where(F.col("settlement_id").isNotNull()).select(
+            "payment_id", "settlement_id", F.col("at").alias("settled_at"),
+            F.col("amount_minor").alias("captured_minor"))
+        return pay.join(cap, "payment_id").where(
+            "settled_at between event_time and event_time + interval 7 days")
+
+    run_pairs(payments.unionByName(lines), out, ck, 7, pairs)
+    log = read_log(spark, out, CAPTURE_OUT + ", received_at timestamp_ntz, approved boolean")
+    first = log.groupBy("payment_id", "settlement_id").agg(F.min_by(
+        F.struct("event_time", "settled_at", "amount_minor", "captured_minor", "approved"),
+        "received_at").alias("p"))
+    return first.where("p.approved").select(
+        "payment_id", "settlement_id", "p.event_time", "p.settled_at", "p.amount_minor",
+        "p.captured_minor")
 
 
 def account_payment_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -351,10 +343,8 @@ def account_payment_sessions(spark: SparkSession, base: str) -> DataFrame:
     earliest delivery of each payment, which gives the same final result
     whatever order the deliveries arrive in.
     """
-    from sparkfold.plans.payments import first_deliveries
-    landed = _land(spark, base, "payments", "payments_landed")
-    p = first_deliveries(landed.select("payment_id", "received_at", "account_id",
-                                       "merchant_id", "event_time"))
+    p = first_deliveries(_land(spark, base, "payments", "payments_landed", [
+        "payment_id", "received_at", "account_id", "merchant_id", "event_time"]))
     p = p.where(F.col("account_id").isNotNull())
     s = gap_sessions(p, "account_id", "event_time", 30,
                      F.count(F.lit(1)).alias("n_payments"),
@@ -422,40 +412,31 @@ def payment_lifecycle_state(spark: SparkSession, base: str) -> DataFrame:
         "n_lines", "captured_minor", "refunded_minor",
         F.greatest(F.col("v.event_time"), F.col("_last_line")).alias("last_event_at"),
         live.alias("live"))
-    run_changelog(states, out, ck)
+    run_batches(states, out, ck)
     return latest_by_key(spark, out, ["payment_id"], LIFECYCLE_OUT).where(
         F.col("live")).select(
         "payment_id", "state", "n_lines", "captured_minor", "refunded_minor", "last_event_at")
 
 
-def late_window_counts(stream: DataFrame, time_col: str, delay: str, window: str,
-                       out: str, checkpoint: str) -> None:
-    """Append-mode windowed counts that drop rows later than ``delay`` behind the watermark.
-
-    A window is emitted once the watermark (latest event time seen minus
-    ``delay``) passes its end; rows for windows already past the watermark
-    are dropped, which bounds state to the open windows.
-    """
-    t = as_event_time(time_col)
-    agg = (stream.withColumn("_t", t).withWatermark("_t", delay)
-           .groupBy(F.window("_t", window).alias("w"))
-           .agg(F.count(F.lit(1)).alias("n_rows")))
-    rows = agg.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                      F.col("w.end").cast("timestamp_ntz").alias("window_end"), "n_rows")
-    run_append(rows, out, checkpoint)
+LATE_OUT = "window_start timestamp_ntz, window_end timestamp_ntz, n_rows long"
 
 
 def stream_late_counts(spark: SparkSession, base: str, delay: str = "1 hour") -> DataFrame:
-    """Hourly payment counts over the payment stream, dropping rows later than ``delay``.
+    """Hourly payment counts that drop rows arriving too late.
 
-    The feed is read file by file in arrival order; how much is dropped
-    depends on how the feed is split into files.
+    A window is final once the latest event time of earlier micro-batches, less
+    ``delay``, has passed its end; rows that come for it afterwards are
+    dropped.  That bounds the state to the open windows.  Windows still open
+    at the end of the feed aren't returned yet.
     """
     out, ck = job_paths(spark, base, "late_counts")
-    late_window_counts(read_stream(spark, base, "payments"), "event_time", delay, "1 hour",
-                       out, ck)
-    return read_output(spark, out, "window_start timestamp_ntz, window_end timestamp_ntz, "
-                       "n_rows long")
+    rows = read_stream(spark, base, "payments").select(F.col("event_time").cast("timestamp").alias("t"))
+    counts = rows.withWatermark("t", delay).groupBy(F.window("t", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    run_batches(counts.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                              F.col("w.end").cast("timestamp_ntz").alias("window_end"), "n_rows"),
+                out, ck, "append")
+    return read_log(spark, out, LATE_OUT).drop("batch")
 
 
 # Reference SQL (DuckDB dialect) stating what the windowed and joined

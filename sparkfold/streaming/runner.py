@@ -1,118 +1,97 @@
-"""Running Structured Streaming jobs to completion with durable sinks.
+"""Running Structured Streaming jobs to completion with durable results.
 
-Sources are the table files read as file streams.  Two sinks are used:
+Sources are the table files read as file streams.  Every micro-batch writes its
+rows into a folder named after its batch id, and replaces that folder if the
+batch is replayed after a failure, so a restart neither loses nor repeats rows.
+Readers take all batches, or the latest version of each key.
 
-* the Parquet file sink for append-only outputs; its commit log makes the
-  output exactly-once across restarts;
-* a change-log sink (``foreachBatch``) for aggregates in update mode: each
-  micro-batch's updated rows are written under their batch id, replacing
-  that batch's folder if the batch is replayed after a failure, and readers
-  take the latest version of each key.
-
-Checkpoints and outputs live under the shared checkpoint folder, so a
-restarted query resumes where it stopped.
+Checkpoints and results live under the shared checkpoint folder, so a restarted
+query resumes where it stopped.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.sources.tables import SCHEMAS, table_path
+from sparkfold.sources.tables import SCHEMAS
 from sparkfold.sources.warehouse import table_dir
 
+#: How much of a feed one micro-batch takes.
+BATCH_LIMIT = {"maxBytesPerTrigger": 64 << 30}
+
 
-def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1
-                ) -> DataFrame:
+def read_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Table ``name`` under ``base`` as a file stream with its declared schema.
 
-    A table stored as a folder of Parquet files (a feed that grows by
-    files) is streamed file by file in arrival order, ``files_per_batch``
-    files per micro-batch; a table stored as one file is one micro-batch.
+    The table may be one file or a folder that grows by files.  The braces make
+    the path a pattern, which the file source accepts for both.  A pattern may
+    match nothing, so the table is opened as it stands first: a missing one is
+    an error.
     """
-    path = table_path(base, name)
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("maxFilesPerTrigger", files_per_batch))
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+    spark.read.schema(SCHEMAS[name]).parquet(f"{base}/{name}.parquet")
+    return spark.readStream.schema(SCHEMAS[name]).options(**BATCH_LIMIT).parquet(f"{base}/{{{name}.parquet}}")
 
 
 def job_paths(spark: SparkSession, base: str, job: str) -> tuple[str, str]:
     """(output folder, checkpoint folder) of streaming job ``job`` on input ``base``."""
     root = table_dir(spark, base, f"stream-{job}")
-    return os.path.join(root, "out"), os.path.join(root, "checkpoint")
-
+    return f"{root}/out", f"{root}/checkpoint"
 
-def run_append(df: DataFrame, out: str, checkpoint: str) -> None:
-    """Run an append-mode stream over all available input into a Parquet file sink."""
-    q = (df.writeStream.format("parquet").outputMode("append")
-         .option("path", out).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
 
+def run_batches(df: DataFrame, out: str, checkpoint: str, mode: str = "update",
+                transform: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch) -> None:
+    """Run a stream over all available input; each micro-batch's rows land under its batch id.
 
-def _changelog_writer(out: str):
+    ``transform(batch, batch_id)`` is an ordinary batch plan over one micro-batch.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
-    return write
+        transform(batch, batch_id).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    (df.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def run_changelog(df: DataFrame, out: str, checkpoint: str, mode: str = "update") -> None:
-    """Run an update-mode stream, recording each batch's changed rows by batch id."""
-    q = (df.writeStream.outputMode(mode).foreachBatch(_changelog_writer(out))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+def read_log(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """All rows that :func:`run_batches` wrote, with ``batch``; none if the feed had no file yet."""
+    none = spark.createDataFrame([], f"{schema}, batch int")
+    none.write.mode("ignore").partitionBy("batch").parquet(out)
+    return spark.read.schema(none.schema).parquet(out)
 
 
-def latest_by_key(spark: SparkSession, out: str, keys: Sequence[str], schema_ddl: str
-                  ) -> DataFrame:
+def latest_by_key(spark: SparkSession, out: str, keys: Sequence[str], schema: str) -> DataFrame:
     """Current table from a change log: the row of the highest batch id per key."""
-    try:
-        log = spark.read.option("basePath", out).parquet(os.path.join(out, "batch=*"))
-    except Exception:
-        return spark.createDataFrame([], schema_ddl)
+    log = read_log(spark, out, schema)
     values = [c for c in log.columns if c not in (*keys, "batch")]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def read_output(spark: SparkSession, out: str, schema_ddl: str) -> DataFrame:
-    """Rows committed by an append-mode file sink (empty when nothing was written)."""
-    try:
-        return spark.read.parquet(out)
-    except Exception:
-        return spark.createDataFrame([], schema_ddl)
+def run_pairs(rows: DataFrame, out: str, checkpoint: str, days: int,
+              pairs: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Join the rows of a stream with one another, whatever order they arrive in.
 
-
-def as_event_time(col: str) -> F.Column:
-    """timestamp_ntz to TIMESTAMP for watermarking (the session zone is UTC)."""
-    return F.col(col).cast("timestamp")
-
-
-def run_batches(df: DataFrame, out: str, checkpoint: str, transform, mode: str = "update"
-                ) -> None:
-    """Run a stream whose micro-batches are reshaped by ``transform`` before landing.
-
-    ``transform(batch)`` is an ordinary batch plan over one micro-batch (it
-    may aggregate, join or validate it); its result is written under the
-    batch id, replacing that folder if the batch is replayed.
+    ``rows`` has a date column ``day``, and rows that belong together are at most
+    ``days`` days apart.  Each micro-batch lands its rows by day, then pairs them
+    among themselves and with earlier batches' rows of nearby days.  So no row
+    is ever too late, and what a batch reads is bounded by event time.
+    ``pairs(left, right)`` picks the left side from one frame and the right side
+    from the other.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
-    q = (df.writeStream.outputMode(mode).foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def read_log(spark: SparkSession, out: str, schema_ddl: str) -> DataFrame:
-    """All rows written by :func:`run_batches` or :func:`run_changelog`, with ``batch``."""
-    try:
-        return spark.read.option("basePath", out).parquet(os.path.join(out, "batch=*"))
-    except Exception:
-        return spark.createDataFrame([], schema_ddl + ", batch int")
+    landed = f"{out}-landed"
+    schema = rows.sparkSession.createDataFrame([], rows.schema).withColumn("batch", F.lit(0)).schema
+
+    def join(batch: DataFrame, batch_id: int) -> DataFrame:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").partitionBy("day").parquet(f"{landed}/batch={batch_id}")
+        log = spark.read.schema(schema).parquet(landed)
+        new = log.where(F.col("batch") == batch_id)
+        touched = [r.day for r in new.select("day").distinct().collect()]  # one small row per day
+        near = {d + timedelta(n) for d in touched for n in range(-days, days + 1)}
+        old = log.where((F.col("batch") < batch_id) & F.col("day").isin(sorted(near)))
+        return pairs(new, new.union(old)).union(pairs(old, new))
+
+    run_batches(rows, out, checkpoint, "append", join)

@@ -24,13 +24,11 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.adaptive.enabled", "true"))
+               .config("spark.sql.adaptive.enabled", "true")
+               # a fresh folder: no streaming job may take up what an earlier run left
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ck-", dir="/tmp")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # Tests run without a cluster: give them a scratch checkpoint folder
-    # only when the session names none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ck-", dir="/tmp"))
     yield session
     session.stop()
 
