@@ -8,12 +8,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparkfold.llm.ranks import hash_piece, ranked
-from sparkfold.llm.text import BYTE_VALUE, mix, powers, slices, text_bytes
+from sparkfold.llm.text import slices
 from sparkfold.session import shared_dir
 from sparkfold.sources import read_table
 
@@ -21,70 +22,46 @@ CAPACITY = 2048
 END = 0
 
 
-class WordwiseEncoder:
-    """Byte-level BPE of many texts at once.
+#: How the vocabulary's byte-level BPE splits a text before it joins bytes.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
-    The tokenizer never joins a space to what stands before it, so a text's ids
-    are those of its words, each with the space before it.  Words are encoded
-    once and then looked up by hash; ``most`` bounds the words that are kept.
+
+def _byte_letters() -> dict[str, int]:
+    """The characters by which a byte-level vocabulary writes bytes: printable ones stand for themselves."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class Encoder:
+    """Token ids of whole texts by a byte-level BPE file of the tokenizers library.
+
+    tiktoken runs the same vocabulary several times faster and gives the same
+    ids.  It gives up on some texts, such as those with millions of spaces in a
+    row; these the tokenizers library encodes itself.
     """
 
-    def __init__(self, path: str, most: int = 300_000):
-        self.tokenizer, self.most = Tokenizer.from_file(path), most
-        self._reset()
-
-    def _reset(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids = np.array([END], np.uint32)
-        self.start, self.size = np.zeros(1, np.int64), np.ones(1, np.int64)
-
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        self.known.update(zip(hashes, range(len(self.size), len(self.size) + len(found))))
-        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
-        self.size = np.concatenate([self.size, size])
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
-
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, END after each, and the number of ids of each text."""
-        data, offsets = text_bytes(column)
-        cut = np.zeros(len(data) + 1, bool)
-        if len(data) > 1:
-            # a space after a byte that surely ends no white space
-            cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20)
-            cut[2:-1] &= data[:-2] != 0xC2
-            cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-        cut[offsets] = True
-        start = np.flatnonzero(cut[:-1])
-        end = np.append(start[1:], len(data)) if len(start) else start
-        if len(self.known) > self.most:
-            self._reset()
-        if len(start):
-            within = np.arange(len(data)) - np.repeat(start, end - start)
-            hashes = mix(np.add.reduceat(BYTE_VALUE[data] * powers(int(within.max()) + 1)[within], start))
-            unique, at, back = np.unique(hashes, return_index=True, return_inverse=True)
-            keys = unique.tolist()
-            new = [i for i, k in enumerate(keys) if k not in self.known]
-            if new:
-                self._learn([keys[i] for i in new], [data[start[at[i]]:end[at[i]]].tobytes().decode() for i in new])
-            word = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[back]
-        else:
-            word = np.zeros(0, np.int64)
-        first = np.searchsorted(start, offsets)
-        word = np.insert(word, first[1:], 0)  # the end of each text
-        size = self.size[word]
-        to = np.cumsum(size)
-        ids = self.ids[np.arange(to[-1]) + np.repeat(self.start[word] - to + size, size)]
-        last = np.append(0, to)[first[1:] + np.arange(1, len(first))]
-        return ids, np.diff(last, prepend=0)
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        letters = _byte_letters()
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in self.tokenizer.get_vocab().items() if token not in special}
+        self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def _pieces(path: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(path)
+        encoder, end = Encoder(path), np.array([END], np.uint32)
         for batch in slices(batches):
-            ids, size = encoder.encode(batch["text"])
+            texts = [encoder.encode(text or "") for text in batch["text"].to_pylist()]
+            size = np.array([len(x) + 1 for x in texts])
+            ids = np.concatenate([x for text in texts for x in (text, end)])
             n = -(-size // capacity)
             doc = np.repeat(np.arange(len(size)), n)
             piece = np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)

@@ -17,7 +17,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def test_documents_come_back_from_their_pieces(table, odd_rows):
-    texts = ["a  b   c ", " lead", "tab\t end", "x   y", "  z", "a\n\n b\r\n c", "it's 12 345's", "<|endoftext|> in a text", "é" * 3000]
+    texts = ["a  b   c ", " lead", "tab\t end", "x   y", "  z", "a\n\n b\r\n c", "it's 12 345's", "<|endoftext|> in a text", "é" * 3000, "a" + " " * 2_000_000 + "b"]
     rows = odd_rows + [(100 + i, t) for i, t in enumerate(texts)]
     pieces = tokenize(table(rows), PATH).toPandas()
     tokenizer = Tokenizer.from_file(PATH)
