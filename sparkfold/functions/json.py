@@ -2,10 +2,9 @@
 
 ``get_json_object`` and ``from_json`` are lenient (single quotes, trailing
 text, silent type conversion).  These helpers parse with
-``try_parse_json`` into a VARIANT, which rejects single quotes, truncation
-and non-finite numbers, additionally require an object text to end with its
-closing brace (no trailing text), and read members only when their JSON type
-is the one asked for.  Everything stays inside whole-stage code generation;
+``try_parse_json`` into a VARIANT, which rejects single quotes, truncation,
+non-finite numbers and repeated keys, additionally refuse text after the
+object, and read members only when their JSON type is the one asked for.  Everything stays inside whole-stage code generation;
 no Python runs per row.
 """
 
@@ -24,10 +23,17 @@ def _c(col: Column | str) -> Column:
 
 
 def parse_object(col: Column | str) -> Column:
-    """VARIANT of the text when it is exactly one strict JSON object, else null."""
+    """VARIANT of the text when it is exactly one strict JSON object, else null.
+
+    The parser stops after the first value and overlooks what follows.  Text
+    that holds more than one object isn't a value inside a larger JSON text
+    either: as the only element of an array, and as a member of an object.
+    """
     t = F.trim(_c(col), F.lit("\t\n\r "))
     v = F.try_parse_json(t)
-    return F.when(t.endswith("}") & F.schema_of_variant(v).startswith("OBJECT"), v)
+    element = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    return F.when(F.schema_of_variant(v).startswith("OBJECT") & (F.size(element) == 1) & member.isNotNull(), v)
 
 
 def _type_of(v: Column, path: str) -> Column:

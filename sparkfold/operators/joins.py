@@ -1,6 +1,5 @@
 """Join operators Spark does not have as a single primitive.
 
-* :func:`broadcast_if_small` broadcasts a side only after proving its size.
 * :func:`asof_join` attaches to each left row the latest right row at or
   before it, per key, without a per-key window over the whole history.
 * :func:`band_join` pairs rows whose times fall within a bounded band, through
@@ -17,17 +16,6 @@ from pyspark.sql import functions as F
 from sparkfold.functions.time import epoch_micros, time_bucket
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The check runs a bounded count (it stops reading after ``max_rows + 1``
-    rows), so it stays cheap when the table turns out to be large; large
-    inputs are returned unhinted and joined by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def asof_join(
     left: DataFrame,
     right: DataFrame,

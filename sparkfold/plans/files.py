@@ -9,22 +9,28 @@ from pyspark.sql import functions as F
 
 from sparkfold.session import scratch_path
 from sparkfold.sources.tables import SCHEMAS, read_table
+from sparkfold.sources.warehouse import write_date_partitioned
 
 FORMATS = ["parquet", "orc", "csv", "json"]
 _TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# Options that make text formats lossless: every string quoted so an empty
-# string differs from null, multi-line values allowed, timestamps written to
-# the microsecond.
+# Options that make text formats lossless: values are quoted, keep their white
+# space and may span lines; timestamps are written to the microsecond.
 CSV_OPTIONS = {
-    "header": "true", "quoteAll": "true", "escape": '"', "nullValue": "", "emptyValue": '""',
-    "multiLine": "true", "timestampNTZFormat": _TS, "encoding": "UTF-8",
+    "header": "true", "quoteAll": "true", "escape": '"', "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": _TS, "encoding": "UTF-8",
 }
+#: Stands before every string in CSV, which can't tell an empty string from null.
+CSV_MARK = "="
 JSON_OPTIONS = {"timestampNTZFormat": _TS, "encoding": "UTF-8", "ignoreNullFields": "true"}
 
 
 def write_format(df: DataFrame, fmt: str, path: str) -> None:
     """Write ``df`` to ``path`` in ``fmt`` with lossless options."""
+    if fmt == "csv":
+        df = df.select(*[F.concat(F.lit(CSV_MARK), c).alias(c) if kind == "string" else F.col(c)
+                         for c, kind in df.dtypes])
     w = df.write.mode("overwrite").format(fmt)
     opts = CSV_OPTIONS if fmt == "csv" else JSON_OPTIONS if fmt == "json" else {}
     w.options(**opts).save(path)
@@ -34,8 +40,10 @@ def read_format(spark: SparkSession, fmt: str, path: str, schema: str) -> DataFr
     """Read ``path`` in ``fmt`` with a declared schema (never inferred)."""
     r = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
-        r = r.options(**{**CSV_OPTIONS, "emptyValue": ""})
-    elif fmt == "json":
+        marked = r.options(**CSV_OPTIONS).load(path)
+        return marked.select(*[F.expr(f"substring(`{c}`, {len(CSV_MARK) + 1})").alias(c) if kind == "string"
+                               else F.col(c) for c, kind in marked.dtypes])
+    if fmt == "json":
         r = r.options(timestampNTZFormat=_TS, multiLine="false")
     return r.load(path)
 
@@ -60,8 +68,7 @@ def partitioned_scan(spark: SparkSession, base: str, year: int = 1997) -> DataFr
     """Write orders partitioned by order year; read back one year by partition pruning."""
     orders = read_table(spark, base, "orders")
     path = scratch_path(spark, "orders_by_year")
-    (orders.withColumn("o_year", F.year("o_orderdate")).repartition("o_year")
-     .write.mode("overwrite").partitionBy("o_year").parquet(path))
+    write_date_partitioned(orders.withColumn("o_year", F.year("o_orderdate")), path, "o_year", "o_orderkey")
     back = spark.read.schema(SCHEMAS["orders"] + ", o_year int").parquet(path)
     return back.where(F.col("o_year") == year)
 

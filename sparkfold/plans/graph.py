@@ -6,45 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.functions.json import json_string, parse_object
-from sparkfold.session import shared_dir
+from sparkfold.operators.components import connected_components
 from sparkfold.sources.tables import read_table
 
 
-def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = 200
-                         ) -> DataFrame:
-    """Label each ``left`` vertex of a bipartite edge list with the smallest ``left`` id
-    reachable through shared ``right`` vertices.
-
-    Min-label propagation: every round a right vertex takes the least label
-    of its left neighbours and every left vertex the least label of its
-    right neighbours, until no label changes.  Both steps are map-side
-    combined aggregations, so a right vertex with very many neighbours is
-    reduced per task before the shuffle.  Labels are checkpointed each round
-    to keep the plan short.  Returns (left, label).
-    """
-    e = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).distinct()
-    e = e.checkpoint()
-    labels = e.select("a").distinct().withColumn("label", F.col("a"))
-    for _ in range(max_rounds):
-        side = e.join(labels, "a").groupBy("b").agg(F.min("label").alias("bl"))
-        new = e.join(side, "b").groupBy("a").agg(F.min("bl").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "a").where(
-            F.col("label") < F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.withColumnRenamed("a", left)
-
-
 def account_device_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Accounts linked by a shared device fingerprint, labelled by their smallest account id."""
-    shared_dir(spark)
     p = read_table(spark, base, "payments").where(F.col("account_id").isNotNull()).select(
         "account_id", json_string(parse_object("payload"), "$.device.fp").alias("fp"))
-    edges = p.where(F.col("fp").isNotNull())
-    labels = connected_components(edges, "account_id", "fp")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label").where(F.col("cluster_size") >= 2)
-            .select("account_id", F.col("label").alias("cluster_id"), "cluster_size"))
+    uses = p.where(F.col("fp").isNotNull()).distinct()
+    # a device's accounts all link to the smallest of them, not to one another
+    first = uses.groupBy("fp").agg(F.min("account_id").alias("first_account"))
+    labels = connected_components(uses.join(first, "fp"), "account_id", "first_account")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return (labels.join(sizes, "component").where(F.col("cluster_size") >= 2)
+            .select(F.col("node").alias("account_id"), F.col("component").alias("cluster_id"), "cluster_size"))

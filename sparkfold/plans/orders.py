@@ -69,10 +69,14 @@ def order_totals_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Order counts and totals by (status, priority), status subtotals and a grand total.
 
     ``level`` is the grouping bit mask (status 2, priority 1), which tells a
-    rolled-up null apart from a null in the data.
+    rolled-up null apart from a null in the data.  The grand total is there
+    even without orders, which a rollup alone doesn't give.
     """
     o = read_table(spark, base, "orders")
-    return _order_totals(o.rollup("o_orderstatus", "o_orderpriority"))
+    none = F.lit(None).cast("string")
+    total = o.agg(none.alias("o_orderstatus"), none.alias("o_orderpriority"), F.lit(3).alias("level"),
+                  F.count(F.lit(1)).alias("n_orders"), F.sum("o_totalprice").alias("total_price"))
+    return _order_totals(o.rollup("o_orderstatus", "o_orderpriority")).where("level < 3").unionByName(total)
 
 
 def order_totals_cube(spark: SparkSession, base: str) -> DataFrame:
@@ -182,13 +186,14 @@ def shipping_delay_buckets(spark: SparkSession, base: str) -> DataFrame:
 def _price_band(col: str) -> Column:
     """Monotone band of a price (higher price, higher band; 64 bands per decade).
 
-    NaN sorts above every number and null below, as in a descending order
+    NaN sorts above every number, infinity next to it, and null below, as in a descending order
     with nulls last; prices at or below zero share the band under the
     positive ones.
     """
     c = F.col(col)
     return (F.when(c.isNull(), F.lit(-(2 ** 31)))
             .when(F.isnan(c), F.lit(2 ** 30))
+            .when(c == float("inf"), F.lit(2 ** 30 - 1))
             .when(c <= 0, F.lit(-(2 ** 30)))
             .otherwise(F.floor(F.log10(c) * 64).cast("int")))
 

@@ -2,9 +2,8 @@
 
 Raw feeds are collapsed to one row per business key, normalised and
 validated; the clean rows are published partitioned by date, failures go to
-a quarantine table.  Exchange-rate and fee lookups use the small, fixed-size
-quote and fee tables as broadcast interval tables (their size is checked
-before broadcasting), so the large payment side is never shuffled for them.
+a quarantine table.  Exchange-rate and fee lookups join interval tables made of
+quotes and fees, which Spark broadcasts while they are small.
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 
 from sparkfold.functions.json import json_array_size, json_number, json_string, parse_object
 from sparkfold.functions.time import epoch_micros
-from sparkfold.operators.joins import broadcast_if_small
+from sparkfold.session import shared_dir
 from sparkfold.sources.tables import read_table
-from sparkfold.sources.warehouse import table_dir, write_date_partitioned
+from sparkfold.sources.warehouse import open_table, table_dir, write_date_partitioned
 
 VALID_STATUSES = ["approved", "declined", "error"]
 SETTLEMENT_KINDS = ["capture", "refund", "chargeback"]
@@ -25,7 +24,6 @@ CLEAN_COLS = ["payment_id", "event_time", "received_at", "event_date", "account_
               "payload"]
 RAW_COLS = ["payment_id", "event_time", "received_at", "account_id", "merchant_id",
             "amount_minor", "currency", "status", "channel", "billing", "tags", "payload"]
-SMALL_TABLE_ROWS = 2_000_000
 
 
 def _clean_code(col: str) -> Column:
@@ -73,8 +71,7 @@ def validated_payments(spark: SparkSession, base: str, payments: DataFrame | Non
     if columns is not None:
         raw = raw.select(*[c for c in RAW_COLS if c in {*VALIDATION_COLS, *columns}])
     p = first_deliveries(raw)
-    cur = broadcast_if_small(known_currencies(spark, base), SMALL_TABLE_ROWS).withColumn(
-        "_known", F.lit(True))
+    cur = known_currencies(spark, base).withColumn("_known", F.lit(True))
     codes = [F.upper(_clean_code("currency")).alias("currency"),
              F.lower(_clean_code("status")).alias("status")]
     if "channel" in p.columns:
@@ -133,7 +130,8 @@ def ingest_payments(spark: SparkSession, base: str) -> tuple[str, str]:
 def payments_clean(spark: SparkSession, base: str) -> DataFrame:
     """Ingest the payment feed and return the published clean table."""
     clean_path, _ = ingest_payments(spark, base)
-    return spark.read.parquet(clean_path).select(*CLEAN_COLS)
+    schema = clean_payments_frame(spark, base).schema
+    return spark.read.schema(schema).parquet(clean_path).select(*CLEAN_COLS)
 
 
 def payments_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -162,9 +160,9 @@ def settlements_clean(spark: SparkSession, base: str) -> DataFrame:
     key, so loading a batch file again adds no rows.
     """
     path = table_dir(spark, base, "settlements_clean")
-    write_date_partitioned(settlements_clean_frame(spark, base), path, "settle_date",
-                           "settlement_id")
-    return spark.read.parquet(path).select(
+    lines = settlements_clean_frame(spark, base)
+    write_date_partitioned(lines, path, "settle_date", "settlement_id")
+    return spark.read.schema(lines.schema).parquet(path).select(
         "settlement_id", "payment_id", "kind", "amount_minor", "currency", "settled_at",
         "settle_date", "batch_file", "has_payment")
 
@@ -209,14 +207,13 @@ def with_rate_at(spark: SparkSession, base: str, df: DataFrame, currency: str, t
 
     An as-of join against the quote feed, done as an equi-join on
     (currency, day) with a range condition against the day-cut intervals,
-    plus a lookup of the open-ended last quote.  Both lookup tables are
-    broadcast after a size check, so ``df`` keeps its partitioning.
+    plus a lookup of the open-ended last quote.  Spark broadcasts the lookup
+    tables while their size allows it.
     """
-    iv = broadcast_if_small(rate_intervals(spark, base).select(
+    iv = rate_intervals(spark, base).select(
         F.col("currency").alias("_ic"), F.col("day").alias("_id"), "valid_from", "valid_until",
-        F.col("quoted_at").alias("_iq"), F.col("usd_rate").alias("_ir")), SMALL_TABLE_ROWS)
-    last = broadcast_if_small(last_rates(spark, base).withColumnRenamed("currency", "_lc"),
-                              SMALL_TABLE_ROWS)
+        F.col("quoted_at").alias("_iq"), F.col("usd_rate").alias("_ir"))
+    last = last_rates(spark, base).withColumnRenamed("currency", "_lc")
     d = df.withColumn("_day", F.to_date(time_col))
     t = F.col(time_col)
     cond = ((F.col(currency) == F.col("_ic")) & (F.col("_day") == F.col("_id"))
@@ -249,7 +246,7 @@ def payments_usd(spark: SparkSession, base: str) -> DataFrame:
 def payment_fees(spark: SparkSession, base: str) -> DataFrame:
     """Gateway fee of each clean payment from its channel and US-dollar amount band."""
     p = payments_usd_frame(spark, base).select("payment_id", "channel", "amount_usd")
-    bands = broadcast_if_small(read_table(spark, base, "fee_bands"), SMALL_TABLE_ROWS)
+    bands = read_table(spark, base, "fee_bands")
     cond = ((p.channel == bands.channel) & (bands.min_usd <= p.amount_usd)
             & (bands.max_usd.isNull() | (p.amount_usd < bands.max_usd)))
     j = p.join(bands, cond, "left")
@@ -355,17 +352,17 @@ def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
     p = read_table(spark, base, "payments").select("payment_id", "event_time", "received_at")
     per = p.groupBy("payment_id").agg(
         F.min("received_at").alias("first_received"), F.first("event_time").alias("event_time"),
-        F.count_distinct("received_at").alias("n_received"))
+        (F.max("received_at") > F.min("received_at")).alias("redelivered"))
     lag = epoch_micros("first_received") - epoch_micros("event_time")
     minute = 60 * 1_000_000
     bucket = (F.when(lag < 0, "early").when(lag < minute, "under_1m")
               .when(lag < 60 * minute, "under_1h").when(lag < 24 * 60 * minute, "under_1d")
               .otherwise("later"))
     return (per.select(F.to_date("event_time").alias("event_date"), bucket.alias("bucket"),
-                       "n_received")
+                       "redelivered")
             .groupBy("event_date", "bucket")
             .agg(F.count(F.lit(1)).alias("n_payments"),
-                 F.count_if(F.col("n_received") >= 2).alias("n_redelivered")))
+                 F.count_if("redelivered").alias("n_redelivered")))
 
 
 def payload_fields(spark: SparkSession, base: str) -> DataFrame:
@@ -463,40 +460,31 @@ def fx_daily_close(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+REJECT_DDL = ("payment_id bigint, received_at timestamp_ntz, reason string, amount_minor bigint, "
+              "currency string, status string")
 
 
 def apply_arrival_batch(spark: SparkSession, base: str, batch: DataFrame, table: str,
                         quarantine: str) -> None:
     """Merge arrival rows into the clean table and the quarantine by payment_id.
 
-    An unseen payment_id is inserted (clean or quarantine, after validation);
-    one already present keeps its row, so a redelivery or a re-applied batch
-    changes nothing.  New clean rows are appended into the partition of their
-    own event_date, late rows included.  The anti-join on (payment_id,
-    event_date) lets dynamic partition pruning read only the date partitions
-    the batch touches.
+    A payment is judged once, by its first delivery: an id that either table
+    holds keeps its row there, so a redelivery, a corrected copy or a
+    re-applied batch changes nothing.  Only the ids of the two tables are read.
+    New clean rows are appended to the partition of their own event_date, late
+    rows included.  The validated batch is written to the shared folder first,
+    so both tables get their rows from the same state.
     """
-    v = validated_payments(spark, base, batch)
-    v.persist()
-    clean = v.where(F.col("reason").isNull()).select(*CLEAN_COLS)
-    bad = v.where(F.col("reason").isNotNull()).select(
-        "payment_id", "received_at", "reason", "amount_minor",
-        F.col("raw_currency").alias("currency"), F.col("raw_status").alias("status"))
-    if _exists(spark, table):
-        seen = spark.read.parquet(table).select("payment_id", "event_date")
-        clean = clean.join(seen, on=["payment_id", "event_date"], how="left_anti")
-    if _exists(spark, quarantine):
-        bad = bad.join(spark.read.parquet(quarantine).select("payment_id"), "payment_id",
-                       "left_anti")
-    write_date_partitioned(clean, table, "event_date", "payment_id", mode="append")
-    bad.write.mode("append").parquet(quarantine)
-    v.unpersist()
+    shared_dir(spark)
+    schema = clean_payments_frame(spark, base).schema
+    seen = open_table(spark, table, schema, "event_date").select("payment_id").union(
+        open_table(spark, quarantine, REJECT_DDL).select("payment_id"))
+    new = validated_payments(spark, base, batch).join(seen, "payment_id", "left_anti").checkpoint()
+    write_date_partitioned(new.where(F.col("reason").isNull()).select(*CLEAN_COLS), table,
+                           "event_date", "payment_id", mode="append")
+    new.where(F.col("reason").isNotNull()).select(
+        "payment_id", "received_at", "reason", "amount_minor", F.col("raw_currency").alias("currency"),
+        F.col("raw_status").alias("status")).write.mode("append").parquet(quarantine)
 
 
 def arrival_dates(raw: DataFrame) -> list:
@@ -528,9 +516,7 @@ def payments_incremental_merge(spark: SparkSession, base: str,
     quarantine = table_dir(spark, base, "payments_merged_rejects")
     progress = table_dir(spark, base, "payments_merged_progress")
     raw = read_table(spark, base, "payments")
-    done = set()
-    if _exists(spark, progress):
-        done = {r[0] for r in spark.read.parquet(progress).collect()}
+    done = {r[0] for r in open_table(spark, progress, "arrival_date date").collect()}
     pending = [d for d in arrival_dates(raw) if d not in done]
     step = batches_per_merge or max(1, len(pending))
     for i in range(0, len(pending), step):
@@ -541,7 +527,8 @@ def payments_incremental_merge(spark: SparkSession, base: str,
         apply_arrival_batch(spark, base, batch, table, quarantine)
         spark.createDataFrame([(d,) for d in group], "arrival_date date").write.mode(
             "append").parquet(progress)
-    return spark.read.parquet(table).select(*CLEAN_COLS)
+    schema = clean_payments_frame(spark, base).schema
+    return open_table(spark, table, schema, "event_date").select(*CLEAN_COLS)
 
 
 # Reference SQL (DuckDB dialect) stating what each query above returns; the

@@ -12,6 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkfold.session import shared_dir
 
@@ -25,6 +26,14 @@ def table_dir(spark: SparkSession, base: str, name: str) -> str:
     return f"{shared_dir(spark)}/sparkfold-tables/{tag}/{name}"
 
 
+def open_table(spark: SparkSession, path: str, schema: StructType | str, partition: str | None = None) -> DataFrame:
+    """The table at ``path``, which is created without rows if there is none yet."""
+    none = spark.createDataFrame([], schema)
+    writer = none.write.mode("ignore")
+    (writer.partitionBy(partition) if partition else writer).parquet(path)
+    return spark.read.schema(none.schema).parquet(path)
+
+
 def write_date_partitioned(df: DataFrame, path: str, date_col: str, key_col: str,
                            mode: str = "overwrite", dynamic: bool = False) -> None:
     """Write ``df`` partitioned by ``date_col`` without one task per date.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.sources.tables import SCHEMAS
-from sparkfold.sources.warehouse import table_dir
+from sparkfold.sources.warehouse import open_table, table_dir
 
 #: How much of a feed one micro-batch takes.
 BATCH_LIMIT = {"maxBytesPerTrigger": 64 << 30}
@@ -57,9 +57,7 @@ def run_batches(df: DataFrame, out: str, checkpoint: str, mode: str = "update",
 
 def read_log(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """All rows that :func:`run_batches` wrote, with ``batch``; none if the feed had no file yet."""
-    none = spark.createDataFrame([], f"{schema}, batch int")
-    none.write.mode("ignore").partitionBy("batch").parquet(out)
-    return spark.read.schema(none.schema).parquet(out)
+    return open_table(spark, out, f"{schema}, batch int", "batch")
 
 
 def latest_by_key(spark: SparkSession, out: str, keys: Sequence[str], schema: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkfold.plans import accounts, events, graph, payments, pyfuncs, vectors
-from sparkfold.streaming import jobs
+from sparkfold.streaming import jobs, runner
 from tests.conftest import ODD, SMALL, assert_same_rows, duck
 
 
@@ -302,7 +302,8 @@ def test_customer_ranking_with_hot_customer_ties_and_odd_prices(spark):
     assert_same_rows(got, expected)
 
 
-def test_stream_dedup_suppresses_redeliveries_in_later_batches(spark):
+def test_stream_dedup_suppresses_redeliveries_in_later_batches(spark, monkeypatch):
+    monkeypatch.setattr(runner, "BATCH_LIMIT", {"maxFilesPerTrigger": 1})
     # Made-up feed in three files (one micro-batch each): the second file
     # redelivers payments of the first, the third redelivers both.
     base = _fresh_dir()
