@@ -44,13 +44,17 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _counts(batches: Iterator[pa.RecordBatch], keys, names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Distinct keys of about a million tokens at a time with their counts."""
+    """Distinct keys of about a million tokens at a time with their counts.
+
+    ``keys`` gives arrays, the first of which tells the keys apart; the last
+    ones are returned, as many as there are ``names`` before that of the count.
+    """
     held, size = [], 0
 
     def out() -> pa.RecordBatch:
         values = np.concatenate(held, axis=1)
         _, at, n = np.unique(values[0], return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([*(pa.array(v[at].view(np.int64)) for v in values), pa.array(n)], names)
+        return pa.RecordBatch.from_arrays([*(pa.array(v[at].view(np.int64)) for v in values[1 - len(names):]), pa.array(n)], names)
 
     for batch in slices(batches):
         held.append(keys(batch["text"]))
@@ -101,10 +105,11 @@ class KatzModel:
 
     def __init__(self, words: DataFrame, pairs: DataFrame, tokens: int, kinds: int, unseen: float, common: DataFrame):
         self.words, self.pairs, self.tokens, self.kinds, self.unseen = words, pairs, tokens, kinds, unseen
-        frame = common.toPandas()
+        frame = common.toArrow().to_pandas()
         self.common = _sorted(frame["word"], frame["n"], np.log10(frame["p"]))
-        frame = pairs.select("pair", "before", "p", "backoff").toPandas()
-        self.known = _sorted(frame["pair"], np.log10(frame["p"]))
+        frame = pairs.select("before", "word", "p", "backoff").toArrow().to_pandas()
+        before, word = (frame[c].to_numpy(np.int64).view(np.uint64) for c in ("before", "word"))
+        self.known = _sorted(pd.Series(_pair(before, word).view(np.int64)), np.log10(frame["p"]))
         frame = frame.drop_duplicates("before")
         self.backoff = _sorted(frame["before"], np.log10(frame["backoff"]))
 
@@ -139,7 +144,7 @@ def fit(docs: DataFrame, common: int = COMMON) -> KatzModel:
             token, before, _ = _tokens(text)
             here = _lookup(frequent.value, token)[1] & _lookup(frequent.value, before)[1]
             return np.stack([_pair(before[here], token[here]), before[here], token[here]])
-        return _counts(batches, keys, ["pair", "before", "word", "n"])
+        return _counts(batches, keys, ["before", "word", "n"])
 
     part = F.pmod(F.col("word"), F.lit(16))
     counts = texts.mapInArrow(word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -151,21 +156,20 @@ def fit(docs: DataFrame, common: int = COMMON) -> KatzModel:
     words = counts.withColumn("p", _discounted("n", share) / F.lit(tokens + 0.5))
     unseen = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
     often = words.where(F.col("n") * common >= tokens)
-    frequent = spark.sparkContext.broadcast(np.sort(often.select("word").toPandas()["word"].to_numpy().view(np.uint64)))
+    frequent = spark.sparkContext.broadcast(np.sort(often.select("word").toArrow()["word"].to_numpy().view(np.uint64)))
 
-    pairs = (texts.mapInArrow(pair_counts, "pair long, before long, word long, n long")
-             .groupBy("pair").agg(F.first("before").alias("before"), F.first("word").alias("word"), F.sum("n").alias("n")))
+    pairs = texts.mapInArrow(pair_counts, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
     pairs.withColumn("part", part).write.partitionBy("part").parquet(f"{path}/pair_counts")
-    pairs = spark.read.schema("pair long, before long, word long, n long, part int").parquet(f"{path}/pair_counts")
+    pairs = spark.read.schema("before long, word long, n long, part int").parquet(f"{path}/pair_counts")
     share = discounts(_kinds(pairs))
     pairs = pairs.where(F.col("n") * common >= tokens)
     given = often.select(F.col("word").alias("before"), F.col("n").alias("n_before"))
     pairs = (pairs.join(F.broadcast(given), "before").join(F.broadcast(often.select("word", F.col("p").alias("p_word"))), "word")
              .withColumn("p", _discounted("n", share) / (F.col("n_before") + 0.5)))
     weights = pairs.groupBy("before").agg(((1 - F.sum("p")) / (1 - F.sum("p_word"))).alias("backoff"))
-    pairs = pairs.join(weights, "before").select("pair", "before", "word", "n", "p", "backoff", "part")
+    pairs = pairs.join(weights, "before").select("before", "word", "n", "p", "backoff", "part")
     pairs.write.partitionBy("part").parquet(f"{path}/pairs")
-    pairs = spark.read.schema("pair long, before long, word long, n long, p double, backoff double, part int").parquet(f"{path}/pairs")
+    pairs = spark.read.schema("before long, word long, n long, p double, backoff double, part int").parquet(f"{path}/pairs")
     return KatzModel(words, pairs, tokens, kinds, unseen, often.select("word", "n", "p"))
 
 
