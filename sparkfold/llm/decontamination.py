@@ -42,7 +42,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     """Weight of each feature from all documents; what stands in a tenth of them or more weighs nothing."""
     counts = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_document_counts, "feature long, n long")
-    counts = counts.groupBy("feature").agg(F.sum("n").alias("n")).toPandas().set_index("feature")["n"]
+    counts = counts.groupBy("feature").agg(F.sum("n").alias("n")).toArrow().to_pandas().set_index("feature")["n"]
     n = counts.pop(-1) if -1 in counts else 0
     seen = np.ones(FEATURES)
     seen[counts.index] = counts
@@ -167,7 +167,10 @@ def _candidates(index: LatentIndex, words: Words, cosine: float) -> Iterator[tup
     if not len(hit) or not len(index.items):
         return
     starts = np.flatnonzero(np.diff(cell[hit], prepend=-1))
-    place[cell[hit[starts]]] = np.add.reduceat(weight[hit][:, None] * index.basis[index.row[feature[hit]]], starts, axis=0)
+    turn = np.arange(len(hit)) - np.repeat(starts, np.diff(np.append(starts, len(hit))))
+    for i in range(CELL):  # a cell's first word, its second, and so on: each cell once in a turn
+        some = hit[turn == i]
+        place[cell[some]] += weight[some][:, None] * index.basis[index.row[feature[some]]]
     doc = np.repeat(np.arange(len(per_doc)), per_doc)
     total, length = place[:-2].copy(), size.copy()
     for ahead in (1, 2):
