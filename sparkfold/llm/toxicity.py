@@ -49,18 +49,20 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def word_ratios(counts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Log-likelihood ratio (toxic to ordinary) of every word and word beginning in ``counts``.
 
+    ``counts`` has one row per word: the keys of its beginnings, and how many
+    documents of either class it stands in.
+
     Each step down a word's spelling has a Kneser-Ney estimate in either class:
     the class's own discounted counts, interpolated with continuation counts
     (how many different words go on that way) that both classes share, as they
     share the weight of that backoff.  A step that neither class has seen thus
     says nothing, and an unseen ending of a known stem keeps the stem's ratio.
     """
-    words = counts.pivot_table(index=LEVELS, columns="toxic", values="n", aggfunc="sum", fill_value=0)
-    words = words.reindex(columns=[0, 1], fill_value=0).reset_index().assign(up=0)
+    words = counts.assign(up=0)
     known = pd.Series({0: 0.0})
     steps = []
     for level in LEVELS:
-        node = words.groupby(["up", level]).agg(ordinary=(0, "sum"), toxic=(1, "sum"), types=(0, "size")).reset_index()
+        node = words.groupby(["up", level]).agg(ordinary=("ordinary", "sum"), toxic=("toxic", "sum"), types=("toxic", "size")).reset_index()
         types = node.groupby("up")["types"].transform("sum")
         seen = (node["ordinary"] + node["toxic"]).groupby(node["up"]).transform("sum")
         backoff = (DISCOUNT * node.groupby("up")["types"].transform("size") / (seen + 1)).clip(upper=0.95)
@@ -123,7 +125,8 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Tox
         "text", "toxic", (F.pmod(F.xxhash64(F.lit("curve"), "doc_id"), F.lit(4)) == 0).alias("curve"))
     schema = ", ".join(f"{name} long" for name in [*LEVELS, "toxic", "n"])
     words = sample.where("not curve").select("text", "toxic").mapInArrow(_word_counts, schema)
-    counts = words.groupBy(*LEVELS, "toxic").agg(F.sum("n").alias("n")).toPandas()
+    counts = words.groupBy(*LEVELS).agg(F.sum(F.expr("if(toxic = 0, n, 0)")).alias("ordinary"),
+                                        F.sum(F.expr("if(toxic = 1, n, 0)")).alias("toxic")).toArrow().to_pandas()
     table = word_ratios(counts) if len(counts) else (np.zeros(0, np.int64), np.zeros(0))
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
@@ -131,7 +134,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Tox
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([pa.array(_means(*shared.value, batch["text"])), batch["toxic"]], ["mean", "toxic"])
 
-    held = sample.where("curve").select("text", "toxic").mapInArrow(means, "mean double, toxic long").toPandas()
+    held = sample.where("curve").select("text", "toxic").mapInArrow(means, "mean double, toxic long").toArrow().to_pandas()
     curve = _logistic(held["mean"].to_numpy(), held["toxic"].to_numpy(float)) if held["toxic"].nunique() == 2 else (1.0, 0.0)
     # the sample has the classes in equal parts, the corpus has not
     sizes = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
