@@ -8,6 +8,8 @@ quotes and fees, which Spark broadcasts while they are small.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -275,8 +277,10 @@ def _settled_with_merchant(spark: SparkSession, base: str) -> DataFrame:
     return s.join(merchant, on="payment_id")
 
 
-def merchant_daily_net_frame(spark: SparkSession, base: str) -> DataFrame:
+def merchant_daily_net_frame(spark: SparkSession, base: str, settle_date: date | None = None) -> DataFrame:
     s = _settled_with_merchant(spark, base)
+    if settle_date:
+        s = s.where(F.col("settle_date") == F.lit(settle_date))
     j = with_rate_at(spark, base, s, "currency", "settled_at").where(
         F.col("usd_rate").isNotNull())
     usd = F.col("amount_minor") / F.lit(100.0) * F.col("usd_rate")
@@ -291,16 +295,16 @@ def merchant_daily_net_frame(spark: SparkSession, base: str) -> DataFrame:
                           - F.col("chargeback_usd"))
 
 
-def merchant_daily_net(spark: SparkSession, base: str) -> DataFrame:
+def merchant_daily_net(spark: SparkSession, base: str, settle_date: date | None = None) -> DataFrame:
     """Daily settled US-dollar money per merchant, written partitioned by settle_date.
 
-    Dynamic partition overwrite means recomputing a subset of dates replaces
-    only those dates' partitions.
+    With ``settle_date`` only that date is computed again and replaced.  The
+    whole table is returned in either case.
     """
     path = table_dir(spark, base, "merchant_daily_net")
-    write_date_partitioned(merchant_daily_net_frame(spark, base), path, "settle_date",
-                           "merchant_id", dynamic=True)
-    return spark.read.parquet(path).select(
+    net = merchant_daily_net_frame(spark, base, settle_date)
+    write_date_partitioned(net, path, "settle_date", "merchant_id", dynamic=settle_date is not None)
+    return spark.read.schema(net.schema).parquet(path).select(
         "merchant_id", "settle_date", "n_lines", "captured_usd", "refunded_usd",
         "chargeback_usd", "net_usd")
 

@@ -84,3 +84,16 @@ def test_all_rejected_and_corrected_time(spark, feed):
         assert again.count() == 1
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_one_date_is_computed_again(spark, tmp_path):
+    for name in ("payments", "settlements", "fx_rates"):
+        shutil.copy(f"{SMALL}/{name}.parquet", tmp_path)
+    before = {tuple(r) for r in payments.merchant_daily_net(spark, str(tmp_path)).collect()}
+    day = max(r[1] for r in before)
+    table = pq.read_table(tmp_path / "settlements.parquet")
+    pq.write_table(table.set_column(table.schema.get_field_index("kind"), "kind", pa.array(["refund"] * table.num_rows)),
+                   tmp_path / "settlements.parquet")
+    after = {tuple(r) for r in payments.merchant_daily_net(spark, str(tmp_path), day).collect()}
+    assert {r for r in after if r[1] != day} == {r for r in before if r[1] != day}
+    assert all(r[3] == 0 for r in after if r[1] == day) and len(after) == len(before)
