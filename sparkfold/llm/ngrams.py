@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.llm.samples import fold
-from sparkfold.llm.text import mix, per_document, slices, words_of
+from sparkfold.llm.text import per_document, slices, words_of
 from sparkfold.session import scratch_path, shared_dir
 from sparkfold.sources import read_table
 
 #: Words, and pairs of them, that make up at least one in so many of all tokens
 #: are common: there can be no more of them than that, so tasks can hold them.
+#: All others are joined.
 COMMON = 1 << 20
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
@@ -32,7 +34,13 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix(mix(before) + token)
+    """One key for two hashes: the first, turned by one bit, xor the second."""
+    return (before << np.uint64(1) | before >> np.uint64(63)) ^ token
+
+
+def _pair_column() -> Column:
+    """``_pair`` of the columns before and word."""
+    return F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63)).bitwiseXOR(F.col("word"))
 
 
 def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,22 +104,44 @@ def _kinds(counts: DataFrame) -> dict[int, int]:
     return {r: n for r, n in counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
 
 
+def _with_words(pairs: DataFrame, words: DataFrame, key: str) -> DataFrame:
+    """Pairs with the columns of their word ``key``.
+
+    Pairs of common words, which can be very many for one word, stay where they
+    are; only those of other words are dealt out by the word.
+    """
+    common, others = words.where("common").drop("common"), words.where("not common").drop("common")
+    near = pairs.join(F.broadcast(common), key)
+    far = pairs.join(F.broadcast(common.select(key)), key, "left_anti").join(others, key)
+    return near.unionByName(far)
+
+
 class KatzModel:
-    """Tables of an estimated model, as ``fit`` writes them, and what tasks hold of them.
+    """Tables of an estimated model and what tasks hold of them.
+
+    ``words``: word, n, p (its probability), backoff (weight after it), common.
+    ``pairs``: before, word, n, p (given the word before), backoff (of the word
+    before), gain (log10 of p over what backoff would give), common.
 
-    ``words``: word, n, p (its probability); partitioned by ``part``.
-    ``pairs``: before, word, n, p (given the word before); partitioned likewise.
+    Every token of a text is followed by one and follows one, since the end also
+    stands before the first word.  So a text's log-probability is the sum of
+    log10(p * backoff) over its tokens and of the gains of its pairs.
     """
 
-    def __init__(self, words: DataFrame, pairs: DataFrame, tokens: int, kinds: int, unseen: float, common: DataFrame):
+    def __init__(self, words: DataFrame, pairs: DataFrame, tokens: int, kinds: int, unseen: float):
         self.words, self.pairs, self.tokens, self.kinds, self.unseen = words, pairs, tokens, kinds, unseen
-        frame = common.toArrow().to_pandas()
-        self.common = _sorted(frame["word"], frame["n"], np.log10(frame["p"]))
-        frame = pairs.select("before", "word", "p", "backoff").toArrow().to_pandas()
-        before, word = (frame[c].to_numpy(np.int64).view(np.uint64) for c in ("before", "word"))
-        self.known = _sorted(pd.Series(_pair(before, word).view(np.int64)), np.log10(frame["p"]))
-        frame = frame.drop_duplicates("before")
-        self.backoff = _sorted(frame["before"], np.log10(frame["backoff"]))
+        self.worths = words.select(F.col("word").alias("key"), "n", F.log10(F.col("p") * F.col("backoff")).alias("log"), "common")
+        self.gains = pairs.select(_pair_column().alias("key"), F.lit(None).cast("long").alias("n"), F.col("gain").alias("log"), "common")
+        frame = self.worths.where("common").toArrow().to_pandas()
+        self.common = _sorted(frame["key"], frame["n"], frame["log"])
+        frame = self.gains.where("common").select("key", "log").toArrow().to_pandas()
+        self.known = _sorted(frame["key"], frame["log"])
+
+
+def _lists(values: np.ndarray, kept: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    """For each text the values that are kept."""
+    at = np.flatnonzero(kept)
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(at, first).astype(np.int32)), pa.array(values[at].view(np.int64)))
 
 
 def _sorted(keys: pd.Series, *values: pd.Series) -> tuple[np.ndarray, ...]:
@@ -126,10 +156,10 @@ def fit(docs: DataFrame, common: int = COMMON) -> KatzModel:
 
     Every word and every pair of neighbouring words is counted.  Counts up to
     DISCOUNTED are lowered by Good-Turing discounts, and what that frees goes to
-    words never seen.  Pairs that make up less than one in ``common`` tokens are
-    left to backoff.  After each word the backoff weight is what its pairs
+    words never seen.  After each word the backoff weight is what its pairs
     leave, over what the same words leave of the word probabilities, so that the
-    probabilities of all next words add up to one.
+    probabilities of all next words add up to one.  Tasks hold the words and
+    pairs that make up at least one in ``common`` tokens; that changes no score.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -142,8 +172,7 @@ def fit(docs: DataFrame, common: int = COMMON) -> KatzModel:
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def keys(text: pa.Array) -> np.ndarray:
             token, before, _ = _tokens(text)
-            here = _lookup(frequent.value, token)[1] & _lookup(frequent.value, before)[1]
-            return np.stack([_pair(before[here], token[here]), before[here], token[here]])
+            return np.stack([_pair(before, token), before, token])
         return _counts(batches, keys, ["before", "word", "n"])
 
     part = F.pmod(F.col("word"), F.lit(16))
@@ -155,22 +184,23 @@ def fit(docs: DataFrame, common: int = COMMON) -> KatzModel:
     # one half of a token more than there are keeps something for unseen words in any case
     words = counts.withColumn("p", _discounted("n", share) / F.lit(tokens + 0.5))
     unseen = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
-    often = words.where(F.col("n") * common >= tokens)
-    frequent = spark.sparkContext.broadcast(np.sort(often.select("word").toArrow()["word"].to_numpy().view(np.uint64)))
+    often = F.col("n") * common >= tokens
 
     pairs = texts.mapInArrow(pair_counts, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
-    pairs.withColumn("part", part).write.partitionBy("part").parquet(f"{path}/pair_counts")
-    pairs = spark.read.schema("before long, word long, n long, part int").parquet(f"{path}/pair_counts")
+    pairs.write.parquet(f"{path}/pair_counts")
+    pairs = spark.read.schema("before long, word long, n long").parquet(f"{path}/pair_counts")
     share = discounts(_kinds(pairs))
-    pairs = pairs.where(F.col("n") * common >= tokens)
-    given = often.select(F.col("word").alias("before"), F.col("n").alias("n_before"))
-    pairs = (pairs.join(F.broadcast(given), "before").join(F.broadcast(often.select("word", F.col("p").alias("p_word"))), "word")
-             .withColumn("p", _discounted("n", share) / (F.col("n_before") + 0.5)))
-    weights = pairs.groupBy("before").agg(((1 - F.sum("p")) / (1 - F.sum("p_word"))).alias("backoff"))
-    pairs = pairs.join(weights, "before").select("before", "word", "n", "p", "backoff", "part")
-    pairs.write.partitionBy("part").parquet(f"{path}/pairs")
-    pairs = spark.read.schema("before long, word long, n long, p double, backoff double, part int").parquet(f"{path}/pairs")
-    return KatzModel(words, pairs, tokens, kinds, unseen, often.select("word", "n", "p"))
+    pairs = _with_words(pairs, words.select("word", F.col("p").alias("p_word"), often.alias("common")), "word")
+    # a word stands before another one as often as it stands anywhere
+    given = _discounted("n", share)
+    weights = pairs.groupBy("before").agg(((1 - F.sum(given) / (F.sum("n") + 0.5)) / (1 - F.sum("p_word"))).alias("backoff"))
+    words = words.join(weights.withColumnRenamed("before", "word"), "word").select("word", "n", "p", "backoff", often.alias("common"))
+    words.write.parquet(f"{path}/words")
+    words = spark.read.schema("word long, n long, p double, backoff double, common boolean").parquet(f"{path}/words")
+    pairs = _with_words(pairs, words.select(F.col("word").alias("before"), F.col("n").alias("n_before"), "backoff", "common"), "before")
+    pairs = pairs.withColumn("p", given / (F.col("n_before") + 0.5)).select(
+        "before", "word", "n", "p", "backoff", F.log10(F.col("p") / (F.col("backoff") * F.col("p_word"))).alias("gain"), often.alias("common"))
+    return KatzModel(words, pairs, tokens, kinds, unseen)
 
 
 def score(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -179,49 +209,47 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     A token after another has the pair's probability if the pair is in the
     model, else its own times the backoff weight of the one before.  Common
     words and pairs are looked up where the text is; the others are joined with
-    the table of words.  Returns doc_id, n_tokens, n_known (tokens seen in
+    the model's tables.  Returns doc_id, n_tokens, n_known (tokens seen in
     training), ``score`` and ``base_score``, that of single words with half a
     count added to each.  A null text counts as empty and is its end alone.
     Repeated rows stay repeated; other columns are not read.
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    held = spark.sparkContext.broadcast((model.common, model.known, model.backoff))
+    held = spark.sparkContext.broadcast((model.common, model.known))
     total = np.log10(model.tokens + 0.5 * (model.kinds + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (words, n, p), (pairs, p_pair), (befores, weight) = held.value
+        (words, n, worth), (pairs, gain) = held.value
         for batch in slices(batches):
             token, before, first = _tokens(batch["text"])
+            pair = _pair(before, token)
             at, common = _lookup(words, token)
-            pair, paired = _lookup(pairs, _pair(before, token))
-            after, weighted = _lookup(befores, before)
+            link, paired = _lookup(pairs, pair)
             log = np.zeros(len(token))
-            log[common] = p[at[common]]
-            log[weighted] += weight[after[weighted]]
-            log[paired] = p_pair[pair[paired]]
+            log[common] = worth[at[common]]
+            log[paired] += gain[link[paired]]
             plain = np.zeros(len(token))
             plain[common] = np.log10(n[at[common]] + 0.5)
-            rare = np.flatnonzero(~common)
-            bounds = np.searchsorted(rare, first).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(np.diff(first)), pa.array(per_document(common.astype(np.int64), first)), pa.array(per_document(log, first)),
-                 pa.array(per_document(plain, first)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(token[rare].view(np.int64)))],
-                ["doc_id", "n_tokens", "n_known", "log", "plain", "rare"])
+                 pa.array(per_document(plain, first)), _lists(token, ~common, first), _lists(pair, ~paired, first)], names)
 
+    kinds = "doc_id long, n_tokens long, n_known long, log double, plain double, rare array<long>, rare_pairs array<long>"
+    names = [kind.split()[0] for kind in kinds.split(", ")]
     path = scratch_path(spark, "ngram-scores")
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-     .mapInArrow(run, "doc_id long, n_tokens long, n_known long, log double, plain double, rare array<long>")
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
-    found = spark.read.schema("doc_id long, n_tokens long, n_known long, log double, plain double, rare array<long>, row long").parquet(path)
-    rare = found.select("row", F.explode("rare").alias("word")).join(model.words.select("word", "n", "p"), "word", "left")
-    rare = rare.groupBy("row").agg(F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("p", F.lit(model.unseen)))).alias("more_log"),
-                                   F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_plain"))
+     .mapInArrow(run, kinds).withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
+    found = spark.read.schema(f"{kinds}, row long").parquet(path)
+    table = model.worths.unionByName(model.gains).where("not common").drop("common")
+    rare = found.select("row", F.explode(F.concat("rare", "rare_pairs")).alias("key")).join(table, "key")
+    rare = rare.groupBy("row").agg(F.count("n").alias("more_known"), F.sum("log").alias("more_log"), F.sum(F.log10(F.col("n") + 0.5)).alias("more_plain"))
     more = lambda name: F.coalesce(name, F.lit(0))
-    return found.drop("rare").join(rare, "row", "left").select(
+    new = F.size("rare") - more("more_known")
+    return found.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + more("more_known")).alias("n_known"),
-        (F.col("plain") + more("more_plain") - F.col("n_tokens") * F.lit(float(total))).alias("base_score"),
-        (F.col("log") + more("more_log")).alias("score"))
+        (F.col("plain") + more("more_plain") + new * math.log10(0.5) - F.col("n_tokens") * F.lit(float(total))).alias("base_score"),
+        (F.col("log") + more("more_log") + new * math.log10(model.unseen)).alias("score"))
 
 
 def document_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -46,6 +46,20 @@ def test_scores_match_a_token_by_token_sum(table, odd_rows, common):
         assert r.score < 0
 
 
+def test_every_pair_counts_however_rare(table):
+    draw = random.Random(9)
+    training = [(i, " ".join(f"w{int(60 * draw.random() ** 2)}" for _ in range(40))) for i in range(50)] + [(90, "seldom met")]
+    rows = training[:5] + [(90, "seldom met"), (91, "met seldom w1 new")]
+    pairs = Counter(p for _, text in training for p in zip([None, *text.split()], [*text.split(), None]))
+    found = []
+    for common in (1 << 20, 20):  # tasks hold all words and pairs, or only a few
+        model = fit(table(training), common)
+        assert sorted(r.n for r in model.pairs.collect()) == sorted(pairs.values())
+        found.append({r.doc_id: r.score for r in score(table(rows), model).collect()})
+    assert found[0] == pytest.approx(found[1])
+    assert found[0][90] > -6
+
+
 def test_word_order_helps(table):
     model = fit(table([(i, "the cat sat on the mat") for i in range(20)]))
     same, other = score(table([(1, "the cat sat"), (2, "sat cat the")], extra=False), model).orderBy("doc_id").collect()
