@@ -44,7 +44,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    index = decontamination.build_index(read_table(spark, sf_dir, "benchmark"), docs)
+    index = decontamination.build_index(read_table(spark, sf_dir, "benchmark"))
     return docs.where(F.size(decontamination.passages_in(F.col("text"), index)) == 0)
 
 

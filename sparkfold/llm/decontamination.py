@@ -39,15 +39,18 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, at)), pa.array(np.append(docs, total[at]))], ["feature", "n"])
 
 
-def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """Weight of each feature from all documents; what stands in a tenth of them or more weighs nothing."""
-    counts = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_document_counts, "feature long, n long")
+def inverse_frequencies(passages: DataFrame) -> np.ndarray:
+    """Weight of each feature, from the number of different passages that have it; 1 at least.
+
+    Documents aren't counted: a passage copied into many of them would make its
+    own words look common, and so be missed.
+    """
+    counts = passages.select("text").distinct().mapInArrow(_document_counts, "feature long, n long")
     counts = counts.groupBy("feature").agg(F.sum("n").alias("n")).toArrow().to_pandas().set_index("feature")["n"]
     n = counts.pop(-1) if -1 in counts else 0
-    seen = np.ones(FEATURES)
+    seen = np.zeros(FEATURES)
     seen[counts.index] = counts
-    # a table of a few documents can't tell common words
-    return np.maximum(np.log((max(n, 100) + 1) / seen) - np.log(10), 0).astype(np.float32)
+    return (1 + np.log((n + 1) / (seen + 1))).astype(np.float32)
 
 
 @dataclass
@@ -112,14 +115,14 @@ def latent_basis(passages: DataFrame, weight: np.ndarray, rank: int = RANK, turn
     return row, q.astype(np.float32)
 
 
-def build_index(passages: DataFrame, docs: DataFrame, rank: int = RANK) -> LatentIndex:
-    """Index ``passages`` (item_id, text) with word weights from ``docs``.
+def build_index(passages: DataFrame, rank: int = RANK) -> LatentIndex:
+    """Index ``passages`` (item_id, text).
 
     A benchmark is held whole by every task: it is the set of queries, and
     doesn't grow with the documents.  Passages without words are left out.
     """
-    weight = inverse_frequencies(docs)
     passages = passages.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    weight = inverse_frequencies(passages)
     row, basis = latent_basis(passages, weight, rank)
     table = passages.distinct().toArrow().combine_chunks()
     text = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
@@ -162,7 +165,7 @@ def _candidates(index: LatentIndex, words: Words, cosine: float) -> Iterator[tup
     cell = begin[words.doc] + position // CELL
     weight = index.weight[feature]
     size = np.bincount(cell, weight * weight, begin[-1])
-    hit = np.flatnonzero((index.row[feature] > 0) & (weight > 0))
+    hit = np.flatnonzero(index.row[feature])
     place = np.zeros((begin[-1] + 2, index.basis.shape[1]), np.float32)
     if not len(hit) or not len(index.items):
         return
@@ -238,5 +241,5 @@ def passages_in(text: Column, index: LatentIndex, cosine: float = COSINE) -> Col
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Documents that contain a passage of the benchmark, with the passage."""
     docs = read_table(spark, base, "documents")
-    index = build_index(read_table(spark, base, "benchmark"), docs)
+    index = build_index(read_table(spark, base, "benchmark"))
     return docs.select("doc_id", F.inline(passages_in(F.col("text"), index)))

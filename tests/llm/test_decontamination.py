@@ -38,15 +38,32 @@ def test_planted_passages_are_found(spark, table, odd_rows):
         expected.add((300 + i, i))
     passages = spark.createDataFrame(items + [(90, None), (91, ""), (92, "?!"), items[0]], "item_id long, text string")
     docs = table(rows)
-    assert found_in(docs, build_index(passages, docs)) == expected
+    assert found_in(docs, build_index(passages)) == expected
+
+
+def test_widespread_passages_and_common_words_are_found(spark, table):
+    draw = random.Random(12)
+    common = [prose(draw, 1) for _ in range(40)]
+    # one passage stands in half of the documents, one has only words that most documents have
+    items = [(i, prose(draw, 30)) for i in range(40)] + [(50, " ".join(draw.choices(common, k=30)))]
+    rows, expected = [], set()
+    for i in range(100, 300):
+        words = [draw.choice(common) if draw.random() < 0.5 else prose(draw, 1) for _ in range(160)]
+        for item, here in ((0, i % 2), (50, i % 20 == 0)):
+            if here:
+                at = draw.randrange(160)
+                words[at:at] = dict(items)[item].split()
+                expected.add((i, item))
+        rows.append((i, " ".join(words)))
+    assert found_in(table(rows), build_index(spark.createDataFrame(items, "item_id long, text string"))) == expected
 
 
 def test_no_passages_or_documents(spark, table):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = table([(1, "some text"), (2, None)])
-    assert found_in(docs, build_index(none, docs)) == set()
+    assert found_in(docs, build_index(none)) == set()
     some = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
-    assert found_in(table([]), build_index(some, table([]))) == set()
+    assert found_in(table([]), build_index(some)) == set()
 
 
 @settings(max_examples=100, deadline=None)
