@@ -95,6 +95,17 @@ def test_knn_approx_recall_and_true_cosines(spark):
         assert math.isclose(r.cosine, true, rel_tol=1e-5, abs_tol=1e-9)
 
 
+def test_probe_count_is_calibrated_on_the_whole_table(spark):
+    rng = np.random.default_rng(5)
+    cents = np.array([[-1.0, 0.0, 0.0], [1.0, 1e-3, 0.0], [1.0, -1e-3, 0.0]])
+    # the last 1600 vectors have neighbours in two cells, those before in one
+    u = np.stack([np.r_[-np.ones(2400), np.ones(1600)], rng.uniform(-1e-4, 1e-4, 4000), rng.uniform(-0.1, 0.1, 4000)], axis=1)
+    u /= np.linalg.norm(u, axis=1, keepdims=True)
+    vd = spark.createDataFrame([(i, 3, x.tolist()) for i, x in enumerate(u)], "vec_id long, dim int, u array<double>")
+    homes = spark.createDataFrame([(i, int(c)) for i, c in enumerate(np.argmax(u @ cents.T, axis=1))], "vec_id long, home int")
+    assert vectors.calibrate_probes(vd, cents, homes, 10, 0.95, 7) == 2
+
+
 def _strict_json(text):
     def bad_constant(name):
         raise ValueError(name)
