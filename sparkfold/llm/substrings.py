@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.llm.fmindex import RepeatIndex
-from sparkfold.llm.text import Words, mix, over_slices, powers, slices, words_of
+from sparkfold.llm.text import Words, over_slices, range_hash, slices, words_of
 from sparkfold.session import shared_dir
 from sparkfold.sources import read_table
 
@@ -21,17 +21,6 @@ ANCHOR = 8
 INDEX_WORDS = 1 << 20
 
 _POSITION = np.uint64((1 << 26) - 1)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_inverse = np.ones(1, np.uint64)
-
-
-def _range_hash(words: np.ndarray):
-    """Function that hashes any ranges of ``words``, equal for equal words anywhere."""
-    global _inverse
-    if len(_inverse) <= len(words):
-        _inverse = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(words) + 1024, _INVERSE)]))
-    upto = np.concatenate([[np.uint64(0)], np.cumsum(words * powers(len(words)), dtype=np.uint64)])
-    return lambda a, b: mix((upto[b] - upto[a]) * _inverse[a])
 
 
 def _passages(width: int, anchor: int):
@@ -40,7 +29,7 @@ def _passages(width: int, anchor: int):
             words = words_of(batch["text"])
             if len(words.start) < width:
                 continue
-            digest = _range_hash(words.hashes())
+            digest = range_hash(words.hashes())
             at = np.arange(len(words.start) - anchor + 1)
             grams = digest(at, at + anchor)
             # smallest candidate of each window, the first of equal ones: hash above, position below

@@ -49,6 +49,19 @@ def powers(n: int) -> np.ndarray:
     return _powers[:n]
 
 
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_inverse = np.ones(1, np.uint64)
+
+
+def range_hash(words: np.ndarray):
+    """Function that hashes any ranges of ``words``, equal for equal words anywhere."""
+    global _inverse
+    if len(_inverse) <= len(words):
+        _inverse = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(words) + 1024, _INVERSE)]))
+    upto = np.concatenate([[np.uint64(0)], np.cumsum(words * powers(len(words)), dtype=np.uint64)])
+    return lambda a, b: mix((upto[b] - upto[a]) * _inverse[a])
+
+
 @dataclass
 class Words:
     """Words of a run of documents.
