@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sparkfold.llm.packing import Encoder
-from sparkfold.llm.text import per_document, slices
+from sparkfold.llm.text import slices
 from sparkfold.session import scratch_path
 from sparkfold.sources import read_table
 
 #: Links that make up at least one in so many of all are common: there can be no
 #: more of them than that, so tasks can hold them.  The others are joined.
 COMMON = 1 << 20
-#: Different links that a task counts before it hands them on.
-HELD = 1 << 22
 
 
 @dataclass
@@ -148,37 +146,10 @@ def align(docs: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
         _align(byte_bpe, piece_bpe), "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>")
 
 
-def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Values of all lists, and where each list begins in them, with the total last."""
-    size = np.asarray(column.value_lengths().fill_null(0))
-    return np.asarray(column.flatten()), np.append(0, np.cumsum(size, dtype=np.int64))
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each link stands in the partition, HELD different ones at a time."""
-    keys, counts, fresh, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
-
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        new, n = np.unique(np.concatenate([np.zeros(0, np.int64), *fresh]), return_counts=True)
-        both, back = np.unique(np.concatenate([keys, new]), return_inverse=True)
-        return both, np.bincount(back, np.concatenate([counts, n]), len(both)).astype(np.int64)
-
-    for batch in batches:
-        fresh.append(_flat(batch["links"])[0])
-        size += len(fresh[-1])
-        if size > HELD:
-            (keys, counts), fresh, size = merged(), [], 0
-            if len(keys) > HELD:
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["link", "n"])
-                keys, counts = keys[:0], counts[:0]
-    keys, counts = merged()
-    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["link", "n"])
-
-
 def count_links(rows: DataFrame, size_b: int) -> DataFrame:
     """(link, n, best) of each different link in the lists ``rows.links``: how often it stands there in all rows, and
     whether no other link of the same token of b, of which there are ``size_b``, stands there more often."""
-    counts = rows.select("links").mapInArrow(_count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+    counts = rows.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n"))
     path = scratch_path(rows.sparkSession, "links")
     counts.write.parquet(path)
     counts = rows.sparkSession.read.schema("link long, n long").parquet(path).withColumn("b", F.col("link") % size_b)
@@ -190,42 +161,21 @@ def with_link_counts(rows: DataFrame, size_b: int, common: int = COMMON) -> Data
     """Replace ``links`` by n_best, how many of a row's links are their b token's most frequent one, and count_sum,
     the sum of the links' counts in all rows.
 
-    ``rows`` is read several times, so it should be a written table.  Links that
-    make up at least one in ``common`` of all are looked up where the lists are;
-    the others are joined.  That changes no result.
+    ``rows`` is read several times, so it should be a written table; ``row``
+    tells its rows apart.  Links that make up at least one in ``common`` of all
+    are looked up where the lists are; only the others are dealt out by link.
+    That changes no result.
     """
-    spark = rows.sparkSession
     counts = count_links(rows, size_b)
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     often = F.col("n") * common >= total
-    table = counts.where(often).orderBy("link").toArrow()
-    held = spark.sparkContext.broadcast([table[c].to_numpy() for c in ("link", "n", "best")])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, n, best = held.value
-        for batch in batches:
-            links, first = _flat(batch["links"])
-            at = np.minimum(np.searchsorted(keys, links), max(len(keys) - 1, 0))
-            known = keys[at] == links if len(keys) else np.zeros(len(links), bool)
-            at = at[known]
-            sums = np.zeros((len(links), 2), np.int64)
-            sums[known, 0], sums[known, 1] = best[at], n[at]
-            sums = per_document(sums, first)
-            rest = np.flatnonzero(~known)
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], pa.array(sums[:, 0]), pa.array(sums[:, 1]),
-                 pa.ListArray.from_arrays(pa.array(np.searchsorted(rest, first).astype(np.int32)), pa.array(links[rest]))],
-                ["row", "best", "sum", "rare"])
-
-    path = scratch_path(spark, "link-sums")
-    kinds = "row long, best long, sum long, rare array<long>"
-    rows.select("row", "links").mapInArrow(run, kinds).write.parquet(path)
-    sums = spark.read.schema(kinds).parquet(path)
-    rare = sums.select("row", F.explode("rare").alias("link")).join(counts.where(~often), "link").groupBy("row").agg(
-        F.count_if("best").alias("more_best"), F.sum("n").alias("more_sum"))
-    sums = sums.drop("rare").join(rare, "row", "left").select(
-        "row", (F.col("best") + F.coalesce("more_best", F.lit(0))).alias("n_best"), (F.col("sum") + F.coalesce("more_sum", F.lit(0))).alias("count_sum"))
-    return rows.drop("links").join(sums, "row").drop("row")
+    links = rows.select("row", F.explode("links").alias("link"))
+    near = links.join(F.broadcast(counts.where(often)), "link")
+    far = links.join(F.broadcast(counts.where(often).select("link")), "link", "left_anti").join(counts.where(~often), "link")
+    sums = [part.groupBy("row").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum")) for part in (near, far)]
+    sums = sums[0].unionByName(sums[1]).groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    found = rows.drop("links").join(sums, "row", "left").drop("row")
+    return found.fillna(0, ["n_best", "count_sum"])
 
 
 def alignment_digests(docs: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
