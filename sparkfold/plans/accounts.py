@@ -115,12 +115,12 @@ def merchant_name_keys(spark: SparkSession, base: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) stating what each query above returns; the
 # tests run it over the same tables and compare.
 
-_CHANGES_CTE = """
+CHANGES_CTE = """
 ch AS (SELECT * FROM account_changes WHERE op IN ('I', 'U', 'D')
        QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY changed_at) = 1)
 """
 
-ACCOUNT_MERGE_SQL = "WITH " + _CHANGES_CTE + """,
+ACCOUNT_MERGE_SQL = "WITH " + CHANGES_CTE + """,
 last AS (SELECT * FROM ch
          QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY change_id DESC) = 1),
 firstc AS (SELECT account_id, arg_min(changed_at, change_id) AS first_at FROM ch
@@ -138,7 +138,7 @@ LEFT JOIN firstc f ON f.account_id = coalesce(a.account_id, l.account_id)
 WHERE l.op IS DISTINCT FROM 'D'
 """
 
-ACCOUNT_HISTORY_SQL = "WITH " + _CHANGES_CTE + """,
+ACCOUNT_HISTORY_SQL = "WITH " + CHANGES_CTE + """,
 v AS (SELECT account_id, 0 AS src, NULL::BIGINT AS cid, email, display_name, country,
              risk_tier, updated_at AS valid_from FROM accounts
       UNION ALL

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfold.functions.time import year_range
+from sparkfold.operators.ranks import exact_quantiles
 from sparkfold.sources.tables import read_table
 
 ORDER_COLS = ["o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate",
@@ -101,21 +102,12 @@ def price_statistics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    """Exact, linearly interpolated median, p90 and p99 of line prices per return flag.
-
-    Prices are first counted per (flag, price) so the shuffle carries each
-    distinct value once; the exact percentile then weighs each value by its
-    count, so the final per-group state is bounded by distinct prices, not rows.
-    """
+    """Exact, linearly interpolated median, p90 and p99 of line prices per return flag."""
     li = read_table(spark, base, "lineitem").select("l_returnflag", "l_extendedprice")
-    freq = li.groupBy("l_returnflag", "l_extendedprice").agg(F.count(F.lit(1)).alias("_w"))
-    q = freq.groupBy("l_returnflag").agg(
-        F.coalesce(F.sum(F.when(F.col("l_extendedprice").isNotNull(), F.col("_w"))),
-                   F.lit(0)).alias("n_values"),
-        F.percentile("l_extendedprice", [0.5, 0.9, 0.99], F.col("_w")).alias("_q"))
-    return q.select(
-        "l_returnflag", "n_values",
-        F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+    flags = li.groupBy(F.col("l_returnflag").alias("flag")).agg(F.count("l_extendedprice").alias("n_values"))
+    found = exact_quantiles(li, ["l_returnflag"], "l_extendedprice", [0.5, 0.9, 0.99])
+    return flags.join(found, flags["flag"].eqNullSafe(found["l_returnflag"]), "left").select(
+        F.col("flag").alias("l_returnflag"), "n_values", *(F.col("quantiles")[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))))
 
 
 def filter_project(spark: SparkSession, base: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.functions.json import json_array_size, json_number, json_string, parse_object
 from sparkfold.functions.time import epoch_micros
+from sparkfold.operators.ranks import values_at_ranks
 from sparkfold.session import shared_dir
 from sparkfold.sources.tables import read_table
 from sparkfold.sources.warehouse import open_table, table_dir, write_date_partitioned
@@ -245,17 +246,21 @@ def payments_usd(spark: SparkSession, base: str) -> DataFrame:
         "amount_usd")
 
 
-def payment_fees(spark: SparkSession, base: str) -> DataFrame:
-    """Gateway fee of each clean payment from its channel and US-dollar amount band."""
-    p = payments_usd_frame(spark, base).select("payment_id", "channel", "amount_usd")
+def payment_fees_frame(spark: SparkSession, base: str) -> DataFrame:
+    p = payments_usd_frame(spark, base).select("payment_id", "merchant_id", "channel", "amount_usd")
     bands = read_table(spark, base, "fee_bands")
     cond = ((p.channel == bands.channel) & (bands.min_usd <= p.amount_usd)
             & (bands.max_usd.isNull() | (p.amount_usd < bands.max_usd)))
     j = p.join(bands, cond, "left")
-    return j.select(p.payment_id, p.channel, p.amount_usd, bands.band_id,
+    return j.select(p.payment_id, p.merchant_id, p.channel, p.amount_usd, bands.band_id,
                     (p.amount_usd * bands.pct_fee + bands.fixed_fee_usd).alias("fee_usd"))
 
 
+def payment_fees(spark: SparkSession, base: str) -> DataFrame:
+    """Gateway fee of each clean payment from its channel and US-dollar amount band."""
+    return payment_fees_frame(spark, base).drop("merchant_id")
+
+
 def top_merchants_by_volume(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` merchants with the largest approved US-dollar volume, with names."""
     p = payments_usd_frame(spark, base).where(F.col("status") == "approved")
@@ -271,16 +276,28 @@ def top_merchants_by_volume(spark: SparkSession, base: str, k: int = 10) -> Data
 
 # ---------------------------------------------------------------- settlement money
 
-def _settled_with_merchant(spark: SparkSession, base: str) -> DataFrame:
-    s = settlements_clean_frame(spark, base).where("has_payment")
-    merchant = read_table(spark, base, "payments").select("payment_id", "merchant_id").distinct()
-    return s.join(merchant, on="payment_id")
+def first_merchants(spark: SparkSession, base: str) -> DataFrame:
+    """(payment_id, merchant_id) of every payment, from its earliest delivery."""
+    p = read_table(spark, base, "payments").select("payment_id", "merchant_id", "received_at")
+    return p.groupBy("payment_id").agg(F.min_by("merchant_id", "received_at").alias("merchant_id"))
 
 
-def merchant_daily_net_frame(spark: SparkSession, base: str, settle_date: date | None = None) -> DataFrame:
-    s = _settled_with_merchant(spark, base)
+def merchant_lines(spark: SparkSession, base: str, settle_date: date | None = None) -> DataFrame:
+    """Settlement lines of known payments, each once, with settle_date and the payment's merchant.
+
+    With ``settle_date`` only that date's lines are read.
+    """
+    lines = read_table(spark, base, "settlements")
     if settle_date:
-        s = s.where(F.col("settle_date") == F.lit(settle_date))
+        day = F.lit(settle_date).cast("timestamp_ntz")
+        lines = lines.where((F.col("settled_at") >= day) & (F.col("settled_at") < day + F.expr("INTERVAL 1 DAY")))
+    lines = lines.select("settlement_id", "payment_id", "kind", "amount_minor", "currency", "settled_at")
+    return (lines.dropDuplicates(["settlement_id"]).withColumn("settle_date", F.to_date("settled_at"))
+            .join(first_merchants(spark, base), "payment_id"))
+
+
+def merchant_daily_net_frame(spark: SparkSession, base: str, settle_date: date | None = None) -> DataFrame:
+    s = merchant_lines(spark, base, settle_date)
     j = with_rate_at(spark, base, s, "currency", "settled_at").where(
         F.col("usd_rate").isNotNull())
     usd = F.col("amount_minor") / F.lit(100.0) * F.col("usd_rate")
@@ -298,12 +315,15 @@ def merchant_daily_net_frame(spark: SparkSession, base: str, settle_date: date |
 def merchant_daily_net(spark: SparkSession, base: str, settle_date: date | None = None) -> DataFrame:
     """Daily settled US-dollar money per merchant, written partitioned by settle_date.
 
-    With ``settle_date`` only that date is computed again and replaced.  The
-    whole table is returned in either case.
+    With ``settle_date`` only that date is computed again and replaced, even if
+    it has no line any more.  The whole table is returned in either case.
     """
     path = table_dir(spark, base, "merchant_daily_net")
     net = merchant_daily_net_frame(spark, base, settle_date)
-    write_date_partitioned(net, path, "settle_date", "merchant_id", dynamic=settle_date is not None)
+    if settle_date:
+        net.drop("settle_date").write.mode("overwrite").parquet(f"{path}/settle_date={settle_date.isoformat()}")
+    else:
+        write_date_partitioned(net, path, "settle_date", "merchant_id")
     return spark.read.schema(net.schema).parquet(path).select(
         "merchant_id", "settle_date", "n_lines", "captured_usd", "refunded_usd",
         "chargeback_usd", "net_usd")
@@ -311,7 +331,7 @@ def merchant_daily_net(spark: SparkSession, base: str, settle_date: date | None
 
 def merchant_chargeback_rates(spark: SparkSession, base: str) -> DataFrame:
     """Chargeback lines over capture lines per merchant with at least one capture."""
-    s = _settled_with_merchant(spark, base)
+    s = merchant_lines(spark, base)
     agg = s.groupBy("merchant_id").agg(
         F.count_if(F.col("kind") == "capture").alias("n_captures"),
         F.count_if(F.col("kind") == "chargeback").alias("n_chargebacks"))
@@ -411,30 +431,17 @@ def approx_distinct_accounts(spark: SparkSession, base: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Median, p90 and p99 of approved amounts per currency, each an amount of the group.
 
-    Amounts are first counted per (currency, amount), so the work after the
-    map-side combine is bounded by distinct amounts, not payments.  A
-    running count over each currency's distinct amounts gives every value
-    its rank range; the estimate for q is the value holding the rank nearest
-    q * n, which also keeps the error within 0.01 * n for small groups
-    (the next-rank rule of a sketch can miss by almost one rank).
+    The estimate for q is the value at the rank nearest to q * n, which keeps
+    the error within 0.01 * n for small groups too (the next-rank rule of a
+    sketch can miss by almost one rank).
     """
     p = clean_payments_frame(spark, base, columns=[]).where(F.col("status") == "approved")
-    freq = p.groupBy("currency", "amount_minor").agg(F.count(F.lit(1)).alias("w"))
-    by_cur = Window.partitionBy("currency")
-    running = by_cur.orderBy("amount_minor").rowsBetween(Window.unboundedPreceding,
-                                                         Window.currentRow)
-    ranked = freq.select("currency", "amount_minor", "w",
-                         F.sum("w").over(running).alias("cum"),
-                         F.sum("w").over(by_cur).alias("n"))
 
-    def at(q: float) -> Column:
-        target = F.greatest(F.lit(1), F.least(F.col("n"), F.round(F.col("n") * q)))
-        hit = (F.col("cum") >= target) & (F.col("cum") - F.col("w") < target)
-        return F.min(F.when(hit, F.col("amount_minor"))).cast("bigint")
+    def nearest(n: Column) -> list[Column]:
+        return [F.greatest(F.lit(1), F.least(n, F.round(n * q))) - 1 for q in (0.5, 0.9, 0.99)]
 
-    return ranked.groupBy("currency").agg(
-        F.first("n").alias("n_payments"), at(0.5).alias("p50"), at(0.9).alias("p90"),
-        at(0.99).alias("p99"))
+    found = values_at_ranks(p, ["currency"], "amount_minor", nearest)
+    return found.select("currency", F.col("n").alias("n_payments"), *(F.col("values")[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))))
 
 
 # ---------------------------------------------------------------- quotes
@@ -538,7 +545,7 @@ def payments_incremental_merge(spark: SparkSession, base: str,
 # Reference SQL (DuckDB dialect) stating what each query above returns; the
 # tests run it over the same tables and compare.
 
-_VALIDATED_CTE = """
+VALIDATED_CTE = """
 first AS (SELECT * FROM payments
           QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY received_at) = 1),
 norm AS (SELECT payment_id, event_time, received_at, CAST(event_time AS DATE) AS event_date,
@@ -568,24 +575,24 @@ lines AS (SELECT * FROM settlements
           QUALIFY row_number() OVER (PARTITION BY settlement_id ORDER BY batch_file) = 1)
 """
 
-PAYMENTS_CLEAN_SQL = "WITH " + _VALIDATED_CTE + "SELECT * FROM clean"
+PAYMENTS_CLEAN_SQL = "WITH " + VALIDATED_CTE + "SELECT * FROM clean"
 
-PAYMENTS_REJECTS_SQL = "WITH " + _VALIDATED_CTE + """
+PAYMENTS_REJECTS_SQL = "WITH " + VALIDATED_CTE + """
 SELECT payment_id, received_at, reason, amount_minor, raw_currency AS currency,
        raw_status AS status
 FROM validated WHERE reason IS NOT NULL
 """
 
-SETTLEMENTS_CLEAN_SQL = "WITH " + _VALIDATED_CTE + """
+SETTLEMENTS_CLEAN_SQL = "WITH " + VALIDATED_CTE + """
 SELECT settlement_id, payment_id, kind, amount_minor, currency, settled_at,
        CAST(settled_at AS DATE) AS settle_date, batch_file,
        payment_id IN (SELECT payment_id FROM payments) AS has_payment
 FROM lines
 """
 
-PAYMENTS_USD_SQL = "WITH " + _VALIDATED_CTE + "SELECT * FROM usd"
+PAYMENTS_USD_SQL = "WITH " + VALIDATED_CTE + "SELECT * FROM usd"
 
-PAYMENT_FEES_SQL = "WITH " + _VALIDATED_CTE + """
+PAYMENT_FEES_SQL = "WITH " + VALIDATED_CTE + """
 SELECT u.payment_id, c.channel, u.amount_usd, b.band_id,
        u.amount_usd * b.pct_fee + b.fixed_fee_usd AS fee_usd
 FROM usd u JOIN clean c USING (payment_id)
@@ -593,7 +600,7 @@ LEFT JOIN fee_bands b ON b.channel = c.channel AND u.amount_usd >= b.min_usd
                      AND (b.max_usd IS NULL OR u.amount_usd < b.max_usd)
 """
 
-TOP_MERCHANTS_BY_VOLUME_SQL = "WITH " + _VALIDATED_CTE + """,
+TOP_MERCHANTS_BY_VOLUME_SQL = "WITH " + VALIDATED_CTE + """,
 vol AS (SELECT c.merchant_id, count(*) AS n_payments, sum(u.amount_usd) AS volume_usd
         FROM usd u JOIN clean c USING (payment_id) WHERE c.status = 'approved'
         GROUP BY c.merchant_id)
@@ -604,14 +611,14 @@ QUALIFY rank <= 10
 """
 
 _SETTLED_USD_CTE = """,
-pm AS (SELECT DISTINCT payment_id, merchant_id FROM payments),
+pm AS (SELECT payment_id, arg_min(merchant_id, received_at) AS merchant_id FROM payments GROUP BY payment_id),
 settled AS (SELECT pm.merchant_id, l.kind, CAST(l.settled_at AS DATE) AS settle_date,
                    l.amount_minor / 100 * q.usd_rate AS usd
             FROM lines l JOIN pm USING (payment_id)
             ASOF JOIN quotes q ON l.currency = q.currency AND l.settled_at >= q.quoted_at)
 """
 
-MERCHANT_DAILY_NET_SQL = "WITH " + _VALIDATED_CTE + _SETTLED_USD_CTE + """
+MERCHANT_DAILY_NET_SQL = "WITH " + VALIDATED_CTE + _SETTLED_USD_CTE + """
 SELECT merchant_id, settle_date, count(*) AS n_lines,
        coalesce(sum(usd) FILTER (WHERE kind = 'capture'), 0) AS captured_usd,
        coalesce(sum(usd) FILTER (WHERE kind = 'refund'), 0) AS refunded_usd,
@@ -620,8 +627,8 @@ SELECT merchant_id, settle_date, count(*) AS n_lines,
 FROM settled GROUP BY merchant_id, settle_date
 """
 
-MERCHANT_CHARGEBACK_RATES_SQL = "WITH " + _VALIDATED_CTE + """,
-pm AS (SELECT DISTINCT payment_id, merchant_id FROM payments)
+MERCHANT_CHARGEBACK_RATES_SQL = "WITH " + VALIDATED_CTE + """,
+pm AS (SELECT payment_id, arg_min(merchant_id, received_at) AS merchant_id FROM payments GROUP BY payment_id)
 SELECT merchant_id, count(*) FILTER (WHERE kind = 'capture') AS n_captures,
        count(*) FILTER (WHERE kind = 'chargeback') AS n_chargebacks,
        n_chargebacks / n_captures AS chargeback_rate
@@ -629,7 +636,7 @@ FROM lines JOIN pm USING (payment_id)
 GROUP BY merchant_id HAVING n_captures > 0
 """
 
-SETTLEMENT_RECONCILIATION_SQL = "WITH " + _VALIDATED_CTE + """,
+SETTLEMENT_RECONCILIATION_SQL = "WITH " + VALIDATED_CTE + """,
 auth AS (SELECT payment_id, amount_minor FROM clean WHERE status = 'approved'),
 sums AS (SELECT payment_id,
                 coalesce(sum(amount_minor) FILTER (WHERE kind = 'capture'), 0) AS cap,
@@ -663,7 +670,7 @@ SELECT CAST(event_time AS DATE) AS event_date,
 FROM p GROUP BY ALL
 """
 
-TAG_COUNTS_SQL = "WITH " + _VALIDATED_CTE + """,
+TAG_COUNTS_SQL = "WITH " + VALIDATED_CTE + """,
 t AS (SELECT DISTINCT payment_id, merchant_id, trim(tag) AS tag
       FROM (SELECT payment_id, merchant_id, unnest(tags) AS tag FROM clean)
       WHERE tag IS NOT NULL AND trim(tag) <> '')
@@ -671,7 +678,7 @@ SELECT tag, count(*) AS n_payments, count(DISTINCT merchant_id) AS n_merchants
 FROM t GROUP BY tag
 """
 
-PAYLOAD_FIELDS_SQL = "WITH " + _VALIDATED_CTE + """,
+PAYLOAD_FIELDS_SQL = "WITH " + VALIDATED_CTE + """,
 v AS (SELECT payment_id, CASE WHEN json_valid(payload) THEN payload END AS j FROM clean),
 p AS (SELECT payment_id, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS j FROM v)
 SELECT payment_id, j IS NOT NULL AS payload_ok,

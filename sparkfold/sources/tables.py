@@ -42,6 +42,10 @@ SCHEMAS: dict[str, str] = {
         "settlement_id bigint, payment_id bigint, kind string, amount_minor bigint, currency string, "
         "settled_at timestamp_ntz, batch_file string"
     ),
+    "wallet_payments": (
+        "wallet_payment_id bigint, event_time timestamp_ntz, received_at timestamp_ntz, account_id bigint, "
+        "merchant_id bigint, amount_minor bigint, currency string, status string"
+    ),
     "accounts": (
         "account_id bigint, email string, display_name string, country string, risk_tier string, "
         "created_at timestamp_ntz, updated_at timestamp_ntz"

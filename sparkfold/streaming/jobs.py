@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sparkfold.functions.time import epoch_micros
 from sparkfold.operators.joins import band_join
 from sparkfold.plans.events import gap_sessions
-from sparkfold.plans.payments import (_VALIDATED_CTE, VALID_STATUSES, _clean_code, first_deliveries,
+from sparkfold.plans.payments import (VALIDATED_CTE, VALID_STATUSES, _clean_code, first_deliveries,
                                       known_currencies)
 from sparkfold.sources.tables import SCHEMAS
 from sparkfold.streaming.runner import (job_paths, latest_by_key, read_log, read_stream, run_batches,
@@ -474,14 +474,14 @@ FROM payments
 QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY received_at) = 1
 """
 
-STREAM_MERCHANT_HOURLY_SQL = "WITH " + _VALIDATED_CTE + """
+STREAM_MERCHANT_HOURLY_SQL = "WITH " + VALIDATED_CTE + """
 SELECT merchant_id, currency, date_trunc('hour', event_time) AS window_start,
        date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
        count(*) AS n_payments, sum(amount_minor) AS amount_minor_sum
 FROM clean WHERE status = 'approved' GROUP BY ALL
 """
 
-STREAM_CAPTURE_JOIN_SQL = "WITH " + _VALIDATED_CTE + """
+STREAM_CAPTURE_JOIN_SQL = "WITH " + VALIDATED_CTE + """
 SELECT c.payment_id, l.settlement_id, c.event_time, l.settled_at, c.amount_minor,
        l.amount_minor AS captured_minor
 FROM clean c JOIN lines l USING (payment_id)
@@ -489,7 +489,7 @@ WHERE c.status = 'approved' AND l.kind = 'capture'
   AND l.settled_at >= c.event_time AND l.settled_at <= c.event_time + INTERVAL 7 DAY
 """
 
-PAYMENT_LIFECYCLE_STATE_SQL = "WITH " + _VALIDATED_CTE + """,
+PAYMENT_LIFECYCLE_STATE_SQL = "WITH " + VALIDATED_CTE + """,
 agg AS (SELECT payment_id, count(*) AS n_lines,
                coalesce(sum(amount_minor) FILTER (WHERE kind = 'capture'), 0) AS cap,
                coalesce(sum(amount_minor) FILTER (WHERE kind = 'refund'), 0) AS ref,

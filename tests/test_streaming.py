@@ -28,7 +28,7 @@ def split(source: str, base: str, names: list[str], parts: int) -> None:
             pq.write_table(table.take(list(range(i, table.num_rows, parts))), f"{base}/{name}.parquet/{i}.parquet")
     for other in os.listdir(source):
         if other.endswith(".parquet") and other[:-8] not in names:
-            shutil.copy(f"{source}/{other}", f"{base}/{other}")
+            shutil.copyfile(f"{source}/{other}", f"{base}/{other}")
 
 
 def expected(source: str, sql: str, columns: list[str]) -> list[tuple]:

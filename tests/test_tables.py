@@ -53,7 +53,7 @@ def test_grand_total_without_orders_and_infinite_price(spark, tmp_path):
 @pytest.fixture
 def feed(tmp_path):
     """Writes a made-up payment feed: copies of one payment with the given changes."""
-    shutil.copy(f"{SMALL}/fx_rates.parquet", tmp_path)
+    shutil.copyfile(f"{SMALL}/fx_rates.parquet", tmp_path / "fx_rates.parquet")
     table = pq.read_table(f"{SMALL}/payments.parquet")
     row = {**table.slice(0, 1).to_pylist()[0], "amount_minor": 100, "currency": "USD", "status": "approved"}
 
@@ -88,7 +88,7 @@ def test_all_rejected_and_corrected_time(spark, feed):
 
 def test_one_date_is_computed_again(spark, tmp_path):
     for name in ("payments", "settlements", "fx_rates"):
-        shutil.copy(f"{SMALL}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{SMALL}/{name}.parquet", tmp_path / f"{name}.parquet")
     before = {tuple(r) for r in payments.merchant_daily_net(spark, str(tmp_path)).collect()}
     day = max(r[1] for r in before)
     table = pq.read_table(tmp_path / "settlements.parquet")
