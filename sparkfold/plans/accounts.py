@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sparkfold.sources.tables import read_table
-from sparkfold.sources.warehouse import table_dir
+from sparkfold.sources.warehouse import open_table, replace_partitions, row_digest, table_dir, update_table
 
 VALUE_COLS = ["email", "display_name", "country", "risk_tier"]
+HISTORY_DDL = ("account_id bigint, version int, email string, display_name string, country string, risk_tier string, "
+               "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean")
+#: Parts of the account tables; a change of one account writes one part again.
+PARTS = 32
 ACCOUNT_COLS = ["account_id", *VALUE_COLS, "created_at", "updated_at"]
 
 
@@ -44,23 +48,28 @@ def merge_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     return out
 
 
+def in_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` with the part of the account tables that each account_id belongs to."""
+    return rows.withColumn("part", F.pmod(F.hash("account_id"), F.lit(PARTS)))
+
+
 def account_merge(spark: SparkSession, base: str) -> DataFrame:
     """Current account table after applying the change feed to the snapshot.
 
-    The merged table is written as a new version next to the source; applying
-    the same feed to the result again yields the same rows (a redelivered
-    change counts once, and the latest change still decides).
+    The table is changed in place: only the parts that hold an account with new
+    changes are written again, so the same feed applied again writes nothing.
+    Late and repeated changes are settled by change_id.
     """
-    merged = merge_changes(read_table(spark, base, "accounts"), valid_changes(spark, base))
+    merged = in_parts(merge_changes(read_table(spark, base, "accounts"), valid_changes(spark, base)))
     path = table_dir(spark, base, "accounts_current")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*ACCOUNT_COLS)
+    update_table(merged, path, "part")
+    return spark.read.schema(merged.schema).parquet(path).select(*ACCOUNT_COLS)
 
 
 def history_frame(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """Type-2 versions of accounts from a snapshot and a change feed."""
     snap = accounts.select("account_id", *VALUE_COLS, F.col("updated_at").alias("valid_from"),
-                           F.lit(-1).cast("bigint").alias("_seq"), F.lit("S").alias("_op"))
+                           F.lit(-(2**63) + 1).alias("_seq"), F.lit("S").alias("_op"))
     ch = changes.select("account_id", *VALUE_COLS, F.col("changed_at").alias("valid_from"),
                         F.col("change_id").alias("_seq"), F.col("op").alias("_op"))
     rows = snap.unionByName(ch)
@@ -72,13 +81,42 @@ def history_frame(accounts: DataFrame, changes: DataFrame) -> DataFrame:
         "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
+def history_paths(spark: SparkSession, base: str) -> tuple[str, str]:
+    """Tables of closed and of current versions."""
+    return table_dir(spark, base, "account_versions_closed"), table_dir(spark, base, "account_versions_current")
+
+
+def publish_history(versions: DataFrame, closed_path: str, current_path: str) -> None:
+    """Bring the tables of closed and current versions up to date with ``versions``.
+
+    New closed versions are appended.  Written ones stay as they are, unless a
+    change that came late falls between them: then their part is written again.
+    Of the current versions only parts that differ are.
+    """
+    spark = versions.sparkSession
+    rows = in_parts(versions)
+    closed = rows.where("not is_current")
+    key = ["part", "account_id", "version"]
+    digests = lambda df, name: df.select(*key, row_digest(rows.columns).alias(name))
+    written = open_table(spark, closed_path, rows.schema, "part")
+    stale = digests(written, "old").join(digests(closed, "new"), key, "left").where("new is null or old <> new")
+    stale = [r.part for r in stale.select("part").distinct().collect()]
+    replace_partitions(closed, closed_path, "part", stale)
+    fresh = closed.where(~F.col("part").isin(stale)).join(written.select(key), key, "left_anti")
+    fresh.repartition("part").write.mode("append").partitionBy("part").parquet(closed_path)
+    update_table(rows.where("is_current"), current_path, "part")
+
+
+def read_history(spark: SparkSession, base: str) -> DataFrame:
+    """All versions in the tables that :func:`account_history` keeps; none if it hasn't run yet."""
+    parts = [open_table(spark, path, f"{HISTORY_DDL}, part int", "part") for path in history_paths(spark, base)]
+    return parts[0].unionByName(parts[1])
+
+
 def account_history(spark: SparkSession, base: str) -> DataFrame:
-    """Write and return the type-2 account history (one row per version)."""
-    hist = history_frame(read_table(spark, base, "accounts"), valid_changes(spark, base))
-    path = table_dir(spark, base, "accounts_history")
-    hist.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(
-        "account_id", "version", *VALUE_COLS, "valid_from", "valid_to", "is_current")
+    """Keep and return the type-2 account history (one row per version)."""
+    publish_history(history_frame(read_table(spark, base, "accounts"), valid_changes(spark, base)), *history_paths(spark, base))
+    return read_history(spark, base).drop("part")
 
 
 def duplicate_email_accounts(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,3 +51,40 @@ def write_date_partitioned(df: DataFrame, path: str, date_col: str, key_col: str
     writer = df.repartitionByRange(F.col(date_col), F.col(key_col)).write.mode(mode)
     writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.partitionBy(date_col).parquet(path)
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row that also tells nulls apart."""
+    return F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))
+
+
+def replace_partitions(rows: DataFrame, path: str, partition: str, values: Sequence) -> None:
+    """Replace the partitions ``values`` of the table at ``path`` by those of ``rows``, and leave all others alone.
+
+    ``rows`` may be read from the same table: they are put in the shared folder
+    first.  A partition without rows is left empty.
+    """
+    shared_dir(rows.sparkSession)
+    if not len(values):
+        return
+    new = rows.where(F.col(partition).isin(list(values))).checkpoint()
+    new.repartition(F.col(partition), F.pmod(row_digest(new.columns), F.lit(4))).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    filled = {r[0] for r in new.select(partition).distinct().collect()}
+    for value in values:
+        if value not in filled:
+            new.drop(partition).limit(0).write.mode("overwrite").parquet(f"{path}/{partition}={value}")
+
+
+def update_table(rows: DataFrame, path: str, partition: str) -> list:
+    """Make the table at ``path`` hold exactly ``rows`` by rewriting only the partitions that differ; return these.
+
+    Partitions are compared by their number of rows and the sum of the rows'
+    hashes.  ``rows`` is computed twice, so it must not depend on chance.
+    """
+    digest = lambda df, n: df.groupBy(partition).agg(F.struct(F.count("*"), F.sum(row_digest(rows.columns).cast("decimal(38,0)"))).alias(n))
+    table = open_table(rows.sparkSession, path, rows.schema, partition).select(rows.columns)
+    changed = digest(rows, "new").join(digest(table, "old"), partition, "full").where(~F.col("new").eqNullSafe(F.col("old")))
+    values = [r[0] for r in changed.select(partition).collect()]  # one value for each partition
+    replace_partitions(rows, path, partition, values)
+    return values
