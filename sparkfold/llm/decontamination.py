@@ -18,7 +18,9 @@ FEATURES = 1 << 17
 RANK = 256
 #: Documents are compared in windows of three cells, one cell apart.
 CELL = 16
-#: Least cosine of a window and a passage for a closer look.
+#: A passage is looked for in pieces of a window's size.
+PIECE = 3 * CELL
+#: Share of the cosine that a piece's exact copy reaches, at which a window gets a closer look.
 COSINE = 0.3
 #: Share of a passage's words that a document must have in order: alone, or with the passage's last sentence.
 COPY, REWORDED, ANSWER = 0.8, 0.5, 0.8
@@ -40,8 +42,9 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def inverse_frequencies(passages: DataFrame) -> np.ndarray:
-    """Weight of each feature, from the number of different passages that have it; 1 at least.
+    """Weight of each feature, from the number of different passages that have it; never zero.
 
+    A word that no passage has weighs as much as one that a single passage has.
     Documents aren't counted: a passage copied into many of them would make its
     own words look common, and so be missed.
     """
@@ -50,7 +53,7 @@ def inverse_frequencies(passages: DataFrame) -> np.ndarray:
     n = counts.pop(-1) if -1 in counts else 0
     seen = np.zeros(FEATURES)
     seen[counts.index] = counts
-    return (1 + np.log((n + 1) / (seen + 1))).astype(np.float32)
+    return (0.2 + np.log((n + 1) / np.maximum(seen, 1))).astype(np.float32)
 
 
 @dataclass
@@ -61,9 +64,12 @@ class LatentIndex:
     row: np.ndarray  # of each feature in ``basis``; 0, which is all zeros, if no passage has it
     basis: np.ndarray
     items: list[int | None]
-    places: np.ndarray
-    words: list[np.ndarray]
+    words: list[list[int]]
     answer: list[int]  # words in the passage's last sentence
+    places: np.ndarray  # of each piece, of length 1
+    reach: np.ndarray  # cosine of each piece's exact copy with the piece's place
+    passage: np.ndarray  # that a piece belongs to
+    begin: np.ndarray  # of a piece in its passage, in words
 
 
 def _products(weight, rank: int, basis=None):
@@ -107,7 +113,7 @@ def latent_basis(passages: DataFrame, weight: np.ndarray, rank: int = RANK, turn
         rows = sums.groupBy("feature").agg(F.sort_array(F.collect_list(F.struct("i", "z")))["z"].alias("z")).toArrow()
         if not rows.num_rows:
             break
-        z = np.array(rows["z"].to_pylist())
+        z = np.asarray(rows["z"].combine_chunks().flatten()).reshape(rows.num_rows, -1)
         q = np.concatenate([np.zeros((1, min(z.shape))), np.linalg.qr(z)[0]])
         row = np.zeros(FEATURES, np.int64)
         row[np.asarray(rows["feature"])] = np.arange(1, len(q))
@@ -128,13 +134,22 @@ def build_index(passages: DataFrame, rank: int = RANK) -> LatentIndex:
     text = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
     words = words_of(text, letters=True)
     last = words_of(pa.array([_last_sentence(t) for t in text.to_pylist()], pa.string()), letters=True).count
-    feature, h = _features(words), words.hashes()
-    keep = np.flatnonzero(words.count)
-    vectors = weight[feature][:, None] * basis[row[feature]]
-    places = np.add.reduceat(vectors, words.first[keep], axis=0) if len(keep) else np.zeros((0, basis.shape[1]), np.float32)
-    places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
+    feature, h, count = _features(words), words.hashes(), words.count
+    keep = np.flatnonzero(count)
+    # each passage in equal pieces of at most PIECE words
+    pieces = -(-count[keep] // PIECE)
+    passage = np.repeat(np.arange(len(keep)), pieces)
+    nth = np.arange(len(passage)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begin = nth * count[keep][passage] // pieces[passage]
+    places, size = np.zeros((len(passage), basis.shape[1]), np.float32), np.zeros(len(passage))
+    if len(passage):
+        at = words.first[keep][passage] + begin
+        places = np.add.reduceat(weight[feature][:, None] * basis[row[feature]], at, axis=0)
+        size = np.sqrt(np.add.reduceat(weight[feature].astype(np.float64) ** 2, at))
+    length = np.maximum(np.linalg.norm(places, axis=1), 1e-9)
     ids = table["item_id"].to_pylist()
-    return LatentIndex(weight, row, basis, [ids[i] for i in keep], places, [h[words.first[i]:words.first[i + 1]] for i in keep], [int(last[i]) for i in keep])
+    return LatentIndex(weight, row, basis, [ids[i] for i in keep], [h[words.first[i]:words.first[i + 1]].tolist() for i in keep], [int(last[i]) for i in keep],
+                       places / length[:, None], np.minimum(length / np.maximum(size, 1e-9), 1), passage, begin)
 
 
 def _last_sentence(text: str) -> str:
@@ -157,7 +172,7 @@ def common_order(a: list[int], b: list[int]) -> int:
 
 
 def _candidates(index: LatentIndex, words: Words, cosine: float) -> Iterator[tuple[int, int, int, float]]:
-    """(document, cell, passage, cosine) of every window near enough to a passage."""
+    """(document, cell, piece, cosine) of every window near enough to a piece of a passage."""
     feature = _features(words)
     position = np.arange(len(feature)) - words.first[words.doc]
     per_doc = -(-words.count // CELL)
@@ -181,12 +196,14 @@ def _candidates(index: LatentIndex, words: Words, cosine: float) -> Iterator[tup
         total[same] += place[same + ahead]
         length[same] += size[same + ahead]
     length = np.sqrt(np.maximum(length, 1e-9))
-    near = np.flatnonzero(np.linalg.norm(total, axis=1) >= cosine * length)
+    least = cosine * index.reach
+    near = np.flatnonzero(np.linalg.norm(total, axis=1) >= least.min() * length)
     for at in range(0, len(near), 4096):
         some = near[at:at + 4096]
         likeness = total[some] @ index.places.T / length[some][:, None]
-        for i, item in zip(*np.nonzero(likeness >= cosine)):
-            yield int(doc[some[i]]), int(some[i] - begin[doc[some[i]]]), int(item), float(likeness[i, item])
+        window, piece = np.nonzero(likeness >= least)
+        place = some[window]
+        yield from zip(doc[place].tolist(), (place - begin[doc[place]]).tolist(), piece.tolist(), likeness[window, piece].tolist())
 
 
 FOUND = "array<struct<item_id: long, cosine: double, copied: double, answered: double, start: long, end: long>>"
@@ -194,17 +211,29 @@ FOUND = "array<struct<item_id: long, cosine: double, copied: double, answered: d
 
 def _compare(index: LatentIndex, words: Words, cosine: float) -> dict[tuple[int, int], tuple]:
     """Best match of each document and passage that are near enough and agree in order."""
-    h = words.hashes()
+    h, count, first = words.hashes().tolist(), words.count.tolist(), words.first.tolist()
     best: dict[tuple[int, int], tuple] = {}
-    for doc, cell, item, likeness in _candidates(index, words, cosine):
-        passage = index.words[item].tolist()
-        low = max(0, cell * CELL - len(passage) // 2)
-        high = min(int(words.count[doc]), (cell + 3) * CELL + len(passage) // 2)
-        part = h[words.first[doc] + low:words.first[doc] + high].tolist()
+    seen: set[tuple[int, int, int]] = set()
+    passages, starts = index.passage.tolist(), index.begin.tolist()
+    for doc, cell, piece, likeness in _candidates(index, words, cosine):
+        item = passages[piece]
+        passage = index.words[item]
+        at = cell * CELL - starts[piece]  # where the passage would begin
+        place = (doc, item, at // max(CELL, len(passage) // 8))
+        if place in seen:  # another piece has led here
+            continue
+        seen.add(place)
+        low, high = max(0, at - len(passage) // 2), min(count[doc], at + PIECE + len(passage) + len(passage) // 2)
+        part = h[first[doc] + low:first[doc] + high]
+        # no more words can be common in order than in any order
+        if sum(map(set(part).__contains__, passage)) < REWORDED * len(passage):
+            continue
         copied = common_order(passage, part) / len(passage)
+        if copied < REWORDED:
+            continue
         answer = passage[len(passage) - index.answer[item]:]
         answered = common_order(answer, part) / max(len(answer), 1)
-        if copied >= COPY or (copied >= REWORDED and answered >= ANSWER):
+        if copied >= COPY or answered >= ANSWER:
             best[doc, item] = max(best.get((doc, item), (0.0,)), (copied, answered, likeness, low, high))
     return best
 
@@ -212,9 +241,10 @@ def _compare(index: LatentIndex, words: Words, cosine: float) -> dict[tuple[int,
 def passages_in(text: Column, index: LatentIndex, cosine: float = COSINE) -> Column:
     """The indexed passages that each whole text contains, as an array of FOUND.
 
-    Windows over the text are placed in the latent space.  Where one has a
-    cosine of ``cosine`` or more with a passage, the words around it are
-    compared with the passage in order: ``copied`` is the longest common
+    Windows over the text are placed in the latent space.  An exact copy of a
+    passage's piece reaches a certain cosine there, the lower the more passages
+    share the space.  Where a window has the share ``cosine`` of that, the words
+    around it are compared with the passage in order: ``copied`` is the longest common
     subsequence's share of the passage, ``answered`` that of its last sentence.
     A passage counts if ``copied`` is COPY, or REWORDED with ``answered``
     ANSWER.  ``start`` and ``end`` bound the best window's surroundings in words.

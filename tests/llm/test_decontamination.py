@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -75,3 +77,18 @@ def test_common_order_is_the_longest_common_subsequence(a, b):
         for j, y in enumerate(b):
             row.append(before[j] + 1 if x == y else max(before[j + 1], row[j]))
     assert common_order(a, b) == row[-1]
+
+
+@pytest.mark.parametrize("n,length", [(3000, 40), (60, 800)])
+def test_copies_are_found_with_many_and_with_long_passages(spark, n, length):
+    """Made-up words, the first of which are far more frequent than the others."""
+    draw = np.random.default_rng(1)
+    vocabulary = np.array(["".join(chr(97 + c) for c in draw.integers(0, 26, 7)) for _ in range(20_000)])
+    share = 1 / np.arange(1, 20_001)
+    text = lambda n: " ".join(vocabulary[draw.choice(20_000, n, p=share / share.sum())])
+    passages = [text(length) for _ in range(n)]
+    index = build_index(spark.createDataFrame(list(enumerate(passages)), "item_id long, text string"))
+    copied = {100 + i: i * (n // 60) for i in range(60)}
+    rows = [(doc, f"{text(150 + doc % 16)} {passages[item]} {text(150)}") for doc, item in copied.items()] + [(i, text(300)) for i in range(60)]
+    found = found_in(spark.createDataFrame(rows, "doc_id long, text string"), index)
+    assert len(found & set(copied.items())) >= 0.9 * len(copied) and found <= set(copied.items())
