@@ -31,7 +31,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     groups = simhash.near_duplicates(docs)
     others = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+    kept = docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
+    # texts are compared, and so shuffled, only where an id is missing or comes again
+    again = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    repeated = kept.join(again, "doc_id", "left_semi").unionByName(kept.where("doc_id is null")).dropDuplicates(["doc_id", "text"])
+    return kept.where("doc_id is not null").join(again, "doc_id", "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
