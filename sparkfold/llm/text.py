@@ -142,6 +142,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+    # the process is kept for other tasks, the memory isn't
+    pa.default_memory_pool().release_unused()
 
 
 def over_slices(fn, *columns: pa.Array) -> pa.Array:
