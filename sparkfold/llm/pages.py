@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -28,8 +30,27 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
           "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 _PARAGRAPH = ({"p"}, {"td", "th", "li", "table", "button"})
 
+#: What a word in a class, id or role says about an element.  Up to three letters are the whole word, more are its beginning.
+NAMES = {
+    "comments": "comment disqus respond reply replies discuss feedback review",
+    "advert": "ad ads adv advert adsense adslot sponsor promo banner commercial outbrain taboola",
+    "notice": "cookie gdpr consent notice alert popup modal overlay newsletter subscri signup paywall privacy",
+    "menu": "nav navbar navig menu breadcrumb toolbar pager pagination login search",
+    "aside": "sidebar aside related recommend popular trending widget share sharing social tags recent complementary",
+    "edge": "top header footer masthead copyright colophon contentinfo",
+    "content": "main content article post entry story body text prose",
+}
+
 #: Pages that the model is trained on: layouts filled with different words.
-TRAINING_PAGES = 240
+TRAINING_PAGES = 480
+
+
+@lru_cache(maxsize=4096)
+def name_kinds(names: str) -> tuple[str, ...]:
+    """The keys of NAMES that words in ``names`` stand for."""
+    words = re.findall("[a-z]+", names[:1000].lower())
+    return tuple(kind for kind, parts in NAMES.items()
+                 if any(w == p or len(p) > 3 and w.startswith(p) for p in parts.split() for w in words))
 
 
 @dataclass
@@ -48,11 +69,17 @@ class _Element:
 
 
 class _Blocks(HTMLParser):
-    """Cuts a page into its blocks of text with their surroundings as features."""
+    """Cuts a page into its blocks of text with their surroundings as features.
+
+    ``places`` holds where the open elements of each tag are, innermost last, so
+    that finding one takes the same time however many are open.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[_Element] = [_Element("", [], False, False)]
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.around: list[int] = [0]  # where the open elements of BLOCKS are
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.links = 0
@@ -60,43 +87,49 @@ class _Blocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            here = next(e for e in reversed(self.open) if e.tag in BLOCKS or not e.tag)
+            here = self.open[self.around[-1]]
             self.blocks.append(Block(text, [*here.features, *_text_features(text, self.links)], here.main))
         self.parts, self.links = [], 0
 
-    def _close(self, tags: set[str], within: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                return
-            if self.open[i].tag in within:
-                return
+    def _innermost(self, tags: set[str]) -> int:
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def _close(self, at: int) -> None:
+        while len(self.open) > at:
+            tag = self.open.pop().tag
+            self.places[tag].pop()
+            if tag in BLOCKS:
+                self.around.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.parts.append(" ")
         if tag in BLOCKS:
             self.flush()
-            self._close(*CLOSES.get(tag, _PARAGRAPH))
+            ended, within = CLOSES.get(tag, _PARAGRAPH)
+            at = self._innermost(ended)
+            if at > self._innermost(within - ended):
+                self._close(at)
         if tag in VOID:
             return
         above = self.open[-1]
         names = dict(attrs)
         features = above.features
         if tag in BLOCKS:
-            words = set(re.findall("[a-z]+", f"{names.get('class') or ''} {names.get('id') or ''} {names.get('role') or ''}".lower()))
-            features = list(dict.fromkeys([*(f for f in features if f[0] != "."), f"<{tag}", *(f"name={w}" for w in words), f".{tag}"]))
+            # names of the whole page say nothing about its parts
+            kinds = () if tag in ("html", "body") else name_kinds(" ".join(names.get(n) or "" for n in ("class", "id", "role")))
+            outer = [f for f in features if f[0] != "." and not (kinds and f[0] == "~")]
+            features = list(dict.fromkeys([*outer, f"<{tag}", *(f"in={k}" for k in kinds), *(f"~{k}" for k in kinds), f".{tag}"]))
+            self.around.append(len(self.open))
+        self.places[tag].append(len(self.open))
         self.open.append(_Element(tag, features, above.hidden or tag in HIDDEN, (above.main or "main" in names) and "rest" not in names))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
-                return
-            if tag not in BLOCKS and self.open[i].tag in BLOCKS:
-                return  # an inline element ends in its own block
+        at = self._innermost({tag})
+        if at and (tag in BLOCKS or at > self.around[-1]):  # an inline element ends in its own block
+            self._close(at)
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].hidden:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from sparkfold.llm.pages import labelled_pages, main_text, page_blocks, train
@@ -40,3 +42,30 @@ def test_blocks_of_held_out_pages(model):
 def test_very_long_page(model):
     blocks = page_blocks("<article>" + "<p>Some words stand here.</p>" * 20_000 + "</article>")
     assert len(blocks) == 20_000 and all(model.decode(blocks))
+
+
+#: Made-up pages in layouts of their own; "keep" marks what belongs to the article.
+OTHER_PAGES = [
+    """<body><div id="page"><h1>keep Rivers of the north</h1><p>keep The river rises in the hills. It ends in the sea.</p><p>keep Boats go up as far as the old mill.</p></div>
+    <ol class="commentlist"><li>I have been there in spring. The water was very high.</li><li>Thank you for this. I learned a lot.</li></ol></body>""",
+    """<body><article><h1>keep Bread without yeast</h1><p>keep Mix flour and water. Wait for a day.</p><p>keep Then bake it for an hour, until it is brown.</p></article>
+    <section id="disqus_thread"><h3>Two readers wrote</h3><p>Mine came out flat. What did I do wrong?</p><p>Use warm water next time. That helped me.</p></section></body>""",
+    """<body><div class="gdpr-banner"><p>We and our partners store data on your device. You can change your choice at any time.</p></div>
+    <main><h1>keep A short walk</h1><p>keep Start at the church and follow the wall. Turn left at the gate.</p><p>keep The way back takes an hour.</p></main></body>""",
+    """<body><div class="post-body"><h1>keep How clocks work</h1><p>keep A weight pulls on a wheel. The pendulum holds it back.</p>
+    <div class="promo">Buy two clocks today and pay for one. This offer ends on Sunday.</div><p>keep So each swing lets one tooth pass.</p></div></body>""",
+]
+
+
+@pytest.mark.parametrize("page", OTHER_PAGES)
+def test_comments_notices_and_adverts_go(model, page):
+    blocks = page_blocks(page)
+    assert [b.text for b, main in zip(blocks, model.decode(blocks)) if main] == [b.text for b in blocks if b.text.startswith("keep ")]
+
+
+@pytest.mark.parametrize("part", ["<span>", "<div>", "<span></p>", "<b><p>", '<div class="a{i}">', "<td><i><p>", "<li><b></a>"])
+def test_many_open_elements_take_linear_time(part):
+    html = "".join(part.replace("{i}", str(i)) for i in range(100_000)) + "end"
+    start = time.process_time()
+    assert page_blocks(html)[-1].text == "end"
+    assert time.process_time() - start < 20
