@@ -28,7 +28,7 @@ def table_dir(spark: SparkSession, base: str, name: str) -> str:
     return f"{shared_dir(spark)}/sparkfold-tables/{tag}/{name}"
 
 
-def open_table(spark: SparkSession, path: str, schema: StructType | str, partition: str | None = None) -> DataFrame:
+def open_table(spark: SparkSession, path: str, schema: StructType | str, partition: str | list[str] | None = None) -> DataFrame:
     """The table at ``path``, which is created without rows if there is none yet."""
     none = spark.createDataFrame([], schema)
     writer = none.write.mode("ignore")

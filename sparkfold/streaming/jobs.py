@@ -21,7 +21,7 @@ from sparkfold.plans.events import gap_sessions
 from sparkfold.plans.payments import (VALIDATED_CTE, VALID_STATUSES, _clean_code, first_deliveries,
                                       known_currencies)
 from sparkfold.sources.tables import SCHEMAS
-from sparkfold.streaming.runner import (job_paths, latest_by_key, read_log, read_stream, run_batches,
+from sparkfold.streaming.runner import (job_paths, landed_rows, latest_by_key, read_log, read_stream, run_batches,
                                         run_pairs)
 
 
@@ -301,8 +301,8 @@ def stream_capture_join(spark: SparkSession, base: str) -> DataFrame:
 
     Both feeds are read as one stream of rows whose sides pair up in whatever
     order they arrive.  Every delivery of a payment is paired; the result takes
-    each pair from the payment's earliest delivery, if that one is valid and
-    approved.
+    the pairs of the payment's earliest delivery, if that one is valid and
+    approved.  A later delivery gives no pair, also where the earliest has none.
     """
     out, ck = job_paths(spark, base, "capture_join")
     raw = read_stream(spark, base, "payments").select(
@@ -328,12 +328,11 @@ def stream_capture_join(spark: SparkSession, base: str) -> DataFrame:
 
     run_pairs(payments.unionByName(lines), out, ck, 7, pairs)
     log = read_log(spark, out, CAPTURE_OUT + ", received_at timestamp_ntz, approved boolean")
-    first = log.groupBy("payment_id", "settlement_id").agg(F.min_by(
-        F.struct("event_time", "settled_at", "amount_minor", "captured_minor", "approved"),
-        "received_at").alias("p"))
-    return first.where("p.approved").select(
-        "payment_id", "settlement_id", "p.event_time", "p.settled_at", "p.amount_minor",
-        "p.captured_minor")
+    first = (landed_rows(spark, out, payments.schema).where("settlement_id is null")
+             .groupBy("payment_id").agg(F.min("received_at").alias("received_at")))
+    return (log.where("approved").join(first, ["payment_id", "received_at"])
+            .dropDuplicates(["payment_id", "settlement_id"])
+            .select(*(c.split()[0] for c in CAPTURE_OUT.split(", "))))
 
 
 def account_payment_sessions(spark: SparkSession, base: str) -> DataFrame:

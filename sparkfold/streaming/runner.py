@@ -16,6 +16,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sparkfold.sources.tables import SCHEMAS
 from sparkfold.sources.warehouse import open_table, table_dir
@@ -68,6 +69,11 @@ def latest_by_key(spark: SparkSession, out: str, keys: Sequence[str], schema: st
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def landed_rows(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """All rows that :func:`run_pairs` has taken from its stream; none if the feed had no file yet."""
+    return open_table(spark, f"{out}-landed", StructType([*schema.fields, StructField("batch", IntegerType())]), ["batch", "day"])
+
+
 def run_pairs(rows: DataFrame, out: str, checkpoint: str, days: int,
               pairs: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Join the rows of a stream with one another, whatever order they arrive in.

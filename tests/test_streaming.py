@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from datetime import timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -58,6 +59,21 @@ def test_captures_pair_in_any_order_and_after_a_restart(spark, tmp_path, one_fil
     assert sorted(tuple(r) for r in found.select(*keys).collect()) == want
 
 
+def test_captures_pair_with_the_earliest_delivery_only(spark, tmp_path):
+    split(SMALL, str(tmp_path), [], 1)
+    keys = ["payment_id", "settlement_id"]
+    before = expected(SMALL, jobs.STREAM_CAPTURE_JOIN_SQL, keys)
+    payments = pq.read_table(f"{SMALL}/payments.parquet")
+    # made up: one paired payment was first delivered a month before, and its captures are too late for that
+    row = next(r for r in payments.to_pylist() if r["payment_id"] == before[0][0])
+    month = timedelta(days=30)
+    earlier = {**row, "event_time": row["event_time"] - month, "received_at": row["received_at"] - month}
+    pq.write_table(pa.concat_tables([payments, pa.Table.from_pylist([earlier], payments.schema)]), tmp_path / "payments.parquet")
+    want = expected(str(tmp_path), jobs.STREAM_CAPTURE_JOIN_SQL, keys)
+    assert want == [pair for pair in before if pair[0] != row["payment_id"]]
+    assert sorted(tuple(r) for r in jobs.stream_capture_join(spark, str(tmp_path)).select(*keys).collect()) == want
+
+
 def test_folder_tables_by_uri_equal_plain_paths(spark, tmp_path):
     split(SMALL, str(tmp_path), ["payments"], 3)
     plain = {tuple(r) for r in jobs.stream_payment_dedup(spark, str(tmp_path)).collect()}
