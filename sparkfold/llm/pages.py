@@ -145,9 +145,15 @@ def _text_features(text: str, links: int) -> list[str]:
 
 
 def page_blocks(html: str | None) -> list[Block]:
-    """Blocks of text of a page in order, white space single, character references decoded."""
+    """Blocks of text of a page in order, white space single, character references decoded.
+
+    A tag that the page's end cuts off is no text.  ``<![...>`` is a comment,
+    as in browsers; the parser would refuse some of them.
+    """
+    html = (html or "").replace("<![", "<!-[")
+    cut = re.compile("<[a-zA-Z/!?]").search(html, html.rfind(">") + 1)
     parser = _Blocks()
-    parser.feed(html or "")
+    parser.feed(html[:cut.start()] if cut else html)
     parser.close()
     parser.flush()
     return parser.blocks

@@ -63,6 +63,12 @@ def test_comments_notices_and_adverts_go(model, page):
     assert [b.text for b, main in zip(blocks, model.decode(blocks)) if main] == [b.text for b in blocks if b.text.startswith("keep ")]
 
 
+def test_cut_off_pages():
+    assert [b.text for b in page_blocks('<p>One &amp; 2 < 3 <a href="x')] == ["One & 2 < 3"]
+    assert [b.text for b in page_blocks("<![if IE]>One<![endif]><![<![ x>two<![CDATA[a]]>")] == ["Onetwo"]
+    assert [b.text for b in page_blocks("<p>One</p>two" + "<a " * 100_000)] == ["One", "two"]
+
+
 @pytest.mark.parametrize("part", ["<span>", "<div>", "<span></p>", "<b><p>", '<div class="a{i}">', "<td><i><p>", "<li><b></a>"])
 def test_many_open_elements_take_linear_time(part):
     html = "".join(part.replace("{i}", str(i)) for i in range(100_000)) + "end"
