@@ -57,7 +57,9 @@ def _brute_knn(rows: list[tuple], k: int = 10) -> list[tuple]:
     return out
 
 
-def test_knn_exact_equals_brute_force(spark):
+@pytest.mark.parametrize("block", [1024, 9])
+def test_knn_exact_equals_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", block)
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(1, 41)]
     rows += [(100, rows[0][1]), (101, [2 * x for x in rows[0][1]])]    # ties and a scaled copy
