@@ -159,7 +159,7 @@ def test_approx_distinct_accounts_within_bound(spark, base):
 
 @pytest.mark.parametrize("base", [SMALL, ODD], ids=["small", "odd"])
 def test_approx_amount_quantiles_rank_bound(spark, base):
-    sql = ("WITH " + payments._VALIDATED_CTE +
+    sql = ("WITH " + payments.VALIDATED_CTE +
            "SELECT currency, amount_minor FROM clean WHERE status = 'approved'")
     amounts: dict[str, list[int]] = {}
     for cur, amt in duck(base).execute(sql).fetchall():
@@ -221,7 +221,7 @@ def test_incremental_merge_applies_redelivered_batch_once(spark):
     got = spark.read.parquet(table).select(*payments.CLEAN_COLS).collect()
     assert_same_rows(got, expected)
     n_rejects = duck(base).execute(
-        "WITH " + payments._VALIDATED_CTE + "SELECT count(*) FROM validated "
+        "WITH " + payments.VALIDATED_CTE + "SELECT count(*) FROM validated "
         "WHERE reason IS NOT NULL").fetchone()[0]
     assert spark.read.parquet(quarantine).count() == n_rejects
 
@@ -351,3 +351,28 @@ def test_stream_dedup_suppresses_redeliveries_in_later_batches(spark, monkeypatc
     os.utime(os.path.join(feed, "part-3.parquet"), (1_700_000_003,) * 2)
     again = jobs.stream_payment_dedup(spark, base).collect()
     assert_same_rows(again, [tuple(r[c] for c in cols) for r in pay.to_pylist()])
+
+
+def _shuffled_bytes(spark, make) -> int:
+    """Bytes that the shuffles of the frame ``make`` returns deal out."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        frame = make()
+        frame.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    todo, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("dataSize").value()
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+@pytest.mark.parametrize("search", [vectors.knn_exact], ids=["exact"])
+def test_vectors_are_not_shuffled_for_each_block_they_meet(spark, monkeypatch, search):
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 16)
+    base = _fresh_dir()
+    _write_embeddings(base, list(enumerate(np.random.default_rng(1).normal(size=(640, 256)).tolist())))
+    assert _shuffled_bytes(spark, lambda: search(spark, base)) < 5 * 640 * 256 * 8
