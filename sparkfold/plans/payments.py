@@ -417,15 +417,17 @@ def tag_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_accounts(spark: SparkSession, base: str) -> DataFrame:
-    """Rows and HyperLogLog++ estimate of distinct payer accounts per merchant.
+    """Rows and HyperLogLog estimate of distinct payer accounts per merchant.
 
     Sketches are built per task and merged, so a merchant holding a large
-    share of the feed costs no more than a small one in the final stage.
+    share of the feed costs no more than a small one in the final stage.  The
+    sketch of a merchant with few accounts is a short list of them, so very many
+    merchants take little memory.  At 2^14 registers the standard error is 0.8 %.
     """
     p = read_table(spark, base, "payments").select("merchant_id", "account_id")
     return p.groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("account_id", rsd=0.01).alias("accounts_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_id", 14)).alias("accounts_est"))
 
 
 def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:

@@ -376,3 +376,15 @@ def test_vectors_are_not_shuffled_for_each_block_they_meet(spark, monkeypatch, s
     base = _fresh_dir()
     _write_embeddings(base, list(enumerate(np.random.default_rng(1).normal(size=(640, 256)).tolist())))
     assert _shuffled_bytes(spark, lambda: search(spark, base)) < 5 * 640 * 256 * 8
+
+
+def test_merchants_with_few_accounts_take_little_memory(spark):
+    base = _fresh_dir()
+    pq.write_table(pa.table({"merchant_id": range(2000), "account_id": [None, *range(1999)]}), os.path.join(base, "payments.parquet"))
+    found = {}
+
+    def run():
+        found["rows"] = payments.approx_distinct_accounts(spark, base)
+        return found["rows"]
+    assert _shuffled_bytes(spark, run) < 2000 * 500
+    assert {tuple(r) for r in found["rows"].collect()} == {(i, 1, int(i > 0)) for i in range(2000)}
