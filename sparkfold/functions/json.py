@@ -4,8 +4,8 @@
 text, silent type conversion).  These helpers parse with
 ``try_parse_json`` into a VARIANT, which rejects single quotes, truncation,
 non-finite numbers and repeated keys, additionally refuse text after the
-object, and read members only when their JSON type is the one asked for.  Everything stays inside whole-stage code generation;
-no Python runs per row.
+object, and read members only when their JSON type is the one asked for.  Each text is
+parsed as few times as that takes; no Python runs per row.
 """
 
 from __future__ import annotations
@@ -22,6 +22,11 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, where ``value`` is computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse_object(col: Column | str) -> Column:
     """VARIANT of the text when it is exactly one strict JSON object, else null.
 
@@ -30,31 +35,29 @@ def parse_object(col: Column | str) -> Column:
     either: as the only element of an array, and as a member of an object.
     """
     t = F.trim(_c(col), F.lit("\t\n\r "))
-    v = F.try_parse_json(t)
-    element = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
     member = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT") & (F.size(element) == 1) & member.isNotNull(), v)
+    return F.when(t.startswith("{") & member.isNotNull(), _once(elements, lambda e: F.when(F.size(e) == 1, e[0])))
 
 
-def _type_of(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, path, "variant"))
+def _member(v: Column, path: str, good, kind: str) -> Column:
+    """Member at ``path`` as ``kind`` when ``good`` holds for its variant type, else null."""
+    return _once(F.variant_get(v, path, "variant"), lambda m: F.when(good(F.schema_of_variant(m)), F.try_variant_get(m, "$", kind)))
 
 
 def json_int(v: Column, path: str) -> Column:
     """Member at ``path`` as bigint when it is a JSON integer in range, else null."""
-    return F.when(_type_of(v, path) == "BIGINT", F.try_variant_get(v, path, "bigint"))
+    return _member(v, path, lambda t: t == "BIGINT", "bigint")
 
 
 def json_string(v: Column, path: str) -> Column:
     """Member at ``path`` when it is a JSON string, else null."""
-    return F.when(_type_of(v, path) == "STRING", F.try_variant_get(v, path, "string"))
+    return _member(v, path, lambda t: t == "STRING", "string")
 
 
 def json_number(v: Column, path: str) -> Column:
     """Member at ``path`` as double when it is any JSON number, else null."""
-    t = _type_of(v, path)
-    is_num = t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
-    return F.when(is_num, F.try_variant_get(v, path, "double"))
+    return _member(v, path, lambda t: t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL"), "double")
 
 
 def json_array_size(v: Column, path: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.functions.json import json_string, parse_object
 from sparkfold.operators.components import connected_components
+from sparkfold.session import shared_dir
 from sparkfold.sources.tables import read_table
 
 
@@ -14,7 +15,9 @@ def account_device_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Accounts linked by a shared device fingerprint, labelled by their smallest account id."""
     p = read_table(spark, base, "payments").where(F.col("account_id").isNotNull()).select(
         "account_id", json_string(parse_object("payload"), "$.device.fp").alias("fp"))
-    uses = p.where(F.col("fp").isNotNull()).distinct()
+    # kept, and filtered only then, so that each payload is parsed once
+    shared_dir(spark)
+    uses = p.distinct().checkpoint().where(F.col("fp").isNotNull())
     # a device's accounts all link to the smallest of them, not to one another
     first = uses.groupBy("fp").agg(F.min("account_id").alias("first_account"))
     labels = connected_components(uses.join(first, "fp"), "account_id", "first_account")

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sparkfold.functions.json import parse_object
+from sparkfold.functions.json import json_string, parse_object
 from sparkfold.operators.components import connected_components
 from sparkfold.plans import files, orders, payments
 from tests.conftest import SMALL
@@ -33,6 +33,12 @@ def test_only_one_whole_object_is_json(spark):
     assert [r[0] for r in rows.where(parse_object("t").isNotNull()).collect()] == good
 
 
+def test_text_is_parsed_no_more_than_twice_for_a_member(spark):
+    plan = spark.createDataFrame([('{"a":"x"}',)], "t string").select(json_string(parse_object("t"), "$.a").alias("a"))
+    assert plan.first().a == "x"
+    assert str(plan._jdf.queryExecution().analyzed()).count("try_parse_json(") == 2
+
+
 def test_long_chain_is_one_component(spark):
     chain = spark.range(1000).select((F.col("id") * 7919 % 1001).alias("a"), ((F.col("id") + 1) * 7919 % 1001).alias("b"))
     found = connected_components(chain)
