@@ -370,7 +370,8 @@ def _shuffled_bytes(spark, make) -> int:
     return total
 
 
-@pytest.mark.parametrize("search", [vectors.knn_exact], ids=["exact"])
+@pytest.mark.parametrize("search", [vectors.knn_exact, lambda spark, base: vectors.knn_approx(spark, base, n_lists=32, nprobe=32)],
+                         ids=["exact", "approx"])
 def test_vectors_are_not_shuffled_for_each_block_they_meet(spark, monkeypatch, search):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 16)
     base = _fresh_dir()
