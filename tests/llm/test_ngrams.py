@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
+import numpy as np
 import pytest
 
-from sparkfold.llm.ngrams import discounts, fit, score
+from sparkfold.llm.ngrams import _key, discounts, fit, score
 from tests.llm.conftest import word_list
 
 
@@ -60,6 +62,40 @@ def test_every_pair_counts_however_rare(table):
     assert found[0][90] > -6
 
 
+@pytest.mark.parametrize("common", [1 << 20, 30])
+def test_scores_are_those_of_a_plain_backoff_sum(table, common):
+    draw = random.Random(10)
+    training = [(i, " ".join(f"w{int(300 * draw.random() ** 3)}" for _ in range(40))) for i in range(80)]
+    rows = training[:5] + [(90, "w0 w1 new w0 w299"), (91, "new new"), (92, None)]
+    chain = lambda text: [None, *(text or "").split(), None]
+    n = Counter(t for _, text in training for t in chain(text)[1:])
+    pairs = Counter(p for _, text in training for p in zip(chain(text), chain(text)[1:]))
+    left = lambda counts: [*discounts(Counter(counts.values())), *[1.0] * max(counts.values())]
+    word_share, pair_share = left(n), left(pairs)
+    p = {t: c * word_share[c] / (n.total() + 0.5) for t, c in n.items()}
+    given = {pair: c * pair_share[c] / (n[pair[0]] + 0.5) for pair, c in pairs.items()}
+    after = {b: [w for a, w in pairs if a == b] for b in n}
+    backoff = {b: (1 - sum(given[b, w] for w in words)) / (1 - sum(p[w] for w in words)) for b, words in after.items()}
+    unseen = 1 - sum(p.values())
+    expected = {d: sum(math.log10(given.get(pair) or backoff.get(pair[0], 1) * p.get(pair[1], unseen)) for pair in zip(chain(text), chain(text)[1:])) for d, text in rows}
+    assert {r.doc_id: r.score for r in score(table(rows), fit(table(training), common)).collect()} == pytest.approx(expected)
+
+
+def test_tables_on_disk_stay_smaller_than_the_texts(spark, table):
+    draw = random.Random(11)
+    training = [(i, " ".join(f"word{int(3000 * draw.random() ** 3)}" for _ in range(400))) for i in range(500)]
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    used = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    before = used()
+    assert score(table(training), fit(table(training), 1000)).count() == 500
+    assert used() - before < sum(len(text) for _, text in training)
+
+
+def test_keys_of_pairs_of_common_words_differ():
+    before, word = (v.ravel().astype(np.uint64) for v in np.meshgrid(np.arange(2000), np.arange(2000)))
+    assert len(np.unique(_key(before, word))) == len(word)
+
+
 def test_word_order_helps(table):
     model = fit(table([(i, "the cat sat on the mat") for i in range(20)]))
     same, other = score(table([(1, "the cat sat"), (2, "sat cat the")], extra=False), model).orderBy("doc_id").collect()
